@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 # except ASCII letters, digits and underscore. Accented letters are separators.
 NON_WORD = "[^A-Za-z0-9_]+"
 
-_EMPTY = F.array().cast("array<string>")
-
-
 def _java_split(value: Column, sep: str, trailing: str) -> Column:
     """Lower-case ``value`` and split it the way ``String.split(regex)`` does.
 
@@ -24,7 +21,7 @@ def _java_split(value: Column, sep: str, trailing: str) -> Column:
     stripped = F.regexp_replace(low, trailing + r"\z", "")
     return (
         F.when(value.isNull(), F.lit(None).cast("array<string>"))
-        .when(stripped == "", F.when(low == "", F.array(F.lit(""))).otherwise(_EMPTY))
+        .when(stripped == "", F.when(low == "", F.array(F.lit(""))).otherwise(F.array().cast("array<string>")))
         .otherwise(F.split(stripped, sep))
     )
 

@@ -54,3 +54,77 @@ def dedup_retries(spark: SparkSession, root: str) -> DataFrame:
 def filter_records(spark: SparkSession, root: str, keys: list[str] = BUSIEST_ACCOUNTS) -> DataFrame:
     """``seq, key, value`` of rows whose key is one of ``keys``."""
     return _deposits(spark, root).where(F.col("key").isin(keys)).select("seq", "key", "value")
+
+
+# Reference SQL (DuckDB, session time zone UTC) for the batch results above.
+
+_DEPOSITS_CTE = r"""
+WITH d0 AS (
+  SELECT *, CASE WHEN json_valid(value) THEN value END AS vj FROM bank_transactions
+), d0b AS (
+  SELECT *, coalesce(json_type(vj) = 'OBJECT', false) AS obj FROM d0
+), d1 AS (
+  SELECT *, NOT obj AS malformed,
+    CASE WHEN obj THEN json_extract_string(vj, '$.name') END AS name,
+    CASE WHEN obj THEN json_extract_string(vj, '$.time') END AS time,
+    CASE WHEN obj THEN json_type(vj, '$.amount') END AS a_type,
+    CASE WHEN obj THEN json_extract_string(vj, '$.amount') END AS atext
+  FROM d0b
+), d AS (
+  SELECT *,
+    CAST(CASE WHEN a_type IS NULL OR a_type = 'NULL' THEN NULL
+         WHEN a_type IN ('BIGINT', 'UBIGINT') THEN CAST(atext AS BIGINT)
+         WHEN a_type = 'DOUBLE' THEN CAST(trunc(CAST(atext AS DOUBLE)) AS BIGINT)
+         WHEN a_type = 'VARCHAR' THEN CASE WHEN regexp_full_match(atext, '\s*[+-]?[0-9]+\s*')
+                                       THEN CAST(trim(atext) AS BIGINT) ELSE 0 END
+         ELSE 0 END AS INTEGER) AS amount,
+    CASE WHEN regexp_full_match(time, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z')
+         THEN CAST(floor(epoch_us(try_cast(time AS TIMESTAMPTZ)) / 1000) AS BIGINT) END AS t_ms
+  FROM d1
+), counted AS (
+  SELECT * FROM d WHERE key IS NOT NULL AND NOT malformed AND amount IS NOT NULL AND t_ms IS NOT NULL
+), first_sends AS (
+  SELECT * FROM d WHERE seq IN (SELECT min(seq) FROM bank_transactions GROUP BY producer_id, partition, producer_seq)
+), counted_once AS (
+  SELECT * FROM first_sends
+  WHERE key IS NOT NULL AND NOT malformed AND amount IS NOT NULL AND t_ms IS NOT NULL
+)
+"""
+
+
+def _instant_sql(ms: str) -> str:
+    return (f"strftime(epoch_ms({ms}), '%Y-%m-%dT%H:%M:%S') || CASE WHEN {ms} % 1000 = 0 THEN '' "
+            f"ELSE '.' || lpad(CAST({ms} % 1000 AS VARCHAR), 3, '0') END || 'Z'")
+
+
+INGEST_JSON_DYNAMIC_SQL = _DEPOSITS_CTE + "SELECT seq, key, name, amount, time, malformed FROM d"
+
+BANK_BALANCE_SQL = _DEPOSITS_CTE + f"""
+SELECT key, count(*) AS count, CAST(sum(amount) AS BIGINT) AS balance, {_instant_sql('max(t_ms)')} AS time
+FROM counted GROUP BY key"""
+
+BANK_BALANCE_DEDUPLICATED_SQL = _DEPOSITS_CTE + f"""
+SELECT key, count(*) AS count, CAST(sum(amount) AS BIGINT) AS balance, {_instant_sql('max(t_ms)')} AS time
+FROM counted_once GROUP BY key"""
+
+BANK_BALANCE_CHANGELOG_SQL = _DEPOSITS_CTE + f"""
+, r AS (
+  SELECT seq, key,
+    count(*) OVER w AS count, CAST(sum(amount) OVER w AS BIGINT) AS balance, max(t_ms) OVER w AS m
+  FROM counted WINDOW w AS (PARTITION BY key ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT seq, key, count, balance, {_instant_sql('m')} AS time FROM r"""
+
+DAILY_CLOSING_BALANCES_SQL = _DEPOSITS_CTE + """
+, per_day AS (
+  SELECT key, CAST(ts AS DATE) AS day, count(*) AS c, sum(amount) AS b FROM counted_once GROUP BY ALL
+)
+SELECT key, day, CAST(sum(c) OVER w AS BIGINT) AS count, CAST(sum(b) OVER w AS BIGINT) AS balance
+FROM per_day WINDOW w AS (PARTITION BY key ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+DEDUP_RETRIES_SQL = """
+SELECT seq, ts, partition, producer_id, producer_seq, key, value FROM bank_transactions
+WHERE seq IN (SELECT min(seq) FROM bank_transactions GROUP BY producer_id, partition, producer_seq)"""
+
+FILTER_RECORDS_SQL = """
+SELECT seq, key, value FROM bank_transactions WHERE key IN ('acct-50000000', 'acct-50000001', 'acct-50000002')"""

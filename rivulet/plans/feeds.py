@@ -182,3 +182,172 @@ def heartbeat_failed_minutes(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.when(F.col("status") == "alive", 1)).alias("alive"),
         F.count(F.when(F.col("status") == "failed", 1)).alias("failed"),
     )
+
+
+# Reference SQL (DuckDB, session time zone UTC) for the batch results above.
+# ``_timed_sql`` mirrors the decoding and event-time rules of the feed jobs
+# with ordinary (unbucketed) window functions.
+
+_ISO_SQL = r"'[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z'"
+
+
+def _decode_sql(feed: str) -> str:
+    fields = FD.FEED_FIELDS[feed]
+    allowed = ", ".join(f"'{f}'" for f in fields)
+    checks, values = [], []
+    for f, kind in fields.items():
+        t = f"json_type(pj, '$.{f}')"
+        s = f"json_extract_string(pj, '$.{f}')"
+        if kind == "text":
+            checks.append(f"({t} IS NULL OR {t} IN ('NULL', 'VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE'))")
+            values.append(f"CASE WHEN {t} IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE') THEN {s} END AS {f}")
+        else:
+            num = f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST({s} AS DOUBLE) " \
+                  f"WHEN {t} = 'VARCHAR' THEN try_cast({s} AS DOUBLE) END"
+            checks.append(f"({t} IS NULL OR {t} = 'NULL' OR ({num}) IS NOT NULL)")
+            values.append(f"{num} AS {f}")
+    return rf"""
+WITH raw AS (SELECT * FROM {feed} WHERE line IS NOT NULL AND NOT regexp_full_match(line, '\s*')),
+kp AS (
+  SELECT *, strpos(line, ':') > 0 AS has_sep,
+    CASE WHEN strpos(line, ':') > 0 THEN substr(line, 1, strpos(line, ':') - 1) END AS key,
+    CASE WHEN strpos(line, ':') > 0 THEN substr(line, strpos(line, ':') + 1) END AS payload
+  FROM raw
+),
+kj AS (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS pj FROM kp),
+j AS (SELECT *, coalesce(has_sep AND json_type(pj) = 'OBJECT', false) AS obj FROM kj),
+dj AS (
+  SELECT *, obj AND coalesce(list_has_all([{allowed}], json_keys(pj)) AND {' AND '.join(checks)}, false)
+    AS decoded FROM j
+),
+dec AS (SELECT seq, ts, partition, line, has_sep, key, decoded, {', '.join(values)} FROM dj WHERE decoded)
+"""
+
+
+def _timed_sql(feed: str) -> str:
+    return _decode_sql(feed) + rf""",
+v AS (
+  SELECT *, CASE WHEN regexp_full_match(CreatedTime, {_ISO_SQL})
+                 THEN CAST(floor(epoch_us(try_cast(CreatedTime AS TIMESTAMPTZ)) / 1000) AS BIGINT) END AS valid_ms
+  FROM dec
+),
+st AS (
+  SELECT *, max(CASE WHEN valid_ms > 0 THEN valid_ms END) OVER (PARTITION BY partition ORDER BY seq
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS stream_ms
+  FROM v
+),
+timed AS (
+  SELECT *, CASE WHEN valid_ms > 0 THEN valid_ms WHEN valid_ms <= 0 THEN stream_ms END AS event_ms,
+         valid_ms <= 0 AS fallback
+  FROM st WHERE valid_ms > 0 OR (valid_ms <= 0 AND stream_ms IS NOT NULL)
+)
+"""
+
+
+def _window_sql(size_ms: int) -> str:
+    return f"CAST(floor(event_ms / {size_ms}) * {size_ms} AS BIGINT)"
+
+
+INGEST_KEYED_LINES_SQL = r"""
+SELECT seq, partition, substr(line, 1, strpos(line, ':') - 1) AS key, substr(line, strpos(line, ':') + 1) AS payload
+FROM invoice_feed WHERE line IS NOT NULL AND NOT regexp_full_match(line, '\s*') AND strpos(line, ':') > 0"""
+
+INGEST_JSON_TYPED_SQL = _decode_sql("invoice_feed") + """
+SELECT seq, key, InvoiceNumber, CreatedTime, StoreID, TotalAmount FROM dec"""
+
+STORE_KEY_MISMATCH_REPORT_SQL = _decode_sql("invoice_feed") + """
+SELECT key, StoreID AS store_id, count(*) AS n FROM dec WHERE key IS DISTINCT FROM StoreID GROUP BY ALL"""
+
+ASSIGN_EVENT_TIME_SQL = _timed_sql("invoice_feed") + """
+SELECT seq, partition, key, epoch_ms(event_ms) AS event_time, fallback FROM timed"""
+
+INVOICE_WINDOWS_SQL = _timed_sql("invoice_feed") + f"""
+, w AS (SELECT *, {_window_sql(300000)} AS ws FROM timed)
+SELECT key, epoch_ms(ws) AS window_start, epoch_ms(ws + 300000) AS window_end, count(*) AS n
+FROM w WHERE stream_ms IS NULL OR stream_ms < ws + 300000 + 86400000 GROUP BY ALL"""
+
+WINDOW_HOPPING_SQL = _timed_sql("invoice_feed") + """
+, kept AS (SELECT * FROM timed WHERE stream_ms IS NULL OR stream_ms < event_ms + 86400000)
+, w AS (
+  SELECT key, CAST(floor(event_ms / 60000) * 60000 AS BIGINT) - 60000 * k AS ws
+  FROM kept, range(0, 5) r(k)
+)
+SELECT key, epoch_ms(ws) AS window_start, epoch_ms(ws + 300000) AS window_end, count(*) AS n FROM w GROUP BY ALL"""
+
+_GRACED = _timed_sql("invoice_feed") + f"""
+, w AS (SELECT *, {_window_sql(300000)} AS ws FROM timed)
+, counted AS (SELECT * FROM w WHERE stream_ms IS NULL OR stream_ms <= ws + 300000 + 120000)
+"""
+
+WINDOW_GRACE_SQL = _GRACED + """
+SELECT partition, key, epoch_ms(ws) AS window_start, epoch_ms(ws + 300000) AS window_end, count(*) AS n
+FROM counted GROUP BY ALL"""
+
+WINDOW_FINAL_SQL = _GRACED + """
+, fin AS (SELECT partition, max(event_ms) AS final_ms FROM timed GROUP BY partition)
+SELECT c.partition, key, epoch_ms(ws) AS window_start, epoch_ms(ws + 300000) AS window_end, count(*) AS n
+FROM counted c JOIN fin USING (partition) WHERE ws + 300000 + 120000 <= final_ms GROUP BY ALL"""
+
+LATE_INVOICE_REPORT_SQL = _timed_sql("invoice_feed") + f"""
+, w AS (SELECT *, {_window_sql(300000)} AS ws FROM timed)
+SELECT partition, key, count(*) AS late, max(stream_ms - event_ms) AS max_behind_ms
+FROM w WHERE stream_ms > ws + 300000 + 120000 GROUP BY ALL"""
+
+_SESSIONS = _timed_sql("click_feed") + """
+, kept AS (SELECT * FROM timed WHERE stream_ms IS NULL OR stream_ms <= event_ms + 86400000)
+, g AS (
+  SELECT *, CASE WHEN event_ms - lag(event_ms) OVER (PARTITION BY key ORDER BY event_ms, seq) <= 300000
+                 THEN 0 ELSE 1 END AS brk
+  FROM kept
+)
+, x AS (SELECT *, sum(brk) OVER (PARTITION BY key ORDER BY event_ms, seq) AS sid FROM g)
+, sessions AS (
+  SELECT key, min(event_ms) AS s_ms, max(event_ms) AS e_ms, count(*) AS n FROM x GROUP BY key, sid
+)
+"""
+
+CLICK_SESSIONS_SQL = _SESSIONS + """
+SELECT key, epoch_ms(s_ms) AS session_start, epoch_ms(e_ms) AS session_end, n FROM sessions"""
+
+SESSION_STATS_PER_USER_SQL = _SESSIONS + """
+SELECT key, count(*) AS sessions, CAST(sum(n) AS BIGINT) AS clicks, max(e_ms - s_ms) AS longest_ms
+FROM sessions GROUP BY key"""
+
+CLICK_PATH_TRANSITIONS_SQL = _decode_sql("click_feed") + """
+SELECT CurrentLink AS current, NextLink AS next, count(*) AS n FROM dec GROUP BY ALL"""
+
+_HEARTBEATS = _timed_sql("heartbeat_feed") + f"""
+, w AS (SELECT *, {_window_sql(60000)} AS ws FROM timed)
+, counted AS (SELECT * FROM w WHERE stream_ms IS NULL OR stream_ms < ws + 60000)
+, fin AS (SELECT partition, max(event_ms) AS final_ms FROM timed GROUP BY partition)
+, verdicts AS (
+  SELECT c.partition, key, ws, count(*) AS n FROM counted c JOIN fin USING (partition)
+  WHERE ws + 60000 <= final_ms GROUP BY ALL
+)
+"""
+
+HEARTBEAT_VERDICTS_SQL = _HEARTBEATS + """
+SELECT partition, key, epoch_ms(ws) AS window_start, epoch_ms(ws + 60000) AS window_end, n,
+       CASE WHEN n > 2 THEN 'alive' ELSE 'failed' END AS status
+FROM verdicts"""
+
+HEARTBEAT_FAILED_MINUTES_SQL = _HEARTBEATS + """
+SELECT key, CAST(epoch_ms(ws) AS DATE) AS day, count(*) FILTER (WHERE n > 2) AS alive,
+       count(*) FILTER (WHERE n <= 2) AS failed
+FROM verdicts GROUP BY ALL"""
+
+
+def _rejects_sql(feed: str) -> str:
+    return _timed_sql(feed) + rf"""
+SELECT '{feed}' AS topic, seq, partition, line,
+       CASE WHEN NOT has_sep THEN 'no_separator' ELSE 'bad_payload' END AS reason
+FROM dj WHERE NOT decoded
+UNION ALL
+SELECT '{feed}', seq, partition, line, 'bad_time' FROM st
+WHERE NOT (valid_ms > 0 OR (valid_ms <= 0 AND stream_ms IS NOT NULL)) OR valid_ms IS NULL
+"""
+
+
+FEED_REJECTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({_rejects_sql(feed)})" for feed in FD.FEED_FIELDS
+)

@@ -17,3 +17,28 @@ def transaction_outcomes(spark: SparkSession, root: str) -> DataFrame:
 def committed_ledger_rows(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     return T.committed_rows(read_log(spark, root, "txn_log"))
+
+
+# Reference SQL (DuckDB) for the batch results above.
+
+_STATES_CTE = """
+WITH s AS (
+  SELECT producer_id, txn_id,
+    arg_min(marker, seq) FILTER (WHERE marker IN ('COMMIT', 'ABORT')) AS decision,
+    count(*) FILTER (WHERE marker IS NULL) AS data_rows
+  FROM txn_log GROUP BY producer_id, txn_id
+)
+"""
+
+TRANSACTION_OUTCOMES_SQL = _STATES_CTE + """
+SELECT producer_id,
+  count(*) FILTER (WHERE decision = 'COMMIT') AS committed,
+  count(*) FILTER (WHERE decision = 'ABORT') AS aborted,
+  count(*) FILTER (WHERE decision IS NULL) AS open_txns,
+  CAST(coalesce(sum(data_rows) FILTER (WHERE decision = 'COMMIT'), 0) AS BIGINT) AS committed_rows,
+  CAST(coalesce(sum(data_rows) FILTER (WHERE decision IS DISTINCT FROM 'COMMIT'), 0) AS BIGINT) AS hidden_rows
+FROM s GROUP BY producer_id"""
+
+COMMITTED_LEDGER_ROWS_SQL = _STATES_CTE + """
+SELECT t.topic, t.seq, t.producer_id, t.txn_id, t.key, t.value
+FROM txn_log t JOIN s USING (producer_id, txn_id) WHERE t.marker IS NULL AND s.decision = 'COMMIT'"""

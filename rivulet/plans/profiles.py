@@ -98,3 +98,76 @@ def aggregate_by_key(spark: SparkSession, root: str) -> DataFrame:
         F.sum(amount_of(F.col("value"))).alias("amount"),
         F.max_by("value", "seq").alias("last"),
     )
+
+
+# Reference SQL (DuckDB) for the batch results above.
+
+_LIVE_CTE = """
+WITH latest AS (
+  SELECT key, arg_max_null(value, seq) AS value, max(seq) AS seq FROM profile_updates WHERE key IS NOT NULL GROUP BY key
+), live AS (SELECT * FROM latest WHERE value IS NOT NULL)
+"""
+
+
+def _tier_sql(col: str) -> str:
+    return (f"CASE WHEN strpos({col}, 'tier=') > 0 THEN "
+            f"lower(trim(split_part(substr({col}, strpos({col}, 'tier=') + 5), ';', 1))) END")
+
+
+def _amount_sql(col: str) -> str:
+    return (f"coalesce(CASE WHEN strpos({col}, 'amount=') > 0 THEN "
+            f"try_cast(split_part(substr({col}, strpos({col}, 'amount=') + 7), ';', 1) AS DOUBLE) END, 0.0)")
+
+
+def _joined_sql(fact: str, info: str) -> str:
+    return (f"CASE WHEN {info} IS NULL THEN 'Purchase=' || {fact} || ',UserInfo=null' "
+            f"ELSE 'Purchase=' || {fact} || ',UserInfo=[' || {info} || ']' END")
+
+
+SOURCE_TABLE_SQL = _LIVE_CTE + "SELECT key, value, seq FROM live"
+
+PROFILE_TIER_COUNTS_SQL = _LIVE_CTE + f"""
+, named AS (SELECT DISTINCT {_tier_sql('value')} AS tier FROM profile_updates WHERE value IS NOT NULL)
+, cnt AS (SELECT {_tier_sql('value')} AS tier, count(*) AS n FROM live GROUP BY ALL)
+SELECT named.tier, CAST(coalesce(cnt.n, 0) AS BIGINT) AS n
+FROM named LEFT JOIN cnt ON named.tier IS NOT DISTINCT FROM cnt.tier"""
+
+JOIN_LOOKUP_INNER_SQL = _LIVE_CTE + f"""
+SELECT p.seq, p.key, p.value AS purchase, live.value AS profile, {_joined_sql('p.value', 'live.value')} AS joined
+FROM purchases p JOIN live ON p.key = live.key WHERE p.value IS NOT NULL"""
+
+JOIN_LOOKUP_LEFT_SQL = _LIVE_CTE + f"""
+SELECT p.seq, p.key, p.value AS purchase, live.value AS profile, {_joined_sql('p.value', 'live.value')} AS joined
+FROM purchases p LEFT JOIN live ON p.key = live.key WHERE p.key IS NOT NULL AND p.value IS NOT NULL"""
+
+_ASOF_CTE = """
+WITH f AS (SELECT seq, key, ts, value FROM purchases WHERE key IS NOT NULL AND value IS NOT NULL),
+pr AS (SELECT key, ts, seq, value FROM profile_updates WHERE key IS NOT NULL),
+m AS (
+  SELECT f.seq, f.key, f.value AS purchase,
+         (SELECT arg_max_null(pr.value, (epoch_us(pr.ts), pr.seq)) FROM pr WHERE pr.key = f.key AND pr.ts <= f.ts)
+           AS profile
+  FROM f
+)
+"""
+
+JOIN_ASOF_INNER_SQL = _ASOF_CTE + f"""
+SELECT seq, key, purchase, profile, {_joined_sql('purchase', 'profile')} AS joined FROM m WHERE profile IS NOT NULL"""
+
+JOIN_ASOF_LEFT_SQL = _ASOF_CTE + f"""
+SELECT seq, key, purchase, profile, {_joined_sql('purchase', 'profile')} AS joined FROM m"""
+
+ENRICHED_PURCHASE_BY_TIER_SQL = _ASOF_CTE + f"""
+SELECT {_tier_sql('profile')} AS tier, count(*) AS purchases, sum({_amount_sql('purchase')}) AS amount
+FROM m GROUP BY ALL"""
+
+COUNT_BY_KEY_SQL = """
+SELECT key, count(*) AS n FROM purchases WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY key"""
+
+COUNT_BY_EXPR_SQL = """
+SELECT split_part(substr(value, strpos(value, 'sku=') + 4), ';', 1) AS sku, count(*) AS n
+FROM purchases WHERE strpos(value, 'sku=') > 0 GROUP BY ALL"""
+
+AGGREGATE_BY_KEY_SQL = f"""
+SELECT key, count(*) AS n, sum({_amount_sql('value')}) AS amount, arg_max(value, seq) AS last
+FROM purchases WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY key"""

@@ -26,3 +26,18 @@ def map_key_value(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     r = read_log(spark, root, "ratings")
     return r.select(F.col("title").alias("key"), F.format_string("%.1f", F.col("rating")).alias("value"))
+
+
+# Reference SQL (DuckDB, session time zone UTC) for the batch results above.
+
+RATING_WINDOW_COUNTS_SQL = r"""
+WITH r AS (
+  SELECT title, CAST(floor(epoch_us(try_cast("timestamp" AS TIMESTAMPTZ)) / 1000) AS BIGINT) AS t FROM ratings
+  WHERE regexp_full_match("timestamp", '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z')
+)
+SELECT title, epoch_ms(CAST(floor(t / 600000) * 600000 AS BIGINT)) AS window_start,
+       epoch_ms(CAST(floor(t / 600000) * 600000 AS BIGINT) + 600000) AS window_end,
+       CAST(count(*) AS VARCHAR) AS n
+FROM r GROUP BY ALL"""
+
+MAP_KEY_VALUE_SQL = "SELECT title AS key, printf('%.1f', rating) AS value FROM ratings"

@@ -54,3 +54,45 @@ def word_count_windowed(spark: SparkSession, root: str) -> DataFrame:
     """``word, window_start, n`` per UTC hour of arrival."""
     return W.words_per_hour(W.explode_words(_lines(spark, root), keep=("seq", "ts")))
 
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for
+# the batch results above; the test suite compares each job with it.
+
+_WORDS_CTE = r"""
+WITH l AS (
+  SELECT seq, ts, value, lower(value) AS low,
+         regexp_replace(lower(value), '[^a-z0-9_]+$', '') AS s
+  FROM text_lines WHERE value IS NOT NULL
+), w AS (
+  SELECT seq, ts, CASE WHEN s = '' AND low = '' THEN [''] WHEN s = '' THEN []::VARCHAR[]
+                       ELSE regexp_split_to_array(s, '[^a-z0-9_]+') END AS ws
+  FROM l
+), words AS (
+  SELECT seq, ts, CAST(generate_subscripts(ws, 1) - 1 AS INTEGER) AS pos, unnest(ws) AS word FROM w
+)
+"""
+
+WORD_COUNT_SQL = _WORDS_CTE + "SELECT word, count(*) AS n FROM words GROUP BY word"
+
+FLAT_MAP_VALUES_SQL = _WORDS_CTE + "SELECT seq, pos, word FROM words"
+
+COUNT_CHANGELOG_SQL = _WORDS_CTE + """
+SELECT seq, pos, word, count(*) OVER (PARTITION BY word ORDER BY seq, pos
+       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n FROM words"""
+
+WORD_COUNT_WINDOWED_SQL = _WORDS_CTE + """
+SELECT word, time_bucket(INTERVAL 1 HOUR, ts::TIMESTAMP) AS window_start, count(*) AS n
+FROM words GROUP BY ALL"""
+
+WORD_COUNT_SPACE_SQL = r"""
+WITH l AS (
+  SELECT lower(value) AS low, regexp_replace(lower(value), ' +$', '') AS s
+  FROM text_lines WHERE value IS NOT NULL
+), w AS (
+  SELECT CASE WHEN s = '' AND low = '' THEN [''] WHEN s = '' THEN []::VARCHAR[]
+              ELSE string_split(s, ' ') END AS ws FROM l
+)
+SELECT word, count(*) AS n FROM (SELECT unnest(ws) AS word FROM w) GROUP BY word"""
+
+MAP_VALUES_SQL = "SELECT seq, key, lower(value) AS value FROM text_lines"
