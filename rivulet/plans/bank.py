@@ -117,7 +117,7 @@ SELECT seq, key, count, balance, {_instant_sql('m')} AS time FROM r"""
 
 DAILY_CLOSING_BALANCES_SQL = _DEPOSITS_CTE + """
 , per_day AS (
-  SELECT key, CAST(ts AS DATE) AS day, count(*) AS c, sum(amount) AS b FROM counted_once GROUP BY ALL
+  SELECT key, CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS c, sum(amount) AS b FROM counted_once GROUP BY ALL
 )
 SELECT key, day, CAST(sum(c) OVER w AS BIGINT) AS count, CAST(sum(b) OVER w AS BIGINT) AS balance
 FROM per_day WINDOW w AS (PARTITION BY key ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""

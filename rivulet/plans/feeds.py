@@ -337,6 +337,28 @@ SELECT key, CAST(epoch_ms(ws) AS DATE) AS day, count(*) FILTER (WHERE n > 2) AS
 FROM verdicts GROUP BY ALL"""
 
 
+DEDUP_FEED_LINES_SQL = r"""
+WITH l AS (SELECT * FROM heartbeat_feed WHERE line IS NOT NULL AND NOT regexp_full_match(line, '\s*')),
+p AS (SELECT *, max(ts) OVER (PARTITION BY line ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+             AS prev FROM l)
+SELECT seq, ts, partition, line FROM p WHERE prev IS NULL OR prev < ts - INTERVAL 10 MINUTE"""
+
+SOURCE_MULTI_SQL = """
+SELECT 'invoice_feed' AS topic, seq, ts, partition, line FROM invoice_feed
+UNION ALL SELECT 'click_feed', seq, ts, partition, line FROM click_feed
+UNION ALL SELECT 'heartbeat_feed', seq, ts, partition, line FROM heartbeat_feed"""
+
+
+def dedup_feed_lines_batch(spark: SparkSession, root: str, horizon: str = "10 minutes") -> DataFrame:
+    """Batch form of the repeat filter: ``seq, ts, partition, line`` of
+    non-blank heartbeat lines not repeated within ``horizon``."""
+    from rivulet.operators.dedup import drop_repeats_within
+
+    raw = _feed(spark, root, "heartbeat_feed")
+    lines = raw.where(~FD.is_blank(F.col("line")))
+    return drop_repeats_within(lines, ["line"], horizon, splits=range_bucket_splits(raw, "seq"))
+
+
 def _rejects_sql(feed: str) -> str:
     return _timed_sql(feed) + rf"""
 SELECT '{feed}' AS topic, seq, partition, line,

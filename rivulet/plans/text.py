@@ -82,7 +82,7 @@ SELECT seq, pos, word, count(*) OVER (PARTITION BY word ORDER BY seq, pos
        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n FROM words"""
 
 WORD_COUNT_WINDOWED_SQL = _WORDS_CTE + """
-SELECT word, time_bucket(INTERVAL 1 HOUR, ts::TIMESTAMP) AS window_start, count(*) AS n
+SELECT word, time_bucket(INTERVAL 1 HOUR, timezone('UTC', ts)) AS window_start, count(*) AS n
 FROM words GROUP BY ALL"""
 
 WORD_COUNT_SPACE_SQL = r"""
@@ -96,3 +96,5 @@ WITH l AS (
 SELECT word, count(*) AS n FROM (SELECT unnest(ws) AS word FROM w) GROUP BY word"""
 
 MAP_VALUES_SQL = "SELECT seq, key, lower(value) AS value FROM text_lines"
+
+SOURCE_STREAM_SQL = "SELECT seq, ts, key, value FROM text_lines"

@@ -78,3 +78,6 @@ VOTE_FLIP_COUNTS_SQL = _VOTES_CTE + """
 SELECT "user", count(*) AS votes, count(*) FILTER (WHERE prev IS NOT NULL AND prev <> colour) AS changes,
        arg_max(colour, seq) AS current
 FROM p GROUP BY "user" """
+
+STAGE_THROUGH_SQL = _VOTES_CTE + """
+SELECT "user", arg_max(colour, seq) AS colour, max(seq) AS seq FROM votes GROUP BY "user" """
