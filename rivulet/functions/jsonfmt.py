@@ -23,37 +23,58 @@ def _field_type(v: Column, name: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
 
 
-def decode_strict_object(payload: Column, fields: dict[str, str]) -> tuple[Column, dict[str, Column]]:
-    """Decode ``payload`` as a typed record.
+def _bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable,
+    so that a parsed document is shared by every expression built on it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def decode_strict_object(payload: Column, fields: dict[str, str]) -> Column:
+    """Decode ``payload`` as a typed record, parsing it once.
 
     ``fields`` maps each allowed field to ``"text"`` or ``"double"``. A text
     field takes a JSON string as is or a bare JSON number as its text; a
     double field takes a JSON number or a string holding one. Missing fields
-    and JSON null give null. Returns ``(ok, columns)``; ``ok`` is false for
-    bad JSON, a non-object, an unknown field or a value of the wrong type.
+    and JSON null give null. Returns a struct with ``ok`` (false for bad
+    JSON, a non-object, an unknown field or a value of the wrong type) and
+    one member per field (null unless ``ok``).
     """
-    v = F.try_parse_json(payload)
-    keys = F.json_object_keys(payload)
     allowed = list(fields)
-    ok = v.isNotNull() & keys.isNotNull() & F.forall(keys, lambda k: k.isin(allowed))
-    cols: dict[str, Column] = {}
-    for name, kind in fields.items():
-        t = _field_type(v, name)
-        absent = t.isNull() | (t == "VOID")
-        is_num = t.rlike(_NUMERIC)
-        if kind == "text":
-            good = absent | (t == "STRING") | is_num
-            cols[name] = F.when(~absent & good, F.try_variant_get(v, f"$.{name}", "string"))
-        elif kind == "double":
-            as_text = F.try_variant_get(v, f"$.{name}", "string").try_cast("double")
-            num = F.try_variant_get(v, f"$.{name}", "double")
-            value = F.when(is_num, num).when(t == "STRING", as_text)
-            good = absent | value.isNotNull()
-            cols[name] = F.when(~absent, value)
-        else:
-            raise ValueError(f"unknown field kind {kind!r}")
-        ok = ok & F.coalesce(good, F.lit(False))
-    return F.coalesce(ok, F.lit(False)), cols
+    names = list(fields)
+
+    def with_types(v: Column, types: Column) -> Column:
+        ok = v.isNotNull()
+        values = []
+        for i, name in enumerate(names):
+            t = types[f"t{i}"]
+            absent = t.isNull() | (t == "VOID")
+            is_num = t.rlike(_NUMERIC)
+            if fields[name] == "text":
+                good = absent | (t == "STRING") | is_num
+                value = F.when(~absent & good, F.try_variant_get(v, f"$.{name}", "string"))
+            elif fields[name] == "double":
+                as_text = F.try_variant_get(v, f"$.{name}", "string").try_cast("double")
+                value = F.when(is_num, F.try_variant_get(v, f"$.{name}", "double")).when(t == "STRING", as_text)
+                good = absent | value.isNotNull()
+                value = F.when(~absent, value)
+            else:
+                raise ValueError(f"unknown field kind {fields[name]!r}")
+            ok = ok & F.coalesce(good, F.lit(False))
+            values.append(value)
+        ok = F.coalesce(ok, F.lit(False))
+        return F.struct(ok.alias("ok"), *[F.when(ok, val).alias(n) for n, val in zip(names, values)])
+
+    def with_document(v: Column) -> Column:
+        types = F.struct(*[_field_type(v, n).alias(f"t{i}") for i, n in enumerate(names)])
+        return _bind(types, lambda t: with_types(v, t))
+
+    keys = F.json_object_keys(payload)
+    keys_ok = keys.isNotNull() & F.forall(keys, lambda k: k.isin(allowed))
+    decoded = _bind(F.try_parse_json(payload), with_document)
+    return F.when(F.coalesce(keys_ok, F.lit(False)), decoded).otherwise(
+        F.struct(F.lit(False).alias("ok"), *[F.lit(None).cast("string" if fields[n] == "text" else "double").alias(n)
+                                              for n in names])
+    )
 
 
 def _lenient_int(v: Column, name: str) -> Column:
@@ -73,19 +94,19 @@ def _lenient_int(v: Column, name: str) -> Column:
     )
 
 
-def dynamic_fields(value: Column, text_fields: list[str], int_fields: list[str]) -> tuple[Column, dict[str, Column]]:
-    """Read named fields out of schemaless JSON.
+def dynamic_fields(value: Column, text_fields: list[str], int_fields: list[str]) -> Column:
+    """Read named fields out of schemaless JSON, parsing it once.
 
-    Returns ``(malformed, columns)``; ``malformed`` is true when ``value`` is
-    null or not a JSON object, and then every field is null. Unknown fields
-    are ignored.
+    Returns a struct with ``malformed`` (``value`` is null or not a JSON
+    object; every field is then null) and one member per field. Unknown
+    fields are ignored.
     """
-    v = F.try_parse_json(value)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    malformed = value.isNull() | ~is_object
-    cols: dict[str, Column] = {}
-    for name in text_fields:
-        cols[name] = F.when(~malformed, F.try_variant_get(v, f"$.{name}", "string"))
-    for name in int_fields:
-        cols[name] = F.when(~malformed, _lenient_int(v, name))
-    return malformed, cols
+
+    def read(v: Column) -> Column:
+        is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+        malformed = value.isNull() | ~is_object
+        members = [F.when(~malformed, F.try_variant_get(v, f"$.{n}", "string")).alias(n) for n in text_fields]
+        members += [F.when(~malformed, _lenient_int(v, n)).alias(n) for n in int_fields]
+        return F.struct(malformed.alias("malformed"), *members)
+
+    return _bind(F.try_parse_json(value), read)

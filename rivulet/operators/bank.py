@@ -14,12 +14,13 @@ SEND_IDENTITY = ["producer_id", "partition", "producer_seq"]
 
 def decode_deposits(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``name``, ``amount`` (int), ``time`` (text) and ``malformed``."""
-    malformed, cols = dynamic_fields(F.col(value_col), ["name", "time"], ["amount"])
-    return (
-        df.withColumn("malformed", malformed)
-        .withColumn("name", cols["name"])
-        .withColumn("amount", cols["amount"].try_cast("int"))
-        .withColumn("time", cols["time"])
+    fields = dynamic_fields(F.col(value_col), ["name", "time"], ["amount"])
+    return df.withColumn("_fields", fields).select(
+        *df.columns,
+        F.col("_fields.malformed").alias("malformed"),
+        F.col("_fields.name").alias("name"),
+        F.col("_fields.amount").try_cast("int").alias("amount"),
+        F.col("_fields.time").alias("time"),
     )
 
 

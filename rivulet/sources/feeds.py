@@ -52,11 +52,13 @@ def split_keyed_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
 def decode_feed(df: DataFrame, fields: dict[str, str], payload_col: str = "payload") -> DataFrame:
     """Add the record's fields and ``decoded`` (false for lines without a
     separator, bad JSON, unknown fields or wrong types)."""
-    ok, cols = decode_strict_object(F.col(payload_col), fields)
-    out = df.withColumn("decoded", F.col("has_separator") & ok)
-    for name, col in cols.items():
-        out = out.withColumn(name, F.when(F.col("decoded"), col))
-    return out
+    record = decode_strict_object(F.col(payload_col), fields)
+    out = df.withColumn("_record", F.when(F.col("has_separator"), record))
+    return out.select(
+        *df.columns,
+        F.coalesce(F.col("_record.ok"), F.lit(False)).alias("decoded"),
+        *[F.col(f"_record.{name}").alias(name) for name in fields],
+    )
 
 
 def timed_feed(
