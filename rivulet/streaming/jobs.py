@@ -21,6 +21,7 @@ from rivulet.operators import bank as B
 from rivulet.operators import retail as R
 from rivulet.operators import votes as V
 from rivulet.operators import words as W
+from rivulet.operators.dedup import drop_repeats_within
 from rivulet.operators.joins import joined_text, usable_facts
 from rivulet.operators.transactions import DECISIONS, TXN
 from rivulet.session import use_utc
@@ -264,7 +265,9 @@ def read_staged_as_table(spark: SparkSession, staged: str) -> DataFrame:
 
 def _colour_deltas(key, frames, state):
     """Keyed state per user: the current colour. Emits -1 for the old colour
-    and +1 for the new one when a batch changes a user's colour."""
+    and +1 for the new one when a batch changes a user's colour, and 0 for
+    every other colour the batch's votes named, so that a colour everyone
+    left is still listed."""
     pdf = pd.concat(list(frames), ignore_index=True)
     if pdf.empty:
         return
@@ -272,10 +275,12 @@ def _colour_deltas(key, frames, state):
     old = state.get[0] if state.exists else None
     new = last["colour"]
     state.update((new, int(last["seq"])))
-    if old == new:
-        return
-    rows = [(new, 1)] if old is None else [(old, -1), (new, 1)]
-    yield pd.DataFrame(rows, columns=["colour", "delta"])
+    delta = {c: 0 for c in pdf["colour"].unique()}
+    if old != new:
+        delta[new] = 1
+        if old is not None:
+            delta[old] = -1
+    yield pd.DataFrame({"colour": list(delta), "delta": list(delta.values())})
 
 
 def favourite_colour_stream(spark: SparkSession, root: str, work: str, trigger: str = "availableNow",
@@ -418,43 +423,41 @@ def route_invoices_stream(spark: SparkSession, root: str, work: str, trigger: st
 
 # -- feeds --------------------------------------------------------------------
 
-def _repeat_filter(horizon_ms: int):
-    def drop_repeats(key, frames, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(frames), ignore_index=True)
-        if pdf.empty:
-            return
-        pdf = pdf.sort_values("seq", kind="mergesort").reset_index(drop=True)
-        ms = pdf["ts"].astype("datetime64[us]").astype("int64").to_numpy() // 1000
-        before = np.maximum.accumulate(ms)
-        prev = np.concatenate([[state.get[0] if state.exists else np.iinfo(np.int64).min], before[:-1]])
-        if state.exists:
-            prev = np.maximum(prev, state.get[0])
-        repeat = (prev != np.iinfo(np.int64).min) & (prev >= ms - horizon_ms)
-        latest = int(before[-1]) if not state.exists else max(int(before[-1]), state.get[0])
-        state.update((latest,))
-        state.setTimeoutTimestamp(max(latest + horizon_ms + 1, state.getCurrentWatermarkMs() + 1))
-        yield pdf.loc[~repeat, ["seq", "ts", "partition", "line"]]
-
-    return drop_repeats
-
-
 def dedup_lines_stream(spark: SparkSession, root: str, work: str, name: str = "heartbeat_feed",
                        horizon_minutes: int = 10, trigger: str = "availableNow",
                        max_files: int | None = None) -> DataFrame:
     """Drop a feed line when the identical line arrived within the previous
-    ``horizon_minutes``. Keyed state per line holds only its latest arrival
-    time and expires once the watermark passes it by the horizon."""
+    ``horizon_minutes``.
+
+    Each micro-batch is checked against the lines of the last horizon that
+    the previous batch carried forward, and it carries forward, in the same
+    commit, the latest arrival of each line within the horizon. What is
+    remembered is therefore bounded by the horizon, not by the log.
+    """
     horizon = f"{horizon_minutes} minutes"
-    lines = source(spark, root, name, max_files).where(~FD.is_blank(F.col("line")))
-    kept = lines.withWatermark("ts", horizon).groupBy("line").applyInPandasWithState(
-        _repeat_filter(horizon_minutes * 60_000), FEED, "last_ms BIGINT", "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    run(kept.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/ck", trigger)
-    return spark.read.schema(FEED).parquet(f"{work}/out")
+    out = BatchTables(f"{work}/out", ["kept", "recent"])
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        if out.committed(s, batch_id):
+            run_without_output(batch)
+            return
+        remembered = out.read(s, "recent", FEED, before_batch=batch_id)
+        last = remembered.agg(F.max("batch_id")).first()[0]
+        recent = remembered.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+        lines = batch.where(~FD.is_blank(F.col("line"))).select(*[c.split(" ")[0] for c in FEED.split(", ")])
+        both = recent.withColumn("_old", F.lit(True)).unionByName(lines.withColumn("_old", F.lit(False))).persist()
+        kept = drop_repeats_within(both, ["line"], horizon, splits=[]).where(~F.col("_old")).drop("_old")
+        newest = both.agg(F.max("ts")).first()[0]
+        carried = latest_per_key(
+            both.where(F.col("ts") >= F.lit(newest) - F.expr(f"INTERVAL {horizon}")).drop("_old"), key="line"
+        ).select("seq", "ts", "partition", "line")
+        out.write(batch_id, {"kept": kept, "recent": carried})
+        both.unpersist()
+
+    src = source(spark, root, name, max_files)
+    run(src.writeStream.foreachBatch(step), f"{work}/ck", trigger)
+    return out.read(spark, "kept", FEED).drop("batch_id")
 
 
 def _decoded_stream(spark: SparkSession, root: str, name: str, max_files: int | None) -> DataFrame:
