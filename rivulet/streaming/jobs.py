@@ -74,6 +74,32 @@ def replay_as_files(df: DataFrame, path: str, files: int, order: str = "seq") ->
     return path
 
 
+def replay_together(logs: dict[str, DataFrame], root: str, files: int, order: str = "ts") -> str:
+    """Replay several logs cut at common ``order`` bounds: file ``i`` of each
+    log covers the same range and the files are written round by round, so a
+    stream over all of them with ``maxFilesPerTrigger=1`` sees them advance
+    together. Returns ``root``, holding ``<name>.parquet`` per log."""
+    names = list(logs)
+    first = logs[names[0]].select(order)
+    union = first
+    for name in names[1:]:
+        union = union.unionByName(logs[name].select(order))
+    probe = union.select(F.unix_micros(F.col(order)).alias("_o")) if dict(union.dtypes)[order] == "timestamp" \
+        else union.select(F.col(order).alias("_o"))
+    bounds = sorted(set(probe.approxQuantile("_o", [i / files for i in range(1, files)], 0.001))) if files > 1 else []
+    edges = [None, *bounds, None]
+    key = F.unix_micros(F.col(order)) if dict(union.dtypes)[order] == "timestamp" else F.col(order)
+    for lo, hi in zip(edges[:-1], edges[1:]):
+        for name in names:
+            part = logs[name]
+            if lo is not None:
+                part = part.where(key >= lo)
+            if hi is not None:
+                part = part.where(key < hi)
+            part.coalesce(1).write.mode("append").parquet(f"{root}/{name}.parquet")
+    return root
+
+
 def _stream_time(decoded: DataFrame, fallback_col: str = "ts") -> DataFrame:
     """Event time on a stream: the strict ISO instant, or for a time at or
     before the epoch the record's ingest time. (The batch jobs use the
