@@ -68,14 +68,15 @@ def range_bucket_splits(df: DataFrame, order_col: str, bucket_rows: int | None =
 def with_range_bucket(df: DataFrame, order_col: str, splits: list[float], out: str = BUCKET) -> DataFrame:
     """Add ``out``: the index of the range of ``order_col`` (monotone in it)."""
     if not splits:
-        return df.withColumn(out, F.lit(0.0))
+        return df.withColumn(out, F.lit(0))
     from pyspark.ml.feature import Bucketizer
 
     tmp = "_scan_order_d"
     bucketizer = Bucketizer(
         splits=[-math.inf, *splits, math.inf], inputCol=tmp, outputCol=out, handleInvalid="keep"
     )
-    return bucketizer.transform(df.withColumn(tmp, F.col(order_col).cast("double"))).drop(tmp)
+    bucketed = bucketizer.transform(df.withColumn(tmp, F.col(order_col).cast("double")))
+    return bucketed.withColumn(out, F.col(out).cast("int")).drop(tmp)
 
 
 def _over(kind: str, col: Column, w) -> Column:
@@ -166,13 +167,23 @@ def running(
             out = out.withColumn(a.name, _over(a.kind, inputs[a.name], w))
         return out.drop(*[f"_scan_in{i}" for i in range(len(aggs))])
 
+    # The windows shuffle whole rows by (keys, bucket); the summaries read only
+    # the key, bucket and input columns and aggregate partially before their
+    # own, much smaller shuffle.
     staged = with_range_bucket(staged, order[0], splits)
     w_in = Window.partitionBy(*keys, BUCKET).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, frame_end)
     rows = staged
     for a in aggs:
         rows = rows.withColumn(f"_scan_w_{a.name}", _over(a.kind, inputs[a.name], w_in))
 
-    summaries = staged.groupBy(*keys, BUCKET).agg(
+    summary_input = staged
+    if all(a.kind == "last" for a in aggs):
+        # Rows whose inputs are all null cannot change a last-value summary.
+        any_input = inputs[aggs[0].name].isNotNull()
+        for a in aggs[1:]:
+            any_input = any_input | inputs[a.name].isNotNull()
+        summary_input = staged.where(any_input)
+    summaries = summary_input.groupBy(*keys, BUCKET).agg(
         *[_summary(a.kind, inputs[a.name], order_cols).alias(f"_scan_s_{a.name}") for a in aggs]
     )
     w_b = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)

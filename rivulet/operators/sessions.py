@@ -15,17 +15,24 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.timefmt import ts_to_millis
 from rivulet.operators.scan import Running, range_bucket_splits, running
+from rivulet.session import work_root
 
 FIVE_MINUTES_MS = 5 * 60 * 1000
 
 
 def assign_sessions(df: DataFrame, key: str = "key", time_col: str = "event_time", tie: str = "seq",
                     gap_ms: int = FIVE_MINUTES_MS) -> DataFrame:
-    """Add ``t`` (epoch ms) and ``session_start_ms`` to each event."""
-    events = df.withColumn("t", ts_to_millis(F.col(time_col)))
+    """Add ``t`` (epoch ms) and ``session_start_ms`` to each event.
+
+    The events are read several times (bucket bounds and two scans), so they
+    are written once to the session's checkpoint folder and later passes
+    read that copy instead of recomputing the input.
+    """
+    work_root(df.sparkSession)
+    events = df.withColumn("t", ts_to_millis(F.col(time_col))).checkpoint()
     splits = range_bucket_splits(events, "t")
     with_prev = running(events, [key], ["t", tie], [Running("_prev_t", "max", F.col("t"))], inclusive=False, splits=splits)
-    breaks = with_prev.withColumn(
+    breaks = with_prev.checkpoint().withColumn(
         "_break", F.col("_prev_t").isNull() | ((F.col("t") - F.col("_prev_t")) > F.lit(gap_ms))
     )
     started = running(breaks, [key], ["t", tie], [Running("session_start_ms", "max", F.when(F.col("_break"), F.col("t")))],
@@ -37,7 +44,7 @@ def sessions(df: DataFrame, key: str = "key", time_col: str = "event_time", tie:
              gap_ms: int = FIVE_MINUTES_MS) -> DataFrame:
     """``key, session_start, session_end, n``: start and end are the first and
     last event of the session."""
-    s = assign_sessions(df, key, time_col, tie, gap_ms)
+    s = assign_sessions(df.select(key, time_col, tie), key, time_col, tie, gap_ms)
     return s.groupBy(key, "session_start_ms").agg(F.max("t").alias("_end"), F.count(F.lit(1)).alias("n")).select(
         key,
         F.timestamp_millis("session_start_ms").alias("session_start"),

@@ -44,20 +44,24 @@ def past_grace(grace: str) -> Column:
 
 
 def count_windows(df: DataFrame, keys: list[str], **aggs: Column) -> DataFrame:
-    """``keys, window_start, window_end, n`` plus any extra aggregates."""
+    """``keys, window_start, window_end, n`` plus any extra aggregates, and
+    ``latest``: the highest event time counted in the window."""
     extra = [c.alias(name) for name, c in aggs.items()]
-    return df.groupBy(*keys, "window_start", "window_end").agg(F.count(F.lit(1)).alias("n"), *extra)
+    return df.groupBy(*keys, "window_start", "window_end").agg(
+        F.count(F.lit(1)).alias("n"), *extra, F.max("event_time").alias("latest")
+    )
 
 
-def partition_final_time(df: DataFrame, partition_col: str = "partition") -> DataFrame:
-    """Each partition's final stream time; one row per source partition."""
-    return df.groupBy(partition_col).agg(F.max("event_time").alias("final_time"))
-
-
-def closed_windows(counts: DataFrame, timed: DataFrame, grace: str, partition_col: str = "partition") -> DataFrame:
+def closed_windows(counts: DataFrame, grace: str, partition_col: str = "partition") -> DataFrame:
     """Keep windows whose end plus grace is at or before their partition's
-    final stream time. The right side has one row per source partition, a
-    size bounded by the source, so it is broadcast."""
-    final = partition_final_time(timed, partition_col)
+    final stream time.
+
+    The line holding a partition's highest event time is never late, so the
+    final stream time is the highest ``latest`` over the partition's counted
+    windows: no second pass over the lines is needed. The per-partition table
+    has one row per source partition, a size bounded by the source's
+    partition count, so it is broadcast.
+    """
+    final = counts.groupBy(partition_col).agg(F.max("latest").alias("_final"))
     joined = counts.join(F.broadcast(final), partition_col)
-    return joined.where(plus(F.col("window_end"), grace) <= F.col("final_time")).drop("final_time")
+    return joined.where(plus(F.col("window_end"), grace) <= F.col("_final")).drop("_final")

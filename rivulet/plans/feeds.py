@@ -92,14 +92,14 @@ def invoice_windows(spark: SparkSession, root: str) -> DataFrame:
     """``key, window_start, window_end, n``: 5-minute windows per record key,
     late lines kept until stream time passes window end by 24 hours."""
     kept = with_window(timed(spark, root, "invoice_feed"), "5 minutes").where(~past_retention())
-    return count_windows(kept, ["key"])
+    return count_windows(kept, ["key"]).drop("latest")
 
 
 def window_hopping(spark: SparkSession, root: str) -> DataFrame:
     """5-minute windows advancing every minute, per record key."""
     t = timed(spark, root, "invoice_feed")
     recent = t.where(~F.coalesce(F.col("stream_time") >= plus(F.col("event_time"), "24 hours"), F.lit(False)))
-    return count_windows(with_window(recent, "5 minutes", "1 minute"), ["key"])
+    return count_windows(with_window(recent, "5 minutes", "1 minute"), ["key"]).drop("latest")
 
 
 def _graced(spark: SparkSession, root: str) -> DataFrame:
@@ -108,14 +108,13 @@ def _graced(spark: SparkSession, root: str) -> DataFrame:
 
 def window_grace(spark: SparkSession, root: str, grace: str = INVOICE_GRACE) -> DataFrame:
     """``partition, key, window_start, window_end, n`` with a grace period."""
-    return count_windows(_graced(spark, root).where(~past_grace(grace)), ["partition", "key"])
+    return count_windows(_graced(spark, root).where(~past_grace(grace)), ["partition", "key"]).drop("latest")
 
 
 def window_final(spark: SparkSession, root: str, grace: str = INVOICE_GRACE) -> DataFrame:
     """Windows of :func:`window_grace` emitted once, after they close."""
-    g = _graced(spark, root)
-    counts = count_windows(g.where(~past_grace(grace)), ["partition", "key"])
-    return closed_windows(counts, g, grace).select("partition", "key", "window_start", "window_end", "n")
+    counts = count_windows(_graced(spark, root).where(~past_grace(grace)), ["partition", "key"])
+    return closed_windows(counts, grace).select("partition", "key", "window_start", "window_end", "n")
 
 
 def late_invoice_lines(spark: SparkSession, root: str, grace: str = INVOICE_GRACE) -> DataFrame:
@@ -170,7 +169,7 @@ def heartbeat_verdicts(spark: SparkSession, root: str) -> DataFrame:
     t = with_window(timed(spark, root, "heartbeat_feed"), "60 seconds")
     kept = t.where(~F.coalesce(F.col("stream_time") >= F.col("window_end"), F.lit(False)))
     counts = count_windows(kept, ["partition", "key"])
-    closed = closed_windows(counts, t, "0 seconds")
+    closed = closed_windows(counts, "0 seconds")
     status = F.when(F.col("n") > 2, F.lit("alive")).otherwise(F.lit("failed"))
     return closed.select("partition", "key", "window_start", "window_end", "n", status.alias("status"))
 
