@@ -14,10 +14,14 @@ log = logging.getLogger(__name__)
 COMMITS = "_commits"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
     return fs.exists(hpath)
 
 
@@ -25,18 +29,47 @@ class BatchTables:
     """Several output tables written together, one micro-batch at a time.
 
     Layout under ``root``: ``<table>/batch_id=<n>/attempt=<id>/`` for data and
-    ``_commits/`` with one ``(batch_id, attempt)`` row per committed batch.
+    one empty marker ``_commits/<n>.<id>`` per committed batch. The marker is
+    created under a temporary name and renamed into place after every table
+    of the batch is written, so it appears all at once or not at all.
+    Checking and listing commits are file-system calls, not Spark jobs.
     """
 
     def __init__(self, root: str, tables: list[str]):
         self.root = root.rstrip("/")
         self.tables = list(tables)
 
+    def _commit_dir(self) -> str:
+        return f"{self.root}/{COMMITS}"
+
+    def commits(self, spark: SparkSession) -> dict[int, str]:
+        """Committed batch ids and the attempt each one committed."""
+        fs, hpath = _fs(spark, self._commit_dir())
+        if not fs.exists(hpath):
+            return {}
+        found: dict[int, str] = {}
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if name.startswith(".") or "." not in name:
+                continue
+            batch, attempt = name.split(".", 1)
+            if batch.isdigit():
+                found[int(batch)] = min(attempt, found.get(int(batch), attempt))
+        return found
+
     def committed(self, spark: SparkSession, batch_id: int) -> bool:
-        path = f"{self.root}/{COMMITS}"
-        if not _exists(spark, path):
-            return False
-        return spark.read.parquet(path).where(F.col("batch_id") == batch_id).limit(1).count() > 0
+        fs, _ = _fs(spark, self._commit_dir())
+        jvm = spark.sparkContext._jvm
+        matches = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{self._commit_dir()}/{int(batch_id)}.*"))
+        return matches is not None and len(matches) > 0
+
+    def _commit(self, spark: SparkSession, batch_id: int, attempt: str) -> None:
+        fs, _ = _fs(spark, self._commit_dir())
+        jvm = spark.sparkContext._jvm
+        tmp = jvm.org.apache.hadoop.fs.Path(f"{self._commit_dir()}/.{int(batch_id)}.{attempt}.tmp")
+        fs.create(tmp, False).close()
+        if not fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(f"{self._commit_dir()}/{int(batch_id)}.{attempt}")):
+            raise RuntimeError(f"could not commit batch {batch_id} under {self.root}")
 
     def write(self, batch_id: int, frames: dict[str, DataFrame]) -> bool:
         """Write every table of one batch, then commit it. Returns False when
@@ -53,8 +86,7 @@ class BatchTables:
         attempt = uuid.uuid4().hex
         for name, df in frames.items():
             df.write.parquet(f"{self.root}/{name}/batch_id={batch_id}/attempt={attempt}")
-        commit = spark.createDataFrame([(int(batch_id), attempt)], "batch_id BIGINT, attempt STRING")
-        commit.coalesce(1).write.mode("append").parquet(f"{self.root}/{COMMITS}")
+        self._commit(spark, batch_id, attempt)
         return True
 
     def read(self, spark: SparkSession, table: str, schema: str | None = None,
@@ -62,23 +94,20 @@ class BatchTables:
         """Committed rows of ``table`` with their ``batch_id``; one attempt per
         batch. ``before_batch`` limits the view to earlier batches."""
         data_path = f"{self.root}/{table}"
-        commits_path = f"{self.root}/{COMMITS}"
-        if not (_exists(spark, data_path) and _exists(spark, commits_path)):
+        chosen = {b: a for b, a in self.commits(spark).items() if before_batch is None or b < before_batch}
+        if not chosen or not _exists(spark, data_path):
             if schema is None:
                 raise FileNotFoundError(data_path)
             return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("long"))
-        commits = spark.read.parquet(commits_path)
-        if before_batch is not None:
-            commits = commits.where(F.col("batch_id") < before_batch)
-        chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+        paths = [f"{data_path}/batch_id={b}/attempt={a}" for b, a in sorted(chosen.items())]
         reader = spark.read.option("basePath", data_path)
         if schema is not None:
             reader = reader.schema(f"{schema}, batch_id BIGINT, attempt STRING")
         try:
-            data = reader.parquet(data_path)
+            data = reader.parquet(*paths)
         except AnalysisException:
             return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("long"))
-        return data.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
+        return data.withColumn("batch_id", F.col("batch_id").cast("long")).drop("attempt")
 
 
 class UpsertTable:
