@@ -2,18 +2,27 @@
 
 Two styles, matching how keyed logs carry JSON:
 
-* :func:`decode_strict_object` for typed records: the payload must be one JSON
+* :func:`decode_strict` for typed records: the payload must be one JSON
   object whose fields all belong to a declared set, each of an allowed type.
-* :func:`dynamic_fields` for schemaless records read field by field.
+* :func:`read_dynamic` for schemaless records read field by field.
+
+Both parse each payload once: the parsed document and the field types are
+projected as columns, and the results come out of a one-row ``inline`` so
+that a later filter on them is evaluated above the decoding instead of being
+pushed below it with the decoding inlined into it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
+_INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT)"
 _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+_DOC = "_json_doc"
+_KEYS = "_json_keys"
+_TYPES = "_json_types"
 
 
 def _field_type(v: Column, name: str) -> Column:
@@ -23,90 +32,76 @@ def _field_type(v: Column, name: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
 
 
-def _bind(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable,
-    so that a parsed document is shared by every expression built on it."""
-    return F.transform(F.array(value), body)[0]
+def _with_document(df: DataFrame, text: Column, names: list[str], keys: bool) -> DataFrame:
+    staged = df.withColumn(_DOC, F.try_parse_json(text))
+    if keys:
+        staged = staged.withColumn(_KEYS, F.json_object_keys(text))
+    return staged.withColumn(_TYPES, F.struct(*[_field_type(F.col(_DOC), n).alias(n) for n in names]))
 
 
-def decode_strict_object(payload: Column, fields: dict[str, str]) -> Column:
-    """Decode ``payload`` as a typed record, parsing it once.
+def decode_strict(df: DataFrame, payload: Column, fields: dict[str, str], ok_col: str = "decoded") -> DataFrame:
+    """Add ``ok_col`` and one column per field of a typed record in ``payload``.
 
     ``fields`` maps each allowed field to ``"text"`` or ``"double"``. A text
     field takes a JSON string as is or a bare JSON number as its text; a
     double field takes a JSON number or a string holding one. Missing fields
-    and JSON null give null. Returns a struct with ``ok`` (false for bad
-    JSON, a non-object, an unknown field or a value of the wrong type) and
-    one member per field (null unless ``ok``).
+    and JSON null give null. ``ok_col`` is false for a null payload, bad
+    JSON, a non-object, an unknown field or a value of the wrong type, and
+    then every field is null.
     """
-    allowed = list(fields)
     names = list(fields)
-
-    def with_types(v: Column, types: Column) -> Column:
-        ok = v.isNotNull()
-        values = []
-        for i, name in enumerate(names):
-            t = types[f"t{i}"]
-            absent = t.isNull() | (t == "VOID")
-            is_num = t.rlike(_NUMERIC)
-            if fields[name] == "text":
-                good = absent | (t == "STRING") | is_num
-                value = F.when(~absent & good, F.try_variant_get(v, f"$.{name}", "string"))
-            elif fields[name] == "double":
-                as_text = F.try_variant_get(v, f"$.{name}", "string").try_cast("double")
-                value = F.when(is_num, F.try_variant_get(v, f"$.{name}", "double")).when(t == "STRING", as_text)
-                good = absent | value.isNotNull()
-                value = F.when(~absent, value)
-            else:
-                raise ValueError(f"unknown field kind {fields[name]!r}")
-            ok = ok & F.coalesce(good, F.lit(False))
-            values.append(value)
-        ok = F.coalesce(ok, F.lit(False))
-        return F.struct(ok.alias("ok"), *[F.when(ok, val).alias(n) for n, val in zip(names, values)])
-
-    def with_document(v: Column) -> Column:
-        types = F.struct(*[_field_type(v, n).alias(f"t{i}") for i, n in enumerate(names)])
-        return _bind(types, lambda t: with_types(v, t))
-
-    keys = F.json_object_keys(payload)
-    keys_ok = keys.isNotNull() & F.forall(keys, lambda k: k.isin(allowed))
-    decoded = _bind(F.try_parse_json(payload), with_document)
-    return F.when(F.coalesce(keys_ok, F.lit(False)), decoded).otherwise(
-        F.struct(F.lit(False).alias("ok"), *[F.lit(None).cast("string" if fields[n] == "text" else "double").alias(n)
-                                              for n in names])
-    )
-
-
-def _lenient_int(v: Column, name: str) -> Column:
+    staged = _with_document(df, payload, names, keys=True)
+    v = F.col(_DOC)
+    keys = F.col(_KEYS)
+    ok = v.isNotNull() & keys.isNotNull() & F.forall(keys, lambda k: k.isin(names))
+    values = []
+    for name in names:
+        t = F.col(f"{_TYPES}.{name}")
+        absent = t.isNull() | (t == "VOID")
+        is_num = t.rlike(_NUMERIC)
+        if fields[name] == "text":
+            good = absent | (t == "STRING") | is_num
+            value = F.when(~absent & good, F.try_variant_get(v, f"$.{name}", "string"))
+        elif fields[name] == "double":
+            as_text = F.try_variant_get(v, f"$.{name}", "string").try_cast("double")
+            value = F.when(is_num, F.try_variant_get(v, f"$.{name}", "double")).when(t == "STRING", as_text)
+            good = absent | value.isNotNull()
+            value = F.when(~absent, value)
+        else:
+            raise ValueError(f"unknown field kind {fields[name]!r}")
+        ok = ok & F.coalesce(good, F.lit(False))
+        values.append(value)
+    ok = F.coalesce(ok, F.lit(False))
+    record = F.struct(ok.alias(ok_col), *[F.when(ok, val).alias(n) for n, val in zip(names, values)])
+    return staged.select(*df.columns, F.inline(F.array(record)))
+
+
+def _lenient_int(v: Column, t: Column, name: str) -> Column:
     """Integer reading of a field the way a JSON tree's ``asInt`` is used for
     amounts: an integer as is, a number with a fraction truncated toward zero,
     text holding an integer as that integer, other text and other values 0,
     missing or JSON null gives null."""
-    t = _field_type(v, name)
     text = F.try_variant_get(v, f"$.{name}", "string")
-    as_num = F.try_variant_get(v, f"$.{name}", "double")
     return (
         F.when(t.isNull() | (t == "VOID"), F.lit(None).cast("long"))
-        .when(t.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT)"), F.try_variant_get(v, f"$.{name}", "long"))
-        .when(t.rlike(_NUMERIC), as_num.try_cast("long"))
+        .when(t.rlike(_INTEGER_TYPES), F.try_variant_get(v, f"$.{name}", "long"))
+        .when(t.rlike(_NUMERIC), F.try_variant_get(v, f"$.{name}", "double").try_cast("long"))
         .when(t == "STRING", F.when(text.rlike(_INTEGER_TEXT), F.trim(text).try_cast("long")).otherwise(F.lit(0)))
         .otherwise(F.lit(0))
     )
 
 
-def dynamic_fields(value: Column, text_fields: list[str], int_fields: list[str]) -> Column:
-    """Read named fields out of schemaless JSON, parsing it once.
+def read_dynamic(df: DataFrame, value: Column, text_fields: list[str], int_fields: list[str]) -> DataFrame:
+    """Add ``malformed`` and the named fields of schemaless JSON in ``value``.
 
-    Returns a struct with ``malformed`` (``value`` is null or not a JSON
-    object; every field is then null) and one member per field. Unknown
-    fields are ignored.
+    ``malformed`` is true when ``value`` is null or not a JSON object, and
+    then every field is null. Unknown fields are ignored.
     """
-
-    def read(v: Column) -> Column:
-        is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-        malformed = value.isNull() | ~is_object
-        members = [F.when(~malformed, F.try_variant_get(v, f"$.{n}", "string")).alias(n) for n in text_fields]
-        members += [F.when(~malformed, _lenient_int(v, n)).alias(n) for n in int_fields]
-        return F.struct(malformed.alias("malformed"), *members)
-
-    return _bind(F.try_parse_json(value), read)
+    staged = _with_document(df, value, int_fields, keys=False)
+    v = F.col(_DOC)
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    malformed = value.isNull() | ~is_object
+    members = [F.when(~malformed, F.try_variant_get(v, f"$.{n}", "string")).alias(n) for n in text_fields]
+    members += [F.when(~malformed, _lenient_int(v, F.col(f"{_TYPES}.{n}"), n)).alias(n) for n in int_fields]
+    record = F.struct(malformed.alias("malformed"), *members)
+    return staged.select(*df.columns, F.inline(F.array(record)))

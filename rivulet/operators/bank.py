@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.functions.jsonfmt import dynamic_fields
+from rivulet.functions.jsonfmt import read_dynamic
 from rivulet.functions.timefmt import instant_text, parse_instant_ms
 from rivulet.operators.scan import Running, running
 
@@ -14,14 +14,8 @@ SEND_IDENTITY = ["producer_id", "partition", "producer_seq"]
 
 def decode_deposits(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``name``, ``amount`` (int), ``time`` (text) and ``malformed``."""
-    fields = dynamic_fields(F.col(value_col), ["name", "time"], ["amount"])
-    return df.withColumn("_fields", fields).select(
-        *df.columns,
-        F.col("_fields.malformed").alias("malformed"),
-        F.col("_fields.name").alias("name"),
-        F.col("_fields.amount").try_cast("int").alias("amount"),
-        F.col("_fields.time").alias("time"),
-    )
+    out = read_dynamic(df, F.col(value_col), ["name", "time"], ["amount"])
+    return out.select(*df.columns, "malformed", "name", F.col("amount").try_cast("int").alias("amount"), "time")
 
 
 def with_deposit_verdict(df: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.functions.jsonfmt import decode_strict_object
+from rivulet.functions.jsonfmt import decode_strict
 from rivulet.functions.timefmt import parse_instant_ms, ts_to_millis
 from rivulet.operators.scan import Running, range_bucket_splits, running
 
@@ -52,13 +52,8 @@ def split_keyed_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
 def decode_feed(df: DataFrame, fields: dict[str, str], payload_col: str = "payload") -> DataFrame:
     """Add the record's fields and ``decoded`` (false for lines without a
     separator, bad JSON, unknown fields or wrong types)."""
-    record = decode_strict_object(F.col(payload_col), fields)
-    out = df.withColumn("_record", F.when(F.col("has_separator"), record))
-    return out.select(
-        *df.columns,
-        F.coalesce(F.col("_record.ok"), F.lit(False)).alias("decoded"),
-        *[F.col(f"_record.{name}").alias(name) for name in fields],
-    )
+    payload = F.when(F.col("has_separator"), F.col(payload_col))
+    return decode_strict(df, payload, fields, ok_col="decoded")
 
 
 def timed_feed(
