@@ -76,11 +76,14 @@ def assign_event_time(spark: SparkSession, root: str) -> DataFrame:
     return timed(spark, root, "invoice_feed").select("seq", "partition", "key", "event_time", "fallback")
 
 
-def feed_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """``topic, seq, partition, line, reason`` across all three feeds."""
+def feed_rejects(spark: SparkSession, root: str, only: str | None = None) -> DataFrame:
+    """``topic, seq, partition, line, reason`` across the three feeds (or
+    the one named by ``only``)."""
     use_utc(spark)
     out = None
     for name, fields in FD.FEED_FIELDS.items():
+        if only and name != only:
+            continue
         raw = read_log(spark, root, name)
         rej = FD.feed_rejects(raw, fields, splits=range_bucket_splits(raw, "seq"))
         rej = rej.select(F.lit(name).alias("topic"), "seq", "partition", "line", "reason")
@@ -124,7 +127,11 @@ def late_invoice_lines(spark: SparkSession, root: str, grace: str = INVOICE_GRAC
 
 def late_invoice_report(spark: SparkSession, root: str, grace: str = INVOICE_GRACE) -> DataFrame:
     """``partition, key, late, max_behind_ms`` of late invoice lines."""
-    late = late_invoice_lines(spark, root, grace)
+    return late_report(late_invoice_lines(spark, root, grace))
+
+
+def late_report(late: DataFrame) -> DataFrame:
+    """Summary of late lines (``partition, key, event_time, stream_time``)."""
     behind = ts_to_millis(F.col("stream_time")) - ts_to_millis(F.col("event_time"))
     return late.groupBy("partition", "key").agg(F.count(F.lit(1)).alias("late"), F.max(behind).alias("max_behind_ms"))
 

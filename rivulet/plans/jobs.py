@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators import retail as R
 from rivulet.plans import feeds, retail
-from rivulet.session import new_run_dir, use_utc
+from rivulet.session import new_run_dir, use_utc, work_root
 from rivulet.sources.tables import read_log
 from rivulet.streaming import jobs as J
 from rivulet.streaming.sinks import log_lines
@@ -104,7 +104,8 @@ def pos_routing_job(spark: SparkSession, root: str) -> DataFrame:
 
 def invoice_window_job(spark: SparkSession, root: str) -> DataFrame:
     """5-minute windows per record key, with one log line per window."""
-    windows = feeds.invoice_windows(spark, root).persist()
+    work_root(spark)
+    windows = feeds.invoice_windows(spark, root).checkpoint()
     work = new_run_dir(spark, "invoice_window_job")
     lines = windows.select(F.format_string("window %s [%s, %s) count %d", "key", "window_start", "window_end", "n")
                            .alias("log_line"))
@@ -116,7 +117,8 @@ def invoice_window_job(spark: SparkSession, root: str) -> DataFrame:
 def heartbeat_monitor_job(spark: SparkSession, root: str) -> DataFrame:
     """Final verdict per application and closed minute, with one alert line
     per verdict written to the job's log."""
-    verdicts = feeds.heartbeat_verdicts(spark, root).persist()
+    work_root(spark)
+    verdicts = feeds.heartbeat_verdicts(spark, root).checkpoint()
     work = new_run_dir(spark, "heartbeat_monitor_job")
     alerts = verdicts.select(F.format_string("app %s partition %d minute %s: %s (%d beats)", "key", "partition",
                                              "window_start", "status", "n").alias("log_line"))
@@ -153,17 +155,18 @@ def ingest_json_typed(spark: SparkSession, root: str, fail_fast: bool = False) -
 
 def assign_event_time(spark: SparkSession, root: str) -> DataFrame:
     """Event time per invoice line; lines without one go to the rejects output."""
-    rejects = feeds.feed_rejects(spark, root).where(F.col("topic") == "invoice_feed")
-    rejects.write.parquet(f"{new_run_dir(spark, 'assign_event_time')}/rejects")
+    feeds.feed_rejects(spark, root, only="invoice_feed").write.parquet(
+        f"{new_run_dir(spark, 'assign_event_time')}/rejects")
     return feeds.assign_event_time(spark, root)
 
 
 def late_invoice_report(spark: SparkSession, root: str) -> DataFrame:
     """Late lines per partition and key; the late lines themselves are written
-    to the job's side output."""
-    late = feeds.late_invoice_lines(spark, root).select("seq", "partition", "key", "line", "event_time", "stream_time")
-    late.write.parquet(f"{new_run_dir(spark, 'late_invoice_report')}/late")
-    return feeds.late_invoice_report(spark, root)
+    to the job's side output, and the report is built from that output."""
+    path = f"{new_run_dir(spark, 'late_invoice_report')}/late"
+    feeds.late_invoice_lines(spark, root).select(
+        "seq", "partition", "key", "line", "event_time", "stream_time").write.parquet(path)
+    return feeds.late_report(spark.read.parquet(path))
 
 
 def pos_shipments(spark: SparkSession, root: str) -> DataFrame:
