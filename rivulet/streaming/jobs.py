@@ -163,8 +163,10 @@ def invoice_line_log(spark: SparkSession, root: str, work: str) -> DataFrame:
     )
 
     def emit(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         log_lines(batch)
         batch.write.mode("append").parquet(f"{work}/log/batch_id={batch_id}")
+        batch.unpersist()
 
     run(lines.writeStream.foreachBatch(emit), f"{work}/ck")
     return spark.read.parquet(f"{work}/log").dropDuplicates(["seq"]).select("seq", "log_line")
@@ -198,6 +200,7 @@ def publish_transactions(spark: SparkSession, root: str, work: str, trigger: str
         if out.committed(s, batch_id):
             run_without_output(batch)
             return
+        batch = batch.persist()
         pending_all = out.read(s, "pending", data_schema, before_batch=batch_id)
         last = pending_all.agg(F.max("batch_id")).first()[0]
         pending = pending_all.where(F.col("batch_id") == F.lit(last)).drop("batch_id") if last is not None \
@@ -216,6 +219,7 @@ def publish_transactions(spark: SparkSession, root: str, work: str, trigger: str
         frames["markers"] = new_markers
         out.write(batch_id, frames)
         data.unpersist()
+        batch.unpersist()
 
     run(source(spark, root, "txn_log", max_files).writeStream.foreachBatch(publish), f"{work}/ck", trigger)
     return committed_ledgers(spark, out)
@@ -420,7 +424,9 @@ def enrich_purchases_stream(spark: SparkSession, root: str, work: str, trigger:
     out = BatchTables(f"{work}/out", ["all", "hits"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         out.write(batch_id, {"all": batch, "hits": batch.where(F.col("profile").isNotNull())})
+        batch.unpersist()
 
     run(joined.writeStream.foreachBatch(write), f"{work}/ck", trigger)
     return out
@@ -507,10 +513,12 @@ def window_updates_stream(spark: SparkSession, root: str, work: str, max_files:
     out = BatchTables(f"{work}/out", ["updates"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         lines = batch.select(F.format_string("window %s [%s, %s) count %d", "key", "window_start", "window_end", "n")
                              .alias("log_line"))
         log_lines(lines)
         out.write(batch_id, {"updates": batch})
+        batch.unpersist()
 
     run(counts.writeStream.outputMode("update").foreachBatch(write), f"{work}/ck")
     return out.read(spark, "updates", "key STRING, window_start TIMESTAMP, window_end TIMESTAMP, n BIGINT")
@@ -562,9 +570,11 @@ def heartbeat_alerts_stream(spark: SparkSession, root: str, work: str, max_files
     )
 
     def alert(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         log_lines(batch.select(F.format_string("app %s minute %s: %s (%d beats)", "key", "window_start", "status", "n")
                                .alias("log_line")))
         BatchTables(f"{work}/out", ["verdicts"]).write(batch_id, {"verdicts": batch})
+        batch.unpersist()
 
     run(verdicts.writeStream.outputMode("append").foreachBatch(alert), f"{work}/ck")
     return BatchTables(f"{work}/out", ["verdicts"]).read(
