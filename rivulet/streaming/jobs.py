@@ -31,6 +31,8 @@ from rivulet.sources.tables import FEED, SCHEMAS, stream_log, table_location
 from rivulet.streaming.sinks import BatchTables, UpsertTable, log_lines, run_without_output
 
 LEDGER_TOPICS = ["ledger-main", "ledger-audit"]
+# Output for committed data rows whose topic names no ledger (kept with their topic).
+UNROUTED = "unrouted"
 
 
 # -- plumbing -----------------------------------------------------------------
@@ -191,7 +193,7 @@ def publish_transactions(spark: SparkSession, root: str, work: str, trigger: str
     commits all of it at once; readers see a transaction in both ledgers or
     in neither.
     """
-    out = BatchTables(f"{work}/out", [*LEDGER_TOPICS, "pending", "markers"])
+    out = BatchTables(f"{work}/out", [*LEDGER_TOPICS, UNROUTED, "pending", "markers"])
     data_schema = SCHEMAS["txn_log"]
     marker_schema = "producer_id BIGINT, txn_id BIGINT, seq BIGINT, marker STRING"
 
@@ -211,10 +213,9 @@ def publish_transactions(spark: SparkSession, root: str, work: str, trigger: str
         data = pending.unionByName(batch.where(F.col("marker").isNull()).select(*pending.columns))
         data = data.persist()
         done = data.join(decided, TXN, "inner")
-        frames = {
-            topic: done.where((F.col("decision") == "COMMIT") & (F.col("topic") == topic)).select(*pending.columns)
-            for topic in LEDGER_TOPICS
-        }
+        committed = done.where(F.col("decision") == "COMMIT").select(*pending.columns)
+        frames = {topic: committed.where(F.col("topic") == topic) for topic in LEDGER_TOPICS}
+        frames[UNROUTED] = committed.where(~F.coalesce(F.col("topic").isin(LEDGER_TOPICS), F.lit(False)))
         frames["pending"] = data.join(decided, TXN, "left_anti")
         frames["markers"] = new_markers
         out.write(batch_id, frames)
@@ -228,11 +229,10 @@ def publish_transactions(spark: SparkSession, root: str, work: str, trigger: str
 def committed_ledgers(spark: SparkSession, out: BatchTables) -> DataFrame:
     """``topic, seq, producer_id, txn_id, key, value`` as readers see them."""
     parts = [
-        out.read(spark, topic, SCHEMAS["txn_log"]).select(F.lit(topic).alias("topic"), "seq", "producer_id",
-                                                          "txn_id", "key", "value")
-        for topic in LEDGER_TOPICS
+        out.read(spark, table, SCHEMAS["txn_log"]).select("topic", "seq", "producer_id", "txn_id", "key", "value")
+        for table in [*LEDGER_TOPICS, UNROUTED]
     ]
-    return parts[0].unionByName(parts[1])
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 class GlobalTable:
@@ -347,35 +347,69 @@ def favourite_colour_stream(spark: SparkSession, root: str, work: str, trigger:
 
 # -- bank ---------------------------------------------------------------------
 
-def bank_balance_stream(spark: SparkSession, root: str, work: str, trigger: str = "availableNow",
-                        max_files: int | None = None, batch_writer=None, dedup_horizon: str | None = None) -> DataFrame:
-    """Per account: count, balance and latest time, upserted per batch.
+BALANCE_STATE = "key STRING, count BIGINT, balance BIGINT, latest TIMESTAMP"
+
 
-    Redelivered sends are dropped by their identity in keyed state (bounded by
-    ``dedup_horizon`` of arrival time when given); rejected rows go to
-    ``work/rejects``.
+def bank_balance_stream(spark: SparkSession, root: str, work: str, trigger: str = "availableNow",
+                        max_files: int | None = None, batch_writer=None) -> DataFrame:
+    """Per account: count, balance and latest time, kept in an upsert output.
+
+    Sends are identified by (producer, partition, producer sequence). Keyed
+    aggregation state holds each identity's lowest-``seq`` copy, so a
+    redelivery, even one that differs from the original, never counts
+    again. Because the log arrives in ``seq`` order, an identity is new in
+    the first micro-batch where its lowest ``seq`` lies above everything
+    committed before (a high-water mark stored with each commit). New sends
+    are decoded, rejected rows go to ``work/rejects``, and the per-account
+    changes are added to the committed balances in the same commit.
+    ``batch_writer`` may wrap the per-batch step.
     """
     src = source(spark, root, "bank_transactions", max_files)
     rejects = B.with_deposit_verdict(src).where(~F.col("counted")).drop("counted")
     run(rejects.writeStream.format("parquet").option("path", f"{work}/rejects"), f"{work}/ck_rejects", trigger)
 
-    if dedup_horizon:
-        once = src.withWatermark("ts", dedup_horizon).dropDuplicatesWithinWatermark(B.SEND_IDENTITY)
-    else:
-        once = src.dropDuplicates(B.SEND_IDENTITY)
-    counted = B.with_deposit_verdict(once).where(F.col("counted"))
-    state = counted.groupBy("key").agg(
-        F.count(F.lit(1)).alias("count"), F.sum(F.col("amount").cast("long")).alias("balance"),
-        F.max("event_time").alias("latest"),
+    firsts = src.groupBy(*B.SEND_IDENTITY).agg(
+        F.min_by(F.struct("seq", "ts", "key", "value"), F.col("seq")).alias("first"),
+        F.max("seq").alias("max_seq"),
     )
-    table = UpsertTable(f"{work}/out", ["key"], "key STRING, count BIGINT, balance BIGINT, time STRING")
+    out = BatchTables(f"{work}/out", ["balances", "progress"])
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("key", "count", "balance", instant_text(F.col("latest")).alias("time"))
-        (batch_writer(table.write_batch) if batch_writer else table.write_batch)(rows, batch_id)
+    def step(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        if out.committed(s, batch_id):
+            run_without_output(batch)
+            return
+        batch = batch.select("first", "max_seq").persist()
+        mark = out.read(s, "progress", "max_seq BIGINT", before_batch=batch_id).agg(F.max("max_seq")).first()[0]
+        new = batch if mark is None else batch.where(F.col("first.seq") > F.lit(mark))
+        sends = new.select("first.seq", "first.ts", "first.key", "first.value")
+        change = B.counted_deposits(sends).groupBy("key").agg(
+            F.count(F.lit(1)).alias("c"), F.sum(F.col("amount").cast("long")).alias("b"),
+            F.max("event_time").alias("t"),
+        )
+        before = _latest_balances(s, out, batch_id)
+        merged = change.join(before, "key", "left").select(
+            "key",
+            (F.coalesce(F.col("count"), F.lit(0)) + F.col("c")).alias("count"),
+            (F.coalesce(F.col("balance"), F.lit(0)) + F.col("b")).alias("balance"),
+            F.greatest(F.col("latest"), F.col("t")).alias("latest"),
+        )
+        progress = batch.agg(F.max("max_seq").alias("max_seq"))
+        out.write(batch_id, {"balances": merged, "progress": progress})
+        batch.unpersist()
 
-    run(state.writeStream.outputMode("update").foreachBatch(write), f"{work}/ck", trigger)
-    return table.latest(spark)
+    writer = batch_writer(step) if batch_writer else step
+    run(firsts.writeStream.outputMode("update").foreachBatch(writer), f"{work}/ck", trigger)
+    return _latest_balances(spark, out).select("key", "count", "balance", instant_text(F.col("latest")).alias("time"))
+
+
+def _latest_balances(spark: SparkSession, out: BatchTables, before_batch: int | None = None) -> DataFrame:
+    rows = out.read(spark, "balances", BALANCE_STATE, before_batch)
+    return (
+        rows.groupBy("key")
+        .agg(F.max_by(F.struct("count", "balance", "latest"), F.col("batch_id")).alias("l"))
+        .select("key", "l.count", "l.balance", "l.latest")
+    )
 
 
 # -- enrichment ---------------------------------------------------------------
