@@ -210,12 +210,45 @@ def stream_closed_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_colour_count_updates(spark: SparkSession, root: str) -> DataFrame:
-    """Per trigger, the new count of each colour whose count changed."""
+    """Per trigger, the new count of each colour whose count changed. The
+    votes arrive in chunks and both stages of the job resume from their
+    checkpoints after each arrival."""
+    use_utc(spark)
     work = new_run_dir(spark, "stream_colour_count_updates")
-    counts = J.favourite_colour_stream(spark, _replay(spark, root, "colour_votes", work), work, max_files=1)
+    arrivals = f"{work}/arrivals"
+    counts = None
+    for chunk in J.log_chunks(read_log(spark, root, "colour_votes"), REPLAY_FILES):
+        chunk.coalesce(1).write.mode("append").parquet(f"{arrivals}/colour_votes.parquet")
+        counts = J.favourite_colour_stream(spark, arrivals, work)
     return counts.updates(spark).select("batch_id", "colour", "n")
 
 
 def stream_heartbeat_alerts(spark: SparkSession, root: str) -> DataFrame:
     work = new_run_dir(spark, "stream_heartbeat_alerts")
     return J.heartbeat_alerts_stream(spark, _replay(spark, root, "heartbeat_feed", work), work, max_files=1)
+
+
+# -- per-record changelogs and folds on a stream ------------------------------
+
+def stream_count_changelog(spark: SparkSession, root: str) -> DataFrame:
+    """Each word's running count after every occurrence, from a stream."""
+    work = new_run_dir(spark, "stream_count_changelog")
+    return J.word_changelog_stream(spark, _replay(spark, root, "text_lines", work), work, max_files=1)
+
+
+def stream_bank_balance_changelog(spark: SparkSession, root: str) -> DataFrame:
+    """The balance state after every counted deposit, from a stream."""
+    work = new_run_dir(spark, "stream_bank_balance_changelog")
+    return J.balance_changelog_stream(spark, _replay(spark, root, "bank_transactions", work), work, max_files=1)
+
+
+def stream_latest_value_changelog(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of the per-colour favourite counts, from a stream."""
+    work = new_run_dir(spark, "stream_latest_value_changelog")
+    return J.colour_changelog_stream(spark, _replay(spark, root, "colour_votes", work), work, max_files=1)
+
+
+def stream_aggregate_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """Per-user purchase fold kept as an upsert output of a stream."""
+    work = new_run_dir(spark, "stream_aggregate_by_key")
+    return J.purchase_fold_stream(spark, _replay(spark, root, "purchases", work), work, max_files=1)

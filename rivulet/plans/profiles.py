@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.text import field_after
 from rivulet.operators import joins as J
+from rivulet.operators.purchases import amount_of, sku_of, tier_of
 from rivulet.session import use_utc
 from rivulet.sources.changelog import read_as_table
 from rivulet.sources.tables import read_log
@@ -17,16 +17,6 @@ def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_log(spark, root, name)
 
 
-def tier_of(profile: Column) -> Column:
-    """Tier text after ``tier=``, trimmed and lower-cased; null if absent."""
-    return F.lower(F.trim(field_after(profile, "tier=")))
-
-
-def amount_of(purchase: Column) -> Column:
-    """Number after ``amount=``; 0 when absent or not a number."""
-    return F.coalesce(field_after(purchase, "amount=").try_cast("double"), F.lit(0.0))
-
-
 def source_table(spark: SparkSession, root: str) -> DataFrame:
     """``key, value, seq`` of every live profile."""
     return read_as_table(_read(spark, root, "profile_updates"))
@@ -87,7 +77,7 @@ def count_by_key(spark: SparkSession, root: str) -> DataFrame:
 
 def count_by_expr(spark: SparkSession, root: str) -> DataFrame:
     """``sku, n``: purchases per product code found in the purchase text."""
-    p = _read(spark, root, "purchases").select(field_after(F.col("value"), "sku=").alias("sku"))
+    p = _read(spark, root, "purchases").select(sku_of(F.col("value")).alias("sku"))
     return p.where(F.col("sku").isNotNull()).groupBy("sku").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -23,6 +23,7 @@ from rivulet.operators import votes as V
 from rivulet.operators import words as W
 from rivulet.operators.dedup import drop_repeats_within
 from rivulet.operators.joins import joined_text, usable_facts
+from rivulet.operators.purchases import amount_of
 from rivulet.operators.transactions import DECISIONS, TXN
 from rivulet.session import use_utc
 from rivulet.sources import feeds as FD
@@ -302,9 +303,12 @@ def _colour_deltas(key, frames, state):
     if pdf.empty:
         return
     last = pdf.sort_values("seq", kind="mergesort").iloc[-1]
-    old = state.get[0] if state.exists else None
-    new = last["colour"]
-    state.update((new, int(last["seq"])))
+    old, old_seq = state.get if state.exists else (None, None)
+    if old_seq is not None and int(last["seq"]) < old_seq:
+        new = old  # an older vote arriving late does not replace a newer one
+    else:
+        new = last["colour"]
+        state.update((new, int(last["seq"])))
     delta = {c: 0 for c in pdf["colour"].unique()}
     if old != new:
         delta[new] = 1
@@ -323,10 +327,7 @@ def favourite_colour_stream(spark: SparkSession, root: str, work: str, trigger:
     """
     staged = stage_votes(spark, root, work, trigger, max_files)
     counts = UpsertTable(f"{work}/counts", ["colour"], "colour STRING, n BIGINT")
-    reader = spark.readStream.schema("user STRING, colour STRING, seq BIGINT")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    votes = reader.parquet(staged)
+    votes = spark.readStream.schema("user STRING, colour STRING, seq BIGINT").parquet(staged)
     deltas = votes.groupBy("user").applyInPandasWithState(
         _colour_deltas, "colour STRING, delta BIGINT", "colour STRING, seq BIGINT", "append",
         GroupStateTimeout.NoTimeout,
@@ -613,3 +614,113 @@ def heartbeat_alerts_stream(spark: SparkSession, root: str, work: str, max_files
     run(verdicts.writeStream.outputMode("append").foreachBatch(alert), f"{work}/ck")
     return BatchTables(f"{work}/out", ["verdicts"]).read(
         spark, "verdicts", "key STRING, window_start TIMESTAMP, window_end TIMESTAMP, n BIGINT, status STRING")
+
+
+# -- per-record changelogs on a stream ----------------------------------------
+# Update mode gives one row per key and trigger; these jobs give one row per
+# input record, in log order, by keeping each key's running state in keyed
+# state and sorting the key's rows of each micro-batch.
+
+def _running_counts(key, frames, state):
+    pdf = pd.concat(list(frames), ignore_index=True).sort_values(["seq", "pos"], kind="mergesort")
+    base = state.get[0] if state.exists else 0
+    n = base + np.arange(1, len(pdf) + 1, dtype=np.int64)
+    state.update((int(n[-1]),))
+    yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "pos": pdf["pos"].to_numpy(), "word": key[0], "n": n})
+
+
+def word_changelog_stream(spark: SparkSession, root: str, work: str, trigger: str = "availableNow",
+                          max_files: int | None = None) -> DataFrame:
+    """``seq, pos, word, n``: each word's running count after every occurrence."""
+    words = W.explode_words(source(spark, root, "text_lines", max_files)).select(
+        "seq", F.col("pos").cast("int").alias("pos"), "word")
+    trail = words.groupBy("word").applyInPandasWithState(
+        _running_counts, "seq BIGINT, pos INT, word STRING, n BIGINT", "n BIGINT", "append",
+        GroupStateTimeout.NoTimeout,
+    )
+    run(trail.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/ck", trigger)
+    return spark.read.schema("seq BIGINT, pos INT, word STRING, n BIGINT").parquet(f"{work}/out")
+
+
+def _running_balance(key, frames, state):
+    pdf = pd.concat(list(frames), ignore_index=True).sort_values("seq", kind="mergesort")
+    count0, balance0, latest0 = state.get if state.exists else (0, 0, None)
+    count = count0 + np.arange(1, len(pdf) + 1, dtype=np.int64)
+    balance = balance0 + np.cumsum(pdf["amount"].to_numpy(dtype=np.int64))
+    ms = pdf["event_ms"].to_numpy(dtype=np.int64)
+    latest = np.maximum.accumulate(ms if latest0 is None else np.maximum(ms, latest0))
+    state.update((int(count[-1]), int(balance[-1]), int(latest[-1])))
+    yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "key": key[0], "count": count, "balance": balance,
+                        "latest_ms": latest})
+
+
+def balance_changelog_stream(spark: SparkSession, root: str, work: str, trigger: str = "availableNow",
+                             max_files: int | None = None) -> DataFrame:
+    """``seq, key, count, balance, time`` after every counted deposit."""
+    counted = B.counted_deposits(source(spark, root, "bank_transactions", max_files)).select(
+        "seq", "key", F.col("amount").cast("long").alias("amount"), ts_to_millis(F.col("event_time")).alias("event_ms"))
+    trail = counted.groupBy("key").applyInPandasWithState(
+        _running_balance, "seq BIGINT, key STRING, count BIGINT, balance BIGINT, latest_ms BIGINT",
+        "count BIGINT, balance BIGINT, latest_ms BIGINT", "append", GroupStateTimeout.NoTimeout,
+    )
+    run(trail.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/ck", trigger)
+    rows = spark.read.schema("seq BIGINT, key STRING, count BIGINT, balance BIGINT, latest_ms BIGINT").parquet(
+        f"{work}/out")
+    return rows.select("seq", "key", "count", "balance", instant_text(F.timestamp_millis("latest_ms")).alias("time"))
+
+
+def _vote_steps(key, frames, state):
+    """Per user: (old colour, -1) as step 0 and (new colour, +1) as step 1 for
+    every valid vote, the first vote giving only step 1."""
+    pdf = pd.concat(list(frames), ignore_index=True).sort_values("seq", kind="mergesort")
+    colours = pdf["colour"].tolist()
+    previous = [state.get[0] if state.exists else None] + colours[:-1]
+    state.update((colours[-1],))
+    seq = pdf["seq"].to_numpy()
+    old = [(s, 0, p, -1) for s, p in zip(seq, previous) if p is not None]
+    new = [(s, 1, c, 1) for s, c in zip(seq, colours)]
+    yield pd.DataFrame(old + new, columns=["seq", "step", "colour", "d"])
+
+
+def _running_sums(key, frames, state):
+    pdf = pd.concat(list(frames), ignore_index=True).sort_values(["seq", "step"], kind="mergesort")
+    base = state.get[0] if state.exists else 0
+    n = base + np.cumsum(pdf["d"].to_numpy(dtype=np.int64))
+    state.update((int(n[-1]),))
+    yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "step": pdf["step"].to_numpy(), "colour": key[0], "n": n})
+
+
+def colour_changelog_stream(spark: SparkSession, root: str, work: str, trigger: str = "availableNow",
+                            max_files: int | None = None) -> DataFrame:
+    """``seq, step, colour, n``: every change of the per-colour counts.
+
+    Two queries chained through an intermediate table, because the steps are
+    keyed by user and the running counts by colour.
+    """
+    votes = V.parse_votes(source(spark, root, "colour_votes", max_files)).select("seq", "user", "colour")
+    steps = votes.groupBy("user").applyInPandasWithState(
+        _vote_steps, "seq BIGINT, step INT, colour STRING, d BIGINT", "colour STRING", "append",
+        GroupStateTimeout.NoTimeout,
+    )
+    run(steps.writeStream.format("parquet").option("path", f"{work}/steps"), f"{work}/ck_steps", trigger)
+    # The second stage takes every committed file at each trigger: files of one
+    # upstream batch are not in log order, whole upstream batches are.
+    trail = spark.readStream.schema("seq BIGINT, step INT, colour STRING, d BIGINT").parquet(f"{work}/steps").groupBy("colour").applyInPandasWithState(
+        _running_sums, "seq BIGINT, step INT, colour STRING, n BIGINT", "n BIGINT", "append",
+        GroupStateTimeout.NoTimeout,
+    )
+    run(trail.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/ck", trigger)
+    return spark.read.schema("seq BIGINT, step INT, colour STRING, n BIGINT").parquet(f"{work}/out")
+
+
+def purchase_fold_stream(spark: SparkSession, root: str, work: str, trigger: str = "availableNow",
+                         max_files: int | None = None) -> DataFrame:
+    """Per user: purchases, amount total and the latest purchase text, as an
+    upsert output updated per micro-batch."""
+    table = UpsertTable(f"{work}/out", ["key"], "key STRING, n BIGINT, amount DOUBLE, last STRING")
+    folded = usable_facts(source(spark, root, "purchases", max_files)).groupBy("key").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(amount_of(F.col("value"))).alias("amount"),
+        F.max_by("value", "seq").alias("last"),
+    )
+    run(folded.writeStream.outputMode("update").foreachBatch(table.write_batch), f"{work}/ck", trigger)
+    return table.latest(spark)
