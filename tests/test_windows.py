@@ -61,6 +61,8 @@ def test_epoch_time_falls_back_to_latest_time_of_the_partition(spark, tmp_path):
 
 
 def test_first_line_at_epoch_is_rejected(spark, tmp_path):
+    # made-up broken lines: an epoch time first in its partition, a bare date,
+    # no separator, and an unknown field
     lines = [(1, at("11:00:00"), 0, _line("S", 1, "1970-01-01T00:00:00Z", 5)),
              (2, at("11:00:01"), 0, _line("S", 2, "2019-02-05", 5)),
              (3, at("11:00:02"), 0, "no separator here"),
