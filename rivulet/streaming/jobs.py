@@ -356,7 +356,8 @@ def bank_balance_stream(spark: SparkSession, root: str, work: str, trigger: str
     """Per account: count, balance and latest time, kept in an upsert output.
 
     Sends are identified by (producer, partition, producer sequence). Keyed
-    aggregation state holds each identity's lowest-``seq`` copy, so a
+    aggregation state holds each identity's lowest-``seq`` copy (its decoded
+    verdict, amount and time, not its text), so a
     redelivery, even one that differs from the original, never counts
     again. Because the log arrives in ``seq`` order, an identity is new in
     the first micro-batch where its lowest ``seq`` lies above everything
@@ -369,8 +370,12 @@ def bank_balance_stream(spark: SparkSession, root: str, work: str, trigger: str
     rejects = B.with_deposit_verdict(src).where(~F.col("counted")).drop("counted")
     run(rejects.writeStream.format("parquet").option("path", f"{work}/rejects"), f"{work}/ck_rejects", trigger)
 
-    firsts = src.groupBy(*B.SEND_IDENTITY).agg(
-        F.min_by(F.struct("seq", "ts", "key", "value"), F.col("seq")).alias("first"),
+    # Decode before keeping state, so each identity's state is a small
+    # fixed-size struct rather than the whole JSON text of its first copy.
+    verdicts = B.with_deposit_verdict(src).select(
+        *B.SEND_IDENTITY, "seq", "key", "counted", F.col("amount").cast("long").alias("amount"), "event_time")
+    firsts = verdicts.groupBy(*B.SEND_IDENTITY).agg(
+        F.min_by(F.struct("seq", "key", "counted", "amount", "event_time"), F.col("seq")).alias("first"),
         F.max("seq").alias("max_seq"),
     )
     out = BatchTables(f"{work}/out", ["balances", "progress"])
@@ -383,10 +388,9 @@ def bank_balance_stream(spark: SparkSession, root: str, work: str, trigger: str
         batch = batch.select("first", "max_seq").persist()
         mark = out.read(s, "progress", "max_seq BIGINT", before_batch=batch_id).agg(F.max("max_seq")).first()[0]
         new = batch if mark is None else batch.where(F.col("first.seq") > F.lit(mark))
-        sends = new.select("first.seq", "first.ts", "first.key", "first.value")
-        change = B.counted_deposits(sends).groupBy("key").agg(
-            F.count(F.lit(1)).alias("c"), F.sum(F.col("amount").cast("long")).alias("b"),
-            F.max("event_time").alias("t"),
+        sends = new.select("first.*").where(F.col("counted"))
+        change = sends.groupBy("key").agg(
+            F.count(F.lit(1)).alias("c"), F.sum("amount").alias("b"), F.max("event_time").alias("t"),
         )
         before = _latest_balances(s, out, batch_id)
         merged = change.join(before, "key", "left").select(
