@@ -61,7 +61,9 @@ def range_bucket_splits(df: DataFrame, order_col: str, bucket_rows: int | None =
     if k <= 1:
         return []
     probs = [i / k for i in range(1, k)]
-    splits = values.approxQuantile("_o", probs, 1.0 / (4 * k))
+    # A rank error of a quarter bucket keeps buckets even; beyond a million
+    # buckets a coarser sketch is enough, since uneven buckets stay bounded.
+    splits = values.approxQuantile("_o", probs, max(1.0 / (4 * k), 1e-6))
     return sorted({s for s in splits if s is not None and not math.isnan(s)})
 
 

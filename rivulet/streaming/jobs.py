@@ -29,7 +29,7 @@ from rivulet.session import use_utc
 from rivulet.sources import feeds as FD
 from rivulet.sources.changelog import latest_per_key
 from rivulet.sources.tables import FEED, SCHEMAS, stream_log, table_location
-from rivulet.streaming.sinks import BatchTables, UpsertTable, log_lines, run_without_output
+from rivulet.streaming.sinks import BatchTables, KeyedHistory, UpsertTable, log_lines, run_without_output
 
 LEDGER_TOPICS = ["ledger-main", "ledger-audit"]
 # Output for committed data rows whose topic names no ledger (kept with their topic).
@@ -379,6 +379,7 @@ def bank_balance_stream(spark: SparkSession, root: str, work: str, trigger: str
         F.max("seq").alias("max_seq"),
     )
     out = BatchTables(f"{work}/out", ["balances", "progress"])
+    history = KeyedHistory(out, "balances", ["key"], BALANCE_STATE)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
@@ -392,7 +393,7 @@ def bank_balance_stream(spark: SparkSession, root: str, work: str, trigger: str
         change = sends.groupBy("key").agg(
             F.count(F.lit(1)).alias("c"), F.sum("amount").alias("b"), F.max("event_time").alias("t"),
         )
-        before = _latest_balances(s, out, batch_id)
+        before = history.latest(s, batch_id)
         merged = change.join(before, "key", "left").select(
             "key",
             (F.coalesce(F.col("count"), F.lit(0)) + F.col("c")).alias("count"),
@@ -401,20 +402,12 @@ def bank_balance_stream(spark: SparkSession, root: str, work: str, trigger: str
         )
         progress = batch.agg(F.max("max_seq").alias("max_seq"))
         out.write(batch_id, {"balances": merged, "progress": progress})
+        history.after_write(s, batch_id)
         batch.unpersist()
 
     writer = batch_writer(step) if batch_writer else step
     run(firsts.writeStream.outputMode("update").foreachBatch(writer), f"{work}/ck", trigger)
-    return _latest_balances(spark, out).select("key", "count", "balance", instant_text(F.col("latest")).alias("time"))
-
-
-def _latest_balances(spark: SparkSession, out: BatchTables, before_batch: int | None = None) -> DataFrame:
-    rows = out.read(spark, "balances", BALANCE_STATE, before_batch)
-    return (
-        rows.groupBy("key")
-        .agg(F.max_by(F.struct("count", "balance", "latest"), F.col("batch_id")).alias("l"))
-        .select("key", "l.count", "l.balance", "l.latest")
-    )
+    return history.latest(spark).select("key", "count", "balance", instant_text(F.col("latest")).alias("time"))
 
 
 # -- enrichment ---------------------------------------------------------------

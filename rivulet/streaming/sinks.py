@@ -90,11 +90,15 @@ class BatchTables:
         return True
 
     def read(self, spark: SparkSession, table: str, schema: str | None = None,
-             before_batch: int | None = None) -> DataFrame:
+             before_batch: int | None = None, after_batch: int | None = None) -> DataFrame:
         """Committed rows of ``table`` with their ``batch_id``; one attempt per
-        batch. ``before_batch`` limits the view to earlier batches."""
+        batch. ``before_batch`` and ``after_batch`` limit the view to the
+        batches strictly between them."""
         data_path = f"{self.root}/{table}"
-        chosen = {b: a for b, a in self.commits(spark).items() if before_batch is None or b < before_batch}
+        chosen = {
+            b: a for b, a in self.commits(spark).items()
+            if (before_batch is None or b < before_batch) and (after_batch is None or b > after_batch)
+        }
         if not chosen or not _exists(spark, data_path):
             if schema is None:
                 raise FileNotFoundError(data_path)
@@ -110,17 +114,65 @@ class BatchTables:
         return data.withColumn("batch_id", F.col("batch_id").cast("long")).drop("attempt")
 
 
+class KeyedHistory:
+    """Latest row per key over the batches of one table of a
+    :class:`BatchTables`, with periodic snapshots.
+
+    Every ``snapshot_every`` batches the latest view is written once as a
+    snapshot (its own committed table under ``_snapshots``); a read starts
+    from the newest snapshot before the point asked for and adds only the
+    batches after it, so reading cost does not grow with the stream's age.
+    """
+
+    def __init__(self, batches: BatchTables, table: str, keys: list[str], schema: str, snapshot_every: int = 20):
+        self.batches = batches
+        self.table = table
+        self.keys = list(keys)
+        self.schema = schema
+        self.every = snapshot_every
+        self.snapshots = BatchTables(f"{batches.root}/_snapshots/{table}", ["rows"])
+
+    def _latest_of(self, rows: DataFrame) -> DataFrame:
+        others = [c for c in rows.columns if c not in self.keys and c != "batch_id"]
+        return (
+            rows.groupBy(*self.keys)
+            .agg(F.max_by(F.struct(*others, "batch_id"), F.col("batch_id")).alias("_l"))
+            .select(*self.keys, *[F.col(f"_l.{c}").alias(c) for c in [*others, "batch_id"]])
+        )
+
+    def latest(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
+        """One row per key from the latest committed batch (before
+        ``before_batch``), with that ``batch_id``."""
+        taken = [b for b in self.snapshots.commits(spark) if before_batch is None or b < before_batch]
+        if not taken:
+            return self._latest_of(self.batches.read(spark, self.table, self.schema, before_batch))
+        base_id = max(taken)
+        base = self.snapshots.read(spark, "rows", f"{self.schema}, source_batch BIGINT", base_id + 1, base_id - 1)
+        base = base.drop("batch_id").withColumnRenamed("source_batch", "batch_id")
+        recent = self.batches.read(spark, self.table, self.schema, before_batch, after_batch=base_id)
+        return self._latest_of(base.unionByName(recent))
+
+    def after_write(self, spark: SparkSession, batch_id: int) -> None:
+        """Take a snapshot when ``batch_id`` closes a period."""
+        if self.every and (batch_id + 1) % self.every == 0 and batch_id not in self.snapshots.commits(spark):
+            view = self.latest(spark, before_batch=batch_id + 1).withColumnRenamed("batch_id", "source_batch")
+            self.snapshots.write(batch_id, {"rows": view})
+
+
 class UpsertTable:
     """A keyed output: each batch writes the new rows of changed keys and
     readers see the latest committed row per key."""
 
-    def __init__(self, root: str, keys: list[str], schema: str):
+    def __init__(self, root: str, keys: list[str], schema: str, snapshot_every: int = 20):
         self.batches = BatchTables(root, ["rows"])
+        self.history = KeyedHistory(self.batches, "rows", keys, schema, snapshot_every)
         self.keys = list(keys)
         self.schema = schema
 
     def write_batch(self, df: DataFrame, batch_id: int) -> bool:
-        return self.batches.write(batch_id, {"rows": df})
+        written = self.batches.write(batch_id, {"rows": df})
+        self.history.after_write(df.sparkSession, batch_id)
+        return written
 
     def updates(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
         """Every committed row with its ``batch_id``."""
@@ -128,13 +180,7 @@ class UpsertTable:
 
     def latest(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
         """One row per key: the row of the latest committed batch."""
-        rows = self.updates(spark, before_batch)
-        others = [c for c in rows.columns if c not in self.keys and c != "batch_id"]
-        return (
-            rows.groupBy(*self.keys)
-            .agg(F.max_by(F.struct(*others), F.col("batch_id")).alias("_l"))
-            .select(*self.keys, *[F.col(f"_l.{c}").alias(c) for c in others])
-        )
+        return self.history.latest(spark, before_batch).drop("batch_id")
 
 
 def run_without_output(df: DataFrame) -> None:
