@@ -1,4 +1,4 @@
-"""Word counting: the reference's own cases and tokenizer edge cases."""
+"""Word counting: classic per-occurrence count cases and tokenizer edge cases."""
 
 from pyspark.sql import functions as F
 
