@@ -178,14 +178,9 @@ def running(
     for a in aggs:
         rows = rows.withColumn(f"_scan_w_{a.name}", _over(a.kind, inputs[a.name], w_in))
 
-    summary_input = staged
-    if all(a.kind == "last" for a in aggs):
-        # Rows whose inputs are all null cannot change a last-value summary.
-        any_input = inputs[aggs[0].name].isNotNull()
-        for a in aggs[1:]:
-            any_input = any_input | inputs[a.name].isNotNull()
-        summary_input = staged.where(any_input)
-    summaries = summary_input.groupBy(*keys, BUCKET).agg(
+    # Every (keys, bucket) slice needs a summary row, even one whose inputs
+    # are all null, so that the slice finds its starting value in the join.
+    summaries = staged.groupBy(*keys, BUCKET).agg(
         *[_summary(a.kind, inputs[a.name], order_cols).alias(f"_scan_s_{a.name}") for a in aggs]
     )
     w_b = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)

@@ -37,3 +37,13 @@ def test_split_count_grows_with_rows(spark):
     df = spark.range(1000).withColumnRenamed("id", "seq")
     assert range_bucket_splits(df, "seq", bucket_rows=5000) == []
     assert 8 <= len(range_bucket_splits(df, "seq", bucket_rows=100)) <= 9
+
+
+def test_last_value_carries_across_ranges_without_values(spark):
+    # values only on a few rows, so most (key, range) slices have none of their own
+    rows = [("k", i, i if i % 97 == 0 else None) for i in range(600)] + [("j", i, None) for i in range(0, 600, 7)]
+    df = spark.createDataFrame(rows, "k string, seq long, v long")
+    last = [Running("l", "last", F.col("v"))]
+    many = running(df, ["k"], ["seq"], last, bucket_rows=50).orderBy("k", "seq").collect()
+    one = running(df, ["k"], ["seq"], last, splits=[]).orderBy("k", "seq").collect()
+    assert many == one
