@@ -115,11 +115,13 @@ def invoice_window_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def heartbeat_monitor_job(spark: SparkSession, root: str) -> DataFrame:
-    """Final verdict per application and closed minute, with one alert line
-    per verdict written to the job's log."""
-    work_root(spark)
-    verdicts = feeds.heartbeat_verdicts(spark, root).checkpoint()
+    """Final verdict per application and minute, from a stream that holds
+    each minute until its partition's stream time reaches the minute's end
+    and then emits it once; one alert line per verdict goes to the log."""
+    use_utc(spark)
     work = new_run_dir(spark, "heartbeat_monitor_job")
+    minutes = J.closed_windows_stream(spark, root, work, "heartbeat_feed", 60_000, 0, drop_at_bound=True)
+    verdicts = minutes.withColumn("status", F.when(F.col("n") > 2, F.lit("alive")).otherwise(F.lit("failed")))
     alerts = verdicts.select(F.format_string("app %s partition %d minute %s: %s (%d beats)", "key", "partition",
                                              "window_start", "status", "n").alias("log_line"))
     log_lines(alerts)
@@ -127,6 +129,14 @@ def heartbeat_monitor_job(spark: SparkSession, root: str) -> DataFrame:
     return verdicts
 
 
+def window_final(spark: SparkSession, root: str) -> DataFrame:
+    """5-minute invoice windows emitted once each, when their partition's
+    stream time passes window end plus the 2-minute grace."""
+    use_utc(spark)
+    work = new_run_dir(spark, "window_final")
+    return J.closed_windows_stream(spark, root, work, "invoice_feed", 300_000, 120_000, drop_at_bound=False)
+
+
 def click_session_job(spark: SparkSession, root: str) -> DataFrame:
     return feeds.click_sessions(spark, root)
 

@@ -721,3 +721,79 @@ def purchase_fold_stream(spark: SparkSession, root: str, work: str, trigger: str
     )
     run(folded.writeStream.outputMode("update").foreachBatch(table.write_batch), f"{work}/ck", trigger)
     return table.latest(spark)
+
+
+# -- exact per-partition windows on a stream ----------------------------------
+# Spark's watermark is global. The rules of the feed jobs are per source
+# partition: each line meets the stream time its own partition had reached.
+# Keyed state per source partition carries that stream time and the counts of
+# its open windows; each window is emitted once, when the partition's stream
+# time passes its end plus grace. A partition is the unit of order of a log,
+# so one micro-batch of one partition is the largest group a task sees.
+
+_NO_TIME = np.iinfo(np.int64).min
+
+
+def _partition_windows(size_ms: int, grace_ms: int, drop_at_bound: bool):
+    def step(key, frames, state):
+        pdf = pd.concat(list(frames), ignore_index=True).sort_values("seq", kind="mergesort")
+        if state.exists:
+            mark, keys, starts, counts = state.get
+            open_windows = dict(zip(zip(keys, starts), counts))
+        else:
+            mark, open_windows = _NO_TIME, {}
+        valid = pdf["valid_ms"].to_numpy(dtype="float64")
+        after = valid > 0
+        base = np.where(after, valid, -np.inf)
+        before = np.maximum(np.concatenate([[float(mark)], np.maximum.accumulate(base)[:-1]]), float(mark))
+        known = before > float(_NO_TIME)
+        event = np.where(after, valid, np.where(~np.isnan(valid) & known, before, np.nan))
+        timed = ~np.isnan(event)
+        start = np.floor(event / size_ms) * size_ms
+        bound = start + size_ms + grace_ms
+        late = known & ((before >= bound) if drop_at_bound else (before > bound))
+        kept = timed & ~late
+        if kept.any():
+            counted = pd.DataFrame({"k": pdf["key"].to_numpy()[kept], "s": start[kept].astype(np.int64)})
+            for (k, s), n in counted.groupby(["k", "s"]).size().items():
+                open_windows[(k, int(s))] = open_windows.get((k, int(s)), 0) + int(n)
+        if after.any():
+            mark = max(mark, int(valid[after].max()))
+        closed = [(k, s, n) for (k, s), n in open_windows.items() if s + size_ms + grace_ms <= mark]
+        for k, s, _ in closed:
+            del open_windows[(k, s)]
+        state.update((int(mark), [k for k, _ in open_windows], [s for _, s in open_windows],
+                      list(open_windows.values())))
+        yield pd.DataFrame({
+            "partition": key[0],
+            "key": [k for k, _, _ in closed],
+            "start_ms": np.array([s for _, s, _ in closed], dtype=np.int64),
+            "n": np.array([n for _, _, n in closed], dtype=np.int64),
+        })
+
+    return step
+
+
+def closed_windows_stream(spark: SparkSession, root: str, work: str, name: str, size_ms: int, grace_ms: int,
+                          drop_at_bound: bool, trigger: str = "availableNow",
+                          max_files: int | None = None) -> DataFrame:
+    """``partition, key, window_start, window_end, n`` of each closed window
+    of a feed, emitted once per window; lines without a decodable payload or
+    a valid time are skipped. A line is late when its partition's stream time
+    is past (``drop_at_bound``: at or past) its window end plus grace."""
+    fields = FD.FEED_FIELDS[name]
+    decoded = FD.decode_feed(FD.split_keyed_lines(source(spark, root, name, max_files)), fields)
+    lines = decoded.where(F.col("decoded")).select(
+        "seq", "partition", "key", ts_to_millis(parse_instant_ms(F.col("CreatedTime"))).alias("valid_ms"))
+    closed = lines.groupBy("partition").applyInPandasWithState(
+        _partition_windows(size_ms, grace_ms, drop_at_bound),
+        "partition INT, key STRING, start_ms BIGINT, n BIGINT",
+        "mark BIGINT, keys ARRAY<STRING>, starts ARRAY<BIGINT>, counts ARRAY<BIGINT>",
+        "append", GroupStateTimeout.NoTimeout,
+    )
+    run(closed.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/ck", trigger)
+    out = spark.read.schema("partition INT, key STRING, start_ms BIGINT, n BIGINT").parquet(f"{work}/out")
+    return out.select(
+        "partition", "key", F.timestamp_millis("start_ms").alias("window_start"),
+        F.timestamp_millis(F.col("start_ms") + F.lit(size_ms)).alias("window_end"), "n",
+    )

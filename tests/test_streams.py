@@ -87,3 +87,17 @@ def test_restart_resumes_without_rereading(spark, sf):
     J.copy_log(spark, root, work, max_files=1)
     again = J.copy_log(spark, root, work, max_files=1)
     assert again.count() == read_log(spark, sf, "text_lines").count()
+
+
+def test_closed_heartbeat_minutes(spark, sf):
+    root = _replay(spark, sf, "heartbeat_feed")
+    got = J.closed_windows_stream(spark, root, new_run_dir(spark, "beats"), "heartbeat_feed", 60_000, 0,
+                                  drop_at_bound=True, max_files=1)
+    _same(got, feeds.heartbeat_verdicts(spark, sf).drop("status"), "beats")
+
+
+def test_final_invoice_windows(spark, sf):
+    root = _replay(spark, sf, "invoice_feed")
+    got = J.closed_windows_stream(spark, root, new_run_dir(spark, "final"), "invoice_feed", 300_000, 120_000,
+                                  drop_at_bound=False, max_files=1)
+    _same(got, feeds.window_final(spark, sf), "final")
