@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators import retail as R
 from rivulet.plans import feeds, retail
-from rivulet.session import new_run_dir, use_utc, work_root
+from rivulet.session import new_run_dir, use_utc
 from rivulet.sources.tables import read_log
 from rivulet.streaming import jobs as J
 from rivulet.streaming.sinks import log_lines
@@ -103,15 +103,13 @@ def pos_routing_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def invoice_window_job(spark: SparkSession, root: str) -> DataFrame:
-    """5-minute windows per record key, with one log line per window."""
-    work_root(spark)
-    windows = feeds.invoice_windows(spark, root).checkpoint()
+    """5-minute windows per record key from a stream of raw invoice lines,
+    kept current in an upsert output with one log line per window update;
+    lines are late once their partition's stream time is 24 hours past the
+    window's end."""
+    use_utc(spark)
     work = new_run_dir(spark, "invoice_window_job")
-    lines = windows.select(F.format_string("window %s [%s, %s) count %d", "key", "window_start", "window_end", "n")
-                           .alias("log_line"))
-    log_lines(lines)
-    lines.write.text(f"{work}/log")
-    return windows
+    return J.window_counts_stream(spark, root, work, "invoice_feed", 300_000, 86_400_000)
 
 
 def heartbeat_monitor_job(spark: SparkSession, root: str) -> DataFrame:

@@ -734,7 +734,12 @@ def purchase_fold_stream(spark: SparkSession, root: str, work: str, trigger: str
 _NO_TIME = np.iinfo(np.int64).min
 
 
-def _partition_windows(size_ms: int, grace_ms: int, drop_at_bound: bool):
+def _partition_windows(size_ms: int, grace_ms: int, drop_at_bound: bool, increments: bool = False):
+    """Keyed-state step per source partition. With ``increments`` it emits,
+    per micro-batch, the counts its kept lines add to each (key, window) and
+    keeps only the stream time; otherwise it keeps open window counts and
+    emits each window once, when it closes."""
+
     def step(key, frames, state):
         pdf = pd.concat(list(frames), ignore_index=True).sort_values("seq", kind="mergesort")
         if state.exists:
@@ -759,6 +764,16 @@ def _partition_windows(size_ms: int, grace_ms: int, drop_at_bound: bool):
                 open_windows[(k, int(s))] = open_windows.get((k, int(s)), 0) + int(n)
         if after.any():
             mark = max(mark, int(valid[after].max()))
+        if increments:
+            state.update((int(mark), [], [], []))
+            added = list(open_windows.items())
+            yield pd.DataFrame({
+                "partition": key[0],
+                "key": [k for (k, _), _ in added],
+                "start_ms": np.array([s for (_, s), _ in added], dtype=np.int64),
+                "n": np.array([n for _, n in added], dtype=np.int64),
+            })
+            return
         closed = [(k, s, n) for (k, s), n in open_windows.items() if s + size_ms + grace_ms <= mark]
         for k, s, _ in closed:
             del open_windows[(k, s)]
@@ -797,3 +812,43 @@ def closed_windows_stream(spark: SparkSession, root: str, work: str, name: str,
         "partition", "key", F.timestamp_millis("start_ms").alias("window_start"),
         F.timestamp_millis(F.col("start_ms") + F.lit(size_ms)).alias("window_end"), "n",
     )
+
+
+def window_counts_stream(spark: SparkSession, root: str, work: str, name: str, size_ms: int, retention_ms: int,
+                         trigger: str = "availableNow", max_files: int | None = None) -> DataFrame:
+    """``key, window_start, window_end, n`` per record key and window, kept
+    current in an upsert output with one log line per window update.
+
+    A line is dropped once its partition's stream time has reached its window
+    end plus ``retention_ms``; the per-partition stream time lives in keyed
+    state, and each micro-batch adds its counted lines to the committed
+    counts of the windows they touch.
+    """
+    fields = FD.FEED_FIELDS[name]
+    decoded = FD.decode_feed(FD.split_keyed_lines(source(spark, root, name, max_files)), fields)
+    lines = decoded.where(F.col("decoded")).select(
+        "seq", "partition", "key", ts_to_millis(parse_instant_ms(F.col("CreatedTime"))).alias("valid_ms"))
+    added = lines.groupBy("partition").applyInPandasWithState(
+        _partition_windows(size_ms, retention_ms, drop_at_bound=True, increments=True),
+        "partition INT, key STRING, start_ms BIGINT, n BIGINT",
+        "mark BIGINT, keys ARRAY<STRING>, starts ARRAY<BIGINT>, counts ARRAY<BIGINT>",
+        "append", GroupStateTimeout.NoTimeout,
+    )
+    table = UpsertTable(f"{work}/out", ["key", "start_ms"], "key STRING, start_ms BIGINT, n BIGINT")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        change = batch.groupBy("key", "start_ms").agg(F.sum("n").alias("d"))
+        before = table.latest(s, before_batch=batch_id)
+        new = change.join(before, ["key", "start_ms"], "left").select(
+            "key", "start_ms", (F.coalesce(F.col("n"), F.lit(0)) + F.col("d")).alias("n")).persist()
+        table.write_batch(new, batch_id)
+        log_lines(new.select(F.format_string("window %s [%s] count %d", "key", F.timestamp_millis("start_ms"), "n")
+                             .alias("log_line")))
+        new.unpersist()
+
+    run(added.writeStream.foreachBatch(update), f"{work}/ck", trigger)
+    return table.latest(spark).select(
+        "key", F.timestamp_millis("start_ms").alias("window_start"),
+        F.timestamp_millis(F.col("start_ms") + F.lit(size_ms)).alias("window_end"), "n",
+    )

@@ -101,3 +101,10 @@ def test_final_invoice_windows(spark, sf):
     got = J.closed_windows_stream(spark, root, new_run_dir(spark, "final"), "invoice_feed", 300_000, 120_000,
                                   drop_at_bound=False, max_files=1)
     _same(got, feeds.window_final(spark, sf), "final")
+
+
+def test_invoice_window_counts(spark, sf):
+    root = _replay(spark, sf, "invoice_feed")
+    got = J.window_counts_stream(spark, root, new_run_dir(spark, "counts"), "invoice_feed", 300_000, 86_400_000,
+                                 max_files=1)
+    _same(got, feeds.invoice_windows(spark, sf), "counts")
