@@ -30,10 +30,13 @@ def usable_facts(facts: DataFrame) -> DataFrame:
     return facts.where(F.col("key").isNotNull() & F.col("value").isNotNull())
 
 
-def lookup_join(facts: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+def lookup_join(facts: DataFrame, table: DataFrame, how: str = "inner", broadcast: bool = False) -> DataFrame:
     """``seq, key, purchase, profile, joined`` against the live table
-    (``key, value``)."""
+    (``key, value``). ``broadcast`` ships the table to every task; pass it
+    only for a table whose size has been checked."""
     dim = table.select(F.col("key").alias("_k"), F.col("value").alias("profile"))
+    if broadcast:
+        dim = F.broadcast(dim)
     joined = usable_facts(facts).join(dim, F.col("key") == F.col("_k"), how)
     return joined.select(
         "seq", "key", F.col("value").alias("purchase"), "profile", joined_text(F.col("value"), F.col("profile")).alias("joined")

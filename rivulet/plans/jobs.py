@@ -46,6 +46,11 @@ def source_global_table(spark: SparkSession, root: str) -> DataFrame:
     return J.global_profiles(spark, root, new_run_dir(spark, "source_global_table"))
 
 
+def stream_join_lookup_left(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases enriched on a stream with the replicated profile table."""
+    return J.lookup_join_stream(spark, root, new_run_dir(spark, "stream_join_lookup_left"))
+
+
 def sink_append(spark: SparkSession, root: str) -> DataFrame:
     """Decoded invoice lines appended exactly once to an output folder."""
     return J.append_decoded_invoices(spark, root, new_run_dir(spark, "sink_append"))

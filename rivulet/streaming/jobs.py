@@ -22,7 +22,7 @@ from rivulet.operators import retail as R
 from rivulet.operators import votes as V
 from rivulet.operators import words as W
 from rivulet.operators.dedup import drop_repeats_within
-from rivulet.operators.joins import joined_text, usable_facts
+from rivulet.operators.joins import joined_text, lookup_join, usable_facts
 from rivulet.operators.purchases import amount_of
 from rivulet.operators.transactions import DECISIONS, TXN
 from rivulet.session import use_utc
@@ -265,6 +265,36 @@ def global_profiles(spark: SparkSession, root: str, work: str, trigger: str = "a
     return table.snapshot(spark)
 
 
+def lookup_join_stream(spark: SparkSession, root: str, work: str, how: str = "left",
+                       broadcast_rows: int = 2_000_000, trigger: str = "availableNow",
+                       max_files: int | None = None) -> DataFrame:
+    """Enrich a purchase stream with the profile table as it stands when each
+    micro-batch runs.
+
+    The profile changelog keeps a :class:`GlobalTable` current; every batch of
+    purchases re-reads its live rows, counts them and broadcasts them only
+    when there are at most ``broadcast_rows``, otherwise it joins through a
+    shuffle. Hits and misses go to one output (``how="left"``) or hits only.
+    """
+    table = GlobalTable(f"{work}/table")
+    changes = source(spark, root, "profile_updates", max_files).where(F.col("key").isNotNull())
+    run(changes.writeStream.foreachBatch(table.update), f"{work}/ck_table", trigger)
+    out = BatchTables(f"{work}/out", ["joined"])
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        if out.committed(s, batch_id):
+            run_without_output(batch)
+            return
+        current = table.snapshot(s).persist()
+        small = current.count() <= broadcast_rows
+        out.write(batch_id, {"joined": lookup_join(batch, current, how, broadcast=small)})
+        current.unpersist()
+
+    run(source(spark, root, "purchases", max_files).writeStream.foreachBatch(step), f"{work}/ck", trigger)
+    return out.read(spark, "joined").drop("batch_id")
+
+
 # -- word counts --------------------------------------------------------------
 
 def word_count_stream(spark: SparkSession, root: str, work: str, trigger: str = "availableNow",

@@ -108,3 +108,10 @@ def test_invoice_window_counts(spark, sf):
     got = J.window_counts_stream(spark, root, new_run_dir(spark, "counts"), "invoice_feed", 300_000, 86_400_000,
                                  max_files=1)
     _same(got, feeds.invoice_windows(spark, sf), "counts")
+
+
+def test_lookup_join_stream_broadcast_or_not(spark, sf):
+    expected = profiles.join_lookup_left(spark, sf)
+    for limit in (10**9, 0):  # broadcast the table, then force the shuffle join
+        got = J.lookup_join_stream(spark, sf, new_run_dir(spark, "lookup"), broadcast_rows=limit)
+        _same(got, expected, f"lookup {limit}")
