@@ -46,9 +46,15 @@ def run(writer, checkpoint: str, trigger: str = "availableNow") -> None:
     query.awaitTermination()
 
 
+# A micro-batch reads at most this many new files of a log, so that the
+# largest keyed group a stateful step sees (one source partition, one hot
+# word or account) is bounded by a batch rather than by a whole backlog.
+FILES_PER_TRIGGER = 64
+
+
 def source(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
     use_utc(spark)
-    return stream_log(spark, root, name, max_files_per_trigger=max_files)
+    return stream_log(spark, root, name, max_files_per_trigger=max_files or FILES_PER_TRIGGER)
 
 
 def log_chunks(df: DataFrame, parts: int, order: str = "seq") -> list[DataFrame]:
