@@ -7,7 +7,7 @@ raw bytes of a whole batch at once, without a Python object per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -106,3 +106,36 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
         end = max(begin + 1, int(np.searchsorted(ends, base + most, "right")))
         yield batch.slice(begin, end - begin)
         begin, base = end, ends[end - 1]
+
+
+class Remembered:
+    """Row numbers for distinct byte strings, so that work on a word is done
+    once per Python worker and not once per occurrence.
+
+    ``compute`` gets the byte strings that are new and appends one row for
+    each to a store of its own; ``forget`` empties that store. Both happen in
+    step: after ``most`` distinct strings everything is forgotten, which
+    bounds the memory and changes no result.
+    """
+
+    def __init__(self, compute: Callable[[list[bytes]], None], forget: Callable[[], None], most: int = 1 << 20):
+        self.compute, self.forget, self.most = compute, forget, most
+        self.keys, self.rows = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def rows_of(self, texts: Texts, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
+        keys, first, inverse = np.unique(texts.hashes(starts, ends, fold_case), return_index=True, return_inverse=True)
+        if len(self.keys) + len(keys) > self.most:
+            self.keys, self.rows = self.keys[:0], self.rows[:0]
+            self.forget()
+        at = np.searchsorted(self.keys, keys)
+        known = np.zeros(len(keys), bool)
+        inside = at < len(self.keys)
+        known[inside] = self.keys[at[inside]] == keys[inside]
+        if not known.all():
+            new = first[~known]
+            data = texts.data.tobytes()
+            self.compute([data[a:b] for a, b in zip(starts[new].tolist(), ends[new].tolist())])
+            self.rows = np.insert(self.rows, at[~known], len(self.keys) + np.arange(len(new)))
+            self.keys = np.insert(self.keys, at[~known], keys[~known])
+            at = np.searchsorted(self.keys, keys)
+        return self.rows[at][inverse]
