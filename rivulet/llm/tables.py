@@ -14,3 +14,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or ``name_1`` and so on if ``df`` has such a column already."""
+    taken = {c.lower() for c in df.columns}
+    names = (f"{name}_{i}" if i else name for i in range(len(taken) + 1))
+    return next(n for n in names if n.lower() not in taken)

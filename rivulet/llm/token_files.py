@@ -10,6 +10,7 @@ last sequence of a file is filled up, and masked there.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -29,20 +30,41 @@ from rivulet.session import new_run_dir
 
 SEQUENCE_TOKENS = 2048
 BATCH_SEQUENCES = 64
+LETTER, MARK, LATIN_LEAD = 1, 2, 3
+CLASS = np.zeros(256, np.uint8)
+CLASS[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = LETTER
+CLASS[list(b",.;:!?")] = MARK
+CLASS[0xC3:0xCA] = LATIN_LEAD  # first bytes of U+00C0 to U+027F
 INDEX = "id long, part int, path string, first_token long, n_tokens long"
 
 
+#: A stretch that the split pattern leaves whole: letters, perhaps after a space.
+ONE_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+
+
+def byte_alphabet() -> dict[int, int]:
+    """Byte-level vocabularies write printable Latin-1 bytes as themselves and
+    the others, in order, as the characters from U+0100."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: 0x100 + i for i, b in enumerate(others)}
+
+
 class Encoder:
     """Token ids of whole texts by a byte-level BPE of the tokenizers library,
-    as ``encode(text, add_special_tokens=False)`` gives them. Its split pattern
-    never carries a token from a visible character over to a following space,
-    so the library encodes each distinct stretch between such places once."""
+    as ``encode(text, add_special_tokens=False)`` gives them.
+
+    Texts are cut only where the vocabulary's split pattern always cuts, and
+    the library encodes each distinct stretch once; for single words that
+    needs its model only and not its pattern.
+    """
 
     def __init__(self, model: bytes):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(model.decode())
         self.id_type = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        self.alphabet = byte_alphabet()
         self.forget()
         self.remembered = Remembered(self.encode_new, self.forget)
 
@@ -50,25 +72,47 @@ class Encoder:
         self.ids, self.at = np.zeros(0, self.id_type), np.zeros(1, np.int64)
 
     def encode_new(self, stretches: list[bytes]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([s.decode() for s in stretches], add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), self.id_type, int(lengths.sum()))
-        self.at = np.r_[self.at, self.at[-1] + np.cumsum(lengths)]
-        self.ids = np.r_[self.ids, flat]
+        texts = [s.decode() for s in stretches]
+        words = {i for i, text in enumerate(texts) if ONE_WORD.fullmatch(text)}
+        others = self.tokenizer.encode_batch_fast([t for i, t in enumerate(texts) if i not in words], add_special_tokens=False)
+        tokenize, rest = self.tokenizer.model.tokenize, iter(others)
+        flat, lengths = [], []
+        space = chr(self.alphabet[0x20])
+        for i, text in enumerate(texts):
+            if i in words:
+                written = text.replace(" ", space) if text.isascii() else stretches[i].decode("latin-1").translate(self.alphabet)
+                ids = [t.id for t in tokenize(written)]
+            else:
+                ids = next(rest).ids
+            flat += ids
+            lengths.append(len(ids))
+        self.at = np.r_[self.at, self.at[-1] + np.cumsum(lengths, dtype=np.int64)]
+        self.ids = np.r_[self.ids, np.array(flat, self.id_type)]
+
+    def cuts(self, batch: Texts) -> np.ndarray:
+        """Where stretches begin: at each text, at a space or line end after a
+        visible character, at a punctuation mark after a letter, and at a
+        letter after a single line end."""
+        data = batch.data
+        previous = np.r_[np.zeros(1, np.uint8), data[:-1]][:len(data)]
+        letter = CLASS[data] == LETTER
+        lead = CLASS[previous] == LATIN_LEAD
+        latin = lead & ~((previous == 0xC3) & ((data == 0x97) | (data == 0xB7)))  # these two are signs
+        word_end = np.r_[False, (letter | latin)[:-1]][:len(data)]
+        visible = (data > 0x20) & (data < 0x7F) | (previous >= 0xC3) & (previous <= 0xDF)
+        after_visible = np.r_[False, visible[:-1]][:len(data)]
+        begins = ((data == 0x20) | (data == 0x0A)) & after_visible | (CLASS[data] == MARK) & word_end
+        line_end = begins & (data == 0x0A)
+        begins[1:] |= line_end[:-1] & letter[1:]
+        begins[batch.offsets[:-1][np.diff(batch.offsets) > 0]] = True
+        return np.flatnonzero(begins)
 
     def encode(self, texts: pa.Array, end_token: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of all texts in order, an end token after each text, and
         the number of ids of each text."""
         batch = Texts(texts)
-        data = batch.data
-        # Cut at a space after a visible ASCII character or a two-byte letter; other spaces may belong together.
-        visible = (data > 0x20) & (data < 0x7F)
-        visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-        begins = (data == 0x20) & np.r_[False, visible[:-1]]
-        lengths = np.diff(batch.offsets)
-        begins[batch.offsets[:-1][lengths > 0]] = True
-        starts = np.flatnonzero(begins)
-        rows = self.remembered.rows_of(batch, starts, np.r_[starts[1:], len(data)][:len(starts)])
+        starts = self.cuts(batch)
+        rows = self.remembered.rows_of(batch, starts, np.r_[starts[1:], len(batch.data)][:len(starts)])
         sizes = self.at[rows + 1] - self.at[rows]
         ends = np.cumsum(sizes)
         total = int(ends[-1]) if len(ends) else 0

@@ -8,6 +8,7 @@ raw bytes of a whole batch at once, without a Python object per word.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,15 @@ _FOLDED_CODES = _BYTE_CODES.copy()
 _FOLDED_CODES[ord("A"):ord("Z") + 1] = _BYTE_CODES[ord("a"):ord("z") + 1]
 
 
+@lru_cache(maxsize=1)
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the hash's base and of its inverse."""
+    both = np.full((2, n), [[_BASE], [_BASE_INVERSE]], np.uint64)
+    both[:, 0] = 1
+    np.cumprod(both, axis=1, out=both)
+    return both[0], both[1]
+
+
 class Texts:
     """A slice of texts with the byte positions of their words.
 
@@ -69,17 +79,12 @@ class Texts:
     def hashes(self, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
         """A 64-bit hash of each byte range; equal bytes have equal hashes.
         ``fold_case`` takes A-Z as a-z."""
-        n = len(self.data)
-        power = np.full(n + 1, _BASE, np.uint64)
-        power[0] = 1
-        power = np.cumprod(power, dtype=np.uint64)
+        power, inverse = powers(1 << max(16, len(self.data).bit_length()))
         codes = (_FOLDED_CODES if fold_case else _BYTE_CODES)[self.data]
-        total = np.zeros(n + 1, np.uint64)
-        np.cumsum(codes * power[:-1], out=total[1:])
-        back = np.full(n + 1, _BASE_INVERSE, np.uint64)
-        back[0] = 1
-        back = np.cumprod(back, dtype=np.uint64)
-        return mix((total[ends] - total[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+        codes *= power[:len(codes)]
+        total = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum(codes, out=total[1:])
+        return mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
     def word_hashes(self, fold_case: bool = False) -> np.ndarray:
         return self.hashes(self.starts, self.ends, fold_case)
