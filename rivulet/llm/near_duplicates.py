@@ -218,3 +218,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     return made.select("id", "n", "set_a", "set_b").join(of_set, ["n", "set_a", "set_b"], "left").select(
         "id", F.col("n").alias("n_shingles"), component.alias("component_id"),
         F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
+
+
+def first_of_groups(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group: that with the
+    smallest id. Of rows that repeat an id one stays; rows without an id all do."""
+    groups = near_duplicates(docs, id_column=id_column, **options)
+    dropped = groups.where(~F.col("kept")).select(F.col("id").alias("_dropped"))
+    left = docs.join(dropped, F.col(id_column) == F.col("_dropped"), "left_anti")
+    repeated = groups.groupBy("id").agg(F.count("*").alias("rows")).where("rows > 1 and id is not null").select(F.col("id").alias("_repeated"))
+    again = F.col(id_column) == F.col("_repeated")
+    return left.join(repeated, again, "left_anti").unionByName(left.join(repeated, again, "left_semi").dropDuplicates([id_column]))
