@@ -196,11 +196,12 @@ class Labeller:
         return [self.model.languages[b] if m else UNKNOWN for b, m in zip(best, n)], score
 
 
-def learn_languages(docs: DataFrame, learn_from: Column | bool = True, id_column: str = "doc_id", text_column: str = "text",
+def learn_languages(docs: DataFrame, learn_from: Column | None = None, id_column: str = "doc_id", text_column: str = "text",
                     lang_column: str = "lang") -> LanguageModel:
     """A model of the languages in ``docs``, fitted on at most
-    ``TEXTS_PER_LANGUAGE`` texts of each that ``learn_from`` allows."""
-    usable = docs.where(learn_from).where(F.col(lang_column).isNotNull() & (F.length(text_column) <= LONGEST_TEXT) & F.col(id_column).isNotNull())
+    ``TEXTS_PER_LANGUAGE`` texts of each that ``learn_from`` allows (all, if it is
+    not given)."""
+    usable = (docs if learn_from is None else docs.where(learn_from)).where(F.col(lang_column).isNotNull() & (F.length(text_column) <= LONGEST_TEXT) & F.col(id_column).isNotNull())
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     chosen = usable.select(F.col(id_column).alias("id"), F.col(lang_column).alias("lang")).withColumn(
         "place", F.row_number().over(order)).where(F.col("place") <= TEXTS_PER_LANGUAGE).select("id")
