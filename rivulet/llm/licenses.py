@@ -46,7 +46,7 @@ KNOWN_TEXTS = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Licensed under CC0 1.0."),
 ]
-COPYRIGHT_LINE = r"(?im)^[\s#*/;-]*(copyright\b|\(c\)|©|all rights reserved)[^\n]*$"
+COPYRIGHT_LINE = r"(?im)^[ \t#*/;-]*+(copyright\b|\(c\)|©|all rights reserved)[^\n]*$"
 #: Spellings that mean the same.
 SPELLINGS = [("licence", "license"), ("sub license", "sublicense"), ("non commercial", "noncommercial"),
              ("non infringement", "noninfringement"), ("https", "http"), ("merchantibility", "merchantability")]
@@ -71,11 +71,14 @@ def licensed_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     names, texts = zip(*(KNOWN_TEXTS if known is None else known))
     listed = docs.sparkSession.createDataFrame(pa.table({"license": list(names), "text": list(texts)}))
-    digests = listed.select("license", F.sha2(canonical(F.col("text")), 256).alias("digest")).distinct()
+    digests = listed.select("license", canonical(F.col("text")).alias("form")).where("form <> ''").select(
+        "license", F.sha2("form", 256).alias("digest")).distinct()
     text = F.col(text_column)
-    lines = F.transform(F.array_distinct(F.split(text, "\n")), lambda line: F.struct(F.lit("line").alias("scope"), line.alias("text")))
-    units = docs.select(F.col(id_column).alias("id"), F.explode(
-        F.concat(F.array(F.struct(F.lit("text").alias("scope"), text.alias("text"))), lines)).alias("unit"))
-    form = canonical(F.col("unit.text"))
-    found = units.select("id", "unit.scope", form.alias("form")).where("form <> ''").withColumn("digest", F.sha2("form", 256))
+
+    def unit(scope: str, of: Column) -> Column:
+        return F.struct(F.lit(scope).alias("scope"), F.sha2(canonical(of), 256).alias("digest"))
+
+    # Digests are made before the rows are multiplied, so each is made once.
+    units = F.concat(F.array(unit("text", text)), F.transform(F.array_distinct(F.split(text, "\n")), lambda line: unit("line", line)))
+    found = docs.where(text.isNotNull()).select(F.col(id_column).alias("id"), F.inline(units))
     return found.join(digests, "digest").select("id", "license", "scope").distinct()
