@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.llm.components import connected_components
-from rivulet.llm.tables import stored
+from rivulet.llm.tables import Among, free_name, stored
 from rivulet.llm.words import Texts, mix, runs_of, slices
 
 SKETCH_SIZE = 32
@@ -79,15 +79,18 @@ def sketches(docs: DataFrame, shingle_words: int, size: int = SKETCH_SIZE) -> Da
     return docs.mapInArrow(sketch, "id long, n long, set_a long, set_b long, sketch array<long>")
 
 
-def full_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``(id, shingles)`` for each row of ``docs(id, text)``."""
+def full_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
+    """``(id, shingles)`` for the rows of ``docs(id, text)`` whose id is in
+    ``wanted(id)``. Sets of few other documents are made and moved."""
+    among = Among(wanted)
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in slices(whole, "text"):
+        for every in batches:
+            for batch in slices(every.filter(pa.array(among.at(every.column("place").to_numpy()))), "text"):
                 yield pa.record_batch({"id": batch.column("id"), "shingles": _lists(list(shingle_sets(batch, shingle_words)))})
 
-    return docs.mapInArrow(whole_sets, "id long, shingles array<long>")
+    placed = docs.withColumn("place", among.place(F.col("id")))
+    return placed.mapInArrow(whole_sets, "id long, shingles array<long>").join(wanted, "id", "left_semi")
 
 
 def candidates(nodes: DataFrame, similarity: float) -> DataFrame:
@@ -165,7 +168,7 @@ def links_between(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent
     """``(a, b)``: links among the candidate ``pairs`` and within the families
     around their leaders, decided on the full sets of ``docs(id, text)``."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stored(full_sets(docs.join(wanted, "id", "left_semi"), shingle_words), "shingle-sets")
+    sets = stored(full_sets(docs, wanted, shingle_words), "shingle-sets")
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
     joined = is_linked(F.size(F.array_intersect("set_a", "set_b")), F.size("set_a") + F.size("set_b"), percent)
@@ -223,9 +226,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 def first_of_groups(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: that with the
     smallest id. Of rows that repeat an id one stays; rows without an id all do."""
-    groups = near_duplicates(docs, id_column=id_column, **options)
-    dropped = groups.where(~F.col("kept")).select(F.col("id").alias("_dropped"))
-    left = docs.join(dropped, F.col(id_column) == F.col("_dropped"), "left_anti")
-    repeated = groups.groupBy("id").agg(F.count("*").alias("rows")).where("rows > 1 and id is not null").select(F.col("id").alias("_repeated"))
-    again = F.col(id_column) == F.col("_repeated")
-    return left.join(repeated, again, "left_anti").unionByName(left.join(repeated, again, "left_semi").dropDuplicates([id_column]))
+    groups = stored(near_duplicates(docs, id_column=id_column, **options).select("id", "kept"), "groups")
+    repeated = groups.groupBy("id").agg(F.count("*").alias("rows")).where("rows > 1 and id is not null")
+    left_out = groups.where(~F.col("kept")).select("id").distinct()
+    doubtful = stored(repeated.select("id", F.lit(False).alias("dropped")).join(left_out, "id", "left_anti").union(
+        left_out.select("id", F.lit(True))), "doubtful-ids")
+
+    own_id, other_id, dropped = F.col(id_column).cast("long"), free_name(docs, "other_id"), free_name(docs, "dropped")
+    maybe = Among(doubtful).column(own_id)
+    # Most documents stay where they are; only those that may be left out are joined.
+    joined = docs.where(maybe).join(doubtful.toDF(other_id, dropped), own_id == F.col(other_id), "left").where(
+        F.col(dropped).isNull() | ~F.col(dropped))
+    once = joined.where(F.col(other_id).isNotNull()).dropDuplicates([other_id])
+    return docs.where(~maybe).unionByName(joined.where(F.col(other_id).isNull()).select(*docs.columns)).unionByName(once.select(*docs.columns))
