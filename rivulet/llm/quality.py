@@ -103,11 +103,10 @@ def with_quality(docs: DataFrame, text_column: str = "text", lang_column: str =
     peers_of = docs.sparkSession.createDataFrame(pa.table({"group": pa.array(peers, pa.string()), "peers": pa.array(peers.values(), pa.string())}))
     estimates = as_table(docs, robust_estimates(rated.join(peers_of, "group")))
 
-    n = len(LEAST_SPREAD)
     judged = counted.select(
         F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(name).alias("counts"), group.alias("group"), failed.alias("base_failed"),
-        *(r.alias(f"r{i}") for i, r in enumerate(rates(name)))).join(peers_of.join(estimates, "peers"), "group", "left")
+        *(r.alias(f"r{i}") for i, r in enumerate(rates(name)))).join(
+        F.broadcast(peers_of.join(estimates, "peers")), "group", "left")  # one row for each language and source
     distance = squared_distance()
     kept = ~F.col("base_failed") & (distance <= LARGEST_DISTANCE)
-    return judged.select("row.*", F.struct("counts.*", "base_failed", distance.alias("distance"), kept.alias("kept")).alias(name)).drop(
-        *(f"r{i}" for i in range(n) if f"r{i}" not in docs.columns))
+    return judged.select("row.*", F.struct("counts.*", "base_failed", distance.alias("distance"), kept.alias("kept")).alias(name))
