@@ -28,8 +28,6 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without a recognisable language."""
-    if docs.where("lang is not null and text is not null").isEmpty():
-        return docs.limit(0)  # there is no language to recognise
     labelled = with_language(docs, learn_languages(docs))
     language = F.col(labelled.columns[-1])
     return labelled.where((language["lang"] != UNKNOWN) & (language["score"] >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)

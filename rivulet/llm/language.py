@@ -186,6 +186,8 @@ class Labeller:
 
     def texts(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
         """Language and score (mean probability over the words) of each text."""
+        if not self.model.languages:
+            return [UNKNOWN] * len(column), np.zeros(len(column))
         texts = Texts(column)
         each, lettered = self.words(texts)
         total = np.concatenate([np.zeros((1, each.shape[1])), np.cumsum(each * lettered[:, None], axis=0)])
@@ -200,7 +202,7 @@ def learn_languages(docs: DataFrame, learn_from: Column | None = None, id_column
                     lang_column: str = "lang") -> LanguageModel:
     """A model of the languages in ``docs``, fitted on at most
     ``TEXTS_PER_LANGUAGE`` texts of each that ``learn_from`` allows (all, if it is
-    not given)."""
+    not given). Without labelled texts the model knows no language."""
     usable = (docs if learn_from is None else docs.where(learn_from)).where(F.col(lang_column).isNotNull() & (F.length(text_column) <= LONGEST_TEXT) & F.col(id_column).isNotNull())
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     chosen = usable.select(F.col(id_column).alias("id"), F.col(lang_column).alias("lang")).withColumn(
@@ -209,7 +211,7 @@ def learn_languages(docs: DataFrame, learn_from: Column | None = None, id_column
     sample = usable.where(F.col(id_column).isin(ids)).select(F.col(id_column), F.col(lang_column), F.col(text_column)).collect()
     sample.sort(key=lambda row: tuple(map(str, row)))
     if not sample:
-        raise ValueError("there are no labelled texts to learn languages from")
+        return LanguageModel([])
     languages = sorted({lang for _, lang, _ in sample})
     texts = [[w.encode() for w in text.split() if LETTER.search(w)] for _, _, text in sample]
     return LanguageModel(languages).learn(texts, [languages.index(lang) for _, lang, _ in sample])

@@ -105,13 +105,14 @@ def with_copies(docs: DataFrame, weights: Sequence[float], share: float = 1.0, m
     whole = {s: math.floor(targets[s] / sizes[s]) if sizes[s] else 0 for s in sources}
     limit = thresholds(sized, {s: targets[s] - whole[s] * sizes[s] for s in sources})
     plan = spark.createDataFrame(pa.table({
-        "_of": pa.array(sources, pa.string()), "_size": pa.array([sizes[s] for s in sources], pa.int64()),
-        "_target": pa.array([targets[s] for s in sources], pa.float64()), "_whole": pa.array([whole[s] for s in sources], pa.int64()),
-        "_limit": pa.array([limit[s] for s in sources], pa.int64())}))
-    mix = F.struct(n_words(F.col(text_column)).alias("size"), F.col("_size").alias("source_size"), F.col("_target").alias("target"),
-                   (F.col("_whole") + (hashed < F.col("_limit")).cast("long")).alias("copies"))
-    joined = docs.join(plan, F.col(source_column).cast("string").eqNullSafe(F.col("_of")))
-    return joined.select(*(docs[c] for c in docs.columns), mix.alias(free_name(docs, "mix")))
+        "of": pa.array(sources, pa.string()), "size": pa.array([sizes[s] for s in sources], pa.int64()),
+        "target": pa.array([targets[s] for s in sources], pa.float64()), "whole": pa.array([whole[s] for s in sources], pa.int64()),
+        "limit": pa.array([limit[s] for s in sources], pa.int64())}))
+    name = free_name(docs, "mix")
+    joined = docs.join(plan.select(F.struct("*").alias(name)), F.col(source_column).cast("string").eqNullSafe(F.col(f"{name}.of")))
+    mix = F.struct(n_words(F.col(text_column)).alias("size"), F.col(f"{name}.size").alias("source_size"), F.col(f"{name}.target"),
+                   (F.col(f"{name}.whole") + (hashed < F.col(f"{name}.limit")).cast("long")).alias("copies"))
+    return joined.withColumn(name, mix)
 
 
 def mixed(docs: DataFrame, weights: Sequence[float], **options) -> DataFrame:
