@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 _INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT)"
-_INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+_NUMBER_TEXT = r"^\s*([+-]?[0-9]+)(\.[0-9]+)?\s*$"
+_JSON_NUMBER = r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+_END = "end of document"
 _DOC = "_json_doc"
 _KEYS = "_json_keys"
 _TYPES = "_json_types"
@@ -32,8 +34,21 @@ def _field_type(v: Column, name: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
 
 
+def _whole_document(text: Column) -> Column:
+    """The variant in ``text``, or null if anything but blank space follows it.
+    The parser stops after one value, so the text is read as the first element
+    of a list whose second marks the end."""
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    return F.when(F.try_variant_get(both, "$[1]", "string") == _END, F.variant_get(both, "$[0]", "variant"))
+
+
+def _literal(text: Column, name: str) -> Column:
+    """A top-level number as it is written, which parsing doesn't keep."""
+    return F.nullif(F.regexp_extract(text, rf'"{name}"\s*:\s*({_JSON_NUMBER})', 1), F.lit(""))
+
+
 def _with_document(df: DataFrame, text: Column, names: list[str], keys: bool) -> DataFrame:
-    staged = df.withColumn(_DOC, F.try_parse_json(text))
+    staged = df.withColumn(_DOC, _whole_document(text))
     if keys:
         staged = staged.withColumn(_KEYS, F.json_object_keys(text))
     return staged.withColumn(_TYPES, F.struct(*[_field_type(F.col(_DOC), n).alias(n) for n in names]))
@@ -61,9 +76,11 @@ def decode_strict(df: DataFrame, payload: Column, fields: dict[str, str], ok_col
         is_num = t.rlike(_NUMERIC)
         if fields[name] == "text":
             good = absent | (t == "STRING") | is_num
-            value = F.when(~absent & good, F.try_variant_get(v, f"$.{name}", "string"))
+            as_text = F.try_variant_get(v, f"$.{name}", "string")
+            value = F.when(~absent & good, F.when(is_num, F.coalesce(_literal(payload, name), as_text)).otherwise(as_text))
         elif fields[name] == "double":
-            as_text = F.try_variant_get(v, f"$.{name}", "string").try_cast("double")
+            as_text = F.try_variant_get(v, f"$.{name}", "string")
+            as_text = F.when(as_text.rlike(rf"^\s*{_JSON_NUMBER}\s*$"), as_text.try_cast("double"))
             value = F.when(is_num, F.try_variant_get(v, f"$.{name}", "double")).when(t == "STRING", as_text)
             good = absent | value.isNotNull()
             value = F.when(~absent, value)
@@ -79,14 +96,14 @@ def decode_strict(df: DataFrame, payload: Column, fields: dict[str, str], ok_col
 def _lenient_int(v: Column, t: Column, name: str) -> Column:
     """Integer reading of a field the way a JSON tree's ``asInt`` is used for
     amounts: an integer as is, a number with a fraction truncated toward zero,
-    text holding an integer as that integer, other text and other values 0,
+    text holding a number read in the same way, other text and other values 0,
     missing or JSON null gives null."""
     text = F.try_variant_get(v, f"$.{name}", "string")
     return (
         F.when(t.isNull() | (t == "VOID"), F.lit(None).cast("long"))
         .when(t.rlike(_INTEGER_TYPES), F.try_variant_get(v, f"$.{name}", "long"))
         .when(t.rlike(_NUMERIC), F.try_variant_get(v, f"$.{name}", "double").try_cast("long"))
-        .when(t == "STRING", F.when(text.rlike(_INTEGER_TEXT), F.trim(text).try_cast("long")).otherwise(F.lit(0)))
+        .when(t == "STRING", F.when(text.rlike(_NUMBER_TEXT), F.regexp_extract(text, _NUMBER_TEXT, 1).try_cast("long")).otherwise(F.lit(0)))
         .otherwise(F.lit(0))
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 # An ISO-8601 UTC instant as ``Instant.parse`` reads it: date, 'T', time,
 # an optional fraction of 1-9 digits and a literal 'Z'.
-ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z$"
+ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z\z"
 
 
 def ts_to_millis(ts: Column) -> Column:

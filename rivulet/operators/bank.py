@@ -13,9 +13,8 @@ SEND_IDENTITY = ["producer_id", "partition", "producer_seq"]
 
 
 def decode_deposits(df: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``name``, ``amount`` (int), ``time`` (text) and ``malformed``."""
-    out = read_dynamic(df, F.col(value_col), ["name", "time"], ["amount"])
-    return out.select(*df.columns, "malformed", "name", F.col("amount").try_cast("int").alias("amount"), "time")
+    """Add ``name``, ``amount`` (long), ``time`` (text) and ``malformed``."""
+    return read_dynamic(df, F.col(value_col), ["name", "time"], ["amount"]).select(*df.columns, "malformed", "name", "amount", "time")
 
 
 def with_deposit_verdict(df: DataFrame) -> DataFrame:
@@ -56,6 +55,15 @@ def balances(counted: DataFrame) -> DataFrame:
     )
 
 
+def time_regressions(counted: DataFrame, splits: list[float] | None = None) -> DataFrame:
+    """Deposits whose time is before the latest time of their account's
+    earlier deposits, and by how much."""
+    seen = running(counted, ["key"], ["seq"], [Running("latest_time", "max", F.col("event_time"))], inclusive=False, splits=splits)
+    behind = (F.unix_micros("latest_time") - F.unix_micros("event_time")) / 1000
+    return seen.where(F.col("event_time") < F.col("latest_time")).select(
+        "seq", "key", F.col("event_time").alias("time"), "latest_time", behind.cast("long").alias("behind_ms"))
+
+
 def balance_changelog(counted: DataFrame, splits: list[float] | None = None) -> DataFrame:
     """The balance state after each counted deposit, in ``seq`` order per key."""
     out = running(

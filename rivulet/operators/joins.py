@@ -43,8 +43,8 @@ def lookup_join(facts: DataFrame, table: DataFrame, how: str = "inner", broadcas
     )
 
 
-def asof_join(facts: DataFrame, changelog: DataFrame, how: str = "left", splits: list[float] | None = None) -> DataFrame:
-    """Join each fact to the changelog row with its key and the greatest
+def with_version_in_force(facts: DataFrame, changelog: DataFrame, splits: list[float] | None = None) -> DataFrame:
+    """``seq, key, ts, purchase, profile``: each fact with the changelog row with its key and the greatest
     ``(ts, seq)`` not after the fact's ``ts``; a changelog row wins a tie in
     ``ts``. A null value there (a delete) or no row is a miss.
 
@@ -63,9 +63,14 @@ def asof_join(facts: DataFrame, changelog: DataFrame, how: str = "left", splits:
     )
     both = table_rows.unionByName(fact_rows)
     scanned = running(both, ["key"], ["t", "side", "seq"], [Running("in_force", "last", F.col("version"))], splits=splits)
-    out = scanned.where(F.col("side") == 1).select(
-        "seq", "key", "purchase", F.col("in_force.v").alias("profile"),
-    )
+    return scanned.where(F.col("side") == 1).select(
+        "seq", "key", F.timestamp_micros("t").alias("ts"), "purchase", F.col("in_force.v").alias("profile"))
+
+
+def asof_join(facts: DataFrame, changelog: DataFrame, how: str = "left", splits: list[float] | None = None) -> DataFrame:
+    """Facts joined to the version of :func:`with_version_in_force`; misses
+    are kept (``how="left"``) or dropped."""
+    out = with_version_in_force(facts, changelog, splits).drop("ts")
     if how == "inner":
         out = out.where(F.col("profile").isNotNull())
     return out.withColumn("joined", joined_text(F.col("purchase"), F.col("profile")))

@@ -21,7 +21,8 @@ def _deposits(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_json_dynamic(spark: SparkSession, root: str) -> DataFrame:
     """``seq, key, name, amount, time, malformed`` for every deposit row."""
-    return B.decode_deposits(_deposits(spark, root)).select("seq", "key", "name", "amount", "time", "malformed")
+    return B.decode_deposits(_deposits(spark, root)).select(
+        "seq", "key", "name", F.col("amount").try_cast("int").alias("amount"), "time", "malformed")
 
 
 def bank_balance(spark: SparkSession, root: str) -> DataFrame:
@@ -41,6 +42,13 @@ def bank_balance_changelog(spark: SparkSession, root: str) -> DataFrame:
     return B.balance_changelog(B.counted_deposits(raw), splits)
 
 
+def balance_time_regressions(spark: SparkSession, root: str) -> DataFrame:
+    """``seq, key, time, latest_time, behind_ms`` of counted deposits, repeats
+    left out, that are older than their account's latest when they arrive."""
+    raw = _deposits(spark, root)
+    return B.time_regressions(B.counted_deposits(B.first_delivery(raw)), range_bucket_splits(raw, "seq"))
+
+
 def daily_closing_balances(spark: SparkSession, root: str) -> DataFrame:
     """``key, day, count, balance`` at the end of each day an account was active."""
     return B.daily_closing(B.counted_deposits(B.first_delivery(_deposits(spark, root))))
@@ -75,9 +83,9 @@ WITH d0 AS (
     CAST(CASE WHEN a_type IS NULL OR a_type = 'NULL' THEN NULL
          WHEN a_type IN ('BIGINT', 'UBIGINT') THEN CAST(atext AS BIGINT)
          WHEN a_type = 'DOUBLE' THEN CAST(trunc(CAST(atext AS DOUBLE)) AS BIGINT)
-         WHEN a_type = 'VARCHAR' THEN CASE WHEN regexp_full_match(atext, '\s*[+-]?[0-9]+\s*')
-                                       THEN CAST(trim(atext) AS BIGINT) ELSE 0 END
-         ELSE 0 END AS INTEGER) AS amount,
+         WHEN a_type = 'VARCHAR' THEN CASE WHEN regexp_full_match(atext, '\s*[+-]?[0-9]+(\.[0-9]+)?\s*')
+                                       THEN CAST(split_part(trim(atext), '.', 1) AS BIGINT) ELSE 0 END
+         ELSE 0 END AS BIGINT) AS amount,
     CASE WHEN regexp_full_match(time, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z')
          THEN CAST(floor(epoch_us(try_cast(time AS TIMESTAMPTZ)) / 1000) AS BIGINT) END AS t_ms
   FROM d1
@@ -97,7 +105,7 @@ def _instant_sql(ms: str) -> str:
             f"ELSE '.' || lpad(CAST({ms} % 1000 AS VARCHAR), 3, '0') END || 'Z'")
 
 
-INGEST_JSON_DYNAMIC_SQL = _DEPOSITS_CTE + "SELECT seq, key, name, amount, time, malformed FROM d"
+INGEST_JSON_DYNAMIC_SQL = _DEPOSITS_CTE + "SELECT seq, key, name, TRY_CAST(amount AS INTEGER) AS amount, time, malformed FROM d"
 
 BANK_BALANCE_SQL = _DEPOSITS_CTE + f"""
 SELECT key, count(*) AS count, CAST(sum(amount) AS BIGINT) AS balance, {_instant_sql('max(t_ms)')} AS time
@@ -122,6 +130,13 @@ DAILY_CLOSING_BALANCES_SQL = _DEPOSITS_CTE + """
 SELECT key, day, CAST(sum(c) OVER w AS BIGINT) AS count, CAST(sum(b) OVER w AS BIGINT) AS balance
 FROM per_day WINDOW w AS (PARTITION BY key ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
 
+BALANCE_TIME_REGRESSIONS_SQL = _DEPOSITS_CTE + """
+, r AS (
+  SELECT seq, key, t_ms, max(t_ms) OVER (PARTITION BY key ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+  FROM counted_once
+)
+SELECT seq, key, epoch_ms(t_ms) AS time, epoch_ms(m) AS latest_time, m - t_ms AS behind_ms FROM r WHERE t_ms < m"""
+
 DEDUP_RETRIES_SQL = """
 SELECT seq, ts, partition, producer_id, producer_seq, key, value FROM bank_transactions
 WHERE seq IN (SELECT min(seq) FROM bank_transactions GROUP BY producer_id, partition, producer_seq)"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.timefmt import ts_to_millis
@@ -181,6 +181,17 @@ def heartbeat_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return closed.select("partition", "key", "window_start", "window_end", "n", status.alias("status"))
 
 
+def heartbeat_silent_minutes(spark: SparkSession, root: str) -> DataFrame:
+    """``key, window_start, window_end`` of every minute between the first and
+    the last beat of an application in which it sent none."""
+    minute, step = F.window("event_time", "1 minute")["start"].alias("minute"), F.expr("INTERVAL 1 minute")
+    beats = timed(spark, root, "heartbeat_feed").select("key", minute).distinct()
+    following = F.lead("minute").over(Window.partitionBy("key").orderBy("minute"))  # one row for each minute of an application
+    gaps = beats.withColumn("next", following).where(F.col("next") > F.col("minute") + step)
+    silent = gaps.select("key", F.explode(F.sequence(F.col("minute") + step, F.col("next") - step, step)).alias("window_start"))
+    return silent.withColumn("window_end", F.col("window_start") + step)
+
+
 def heartbeat_failed_minutes(spark: SparkSession, root: str) -> DataFrame:
     """``key, day, alive, failed`` closed minutes per application and UTC day."""
     v = heartbeat_verdicts(spark, root)
@@ -337,6 +348,11 @@ SELECT partition, key, epoch_ms(ws) AS window_start, epoch_ms(ws + 60000) AS win
        CASE WHEN n > 2 THEN 'alive' ELSE 'failed' END AS status
 FROM verdicts"""
 
+HEARTBEAT_SILENT_MINUTES_SQL = _timed_sql("heartbeat_feed") + f"""
+, m AS (SELECT DISTINCT key, {_window_sql(60000)} AS ws FROM timed)
+, every AS (SELECT key, unnest(range(min(ws), max(ws), 60000)) AS ws FROM m GROUP BY key)
+SELECT key, epoch_ms(ws) AS window_start, epoch_ms(ws + 60000) AS window_end FROM every ANTI JOIN m USING (key, ws)"""
+
 HEARTBEAT_FAILED_MINUTES_SQL = _HEARTBEATS + """
 SELECT key, CAST(epoch_ms(ws) AS DATE) AS day, count(*) FILTER (WHERE n > 2) AS alive,
        count(*) FILTER (WHERE n <= 2) AS failed

@@ -17,16 +17,8 @@ from rivulet.sources.tables import read_log
 from rivulet.streaming import jobs as J
 from rivulet.streaming.sinks import log_lines
 
-# Replayed logs for the per-trigger stream jobs are cut into this many files,
-# one micro-batch each.
-REPLAY_FILES = 3
-
-
-def _replay(spark: SparkSession, root: str, name: str, work: str) -> str:
-    use_utc(spark)
-    replay_root = f"{work}/replay"
-    J.replay_as_files(read_log(spark, root, name), f"{replay_root}/{name}.parquet", REPLAY_FILES)
-    return replay_root
+# Votes of the per-trigger job arrive in so many parts.
+ARRIVALS = 3
 
 
 # -- sources and sinks --------------------------------------------------------
@@ -209,17 +201,17 @@ def export_json(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_window_updates(spark: SparkSession, root: str) -> DataFrame:
     work = new_run_dir(spark, "stream_window_updates")
-    return J.window_updates_stream(spark, _replay(spark, root, "invoice_feed", work), work, max_files=1)
+    return J.window_updates_stream(spark, root, work)
 
 
 def stream_watermark_windows(spark: SparkSession, root: str) -> DataFrame:
     work = new_run_dir(spark, "stream_watermark_windows")
-    return J.watermark_windows_stream(spark, _replay(spark, root, "invoice_feed", work), work, max_files=1)
+    return J.watermark_windows_stream(spark, root, work)
 
 
 def stream_closed_sessions(spark: SparkSession, root: str) -> DataFrame:
     work = new_run_dir(spark, "stream_closed_sessions")
-    return J.closed_sessions_stream(spark, _replay(spark, root, "click_feed", work), work, max_files=1)
+    return J.closed_sessions_stream(spark, root, work)
 
 
 def stream_colour_count_updates(spark: SparkSession, root: str) -> DataFrame:
@@ -230,15 +222,15 @@ def stream_colour_count_updates(spark: SparkSession, root: str) -> DataFrame:
     work = new_run_dir(spark, "stream_colour_count_updates")
     arrivals = f"{work}/arrivals"
     counts = None
-    for chunk in J.log_chunks(read_log(spark, root, "colour_votes"), REPLAY_FILES):
-        chunk.coalesce(1).write.mode("append").parquet(f"{arrivals}/colour_votes.parquet")
+    for chunk in J.log_chunks(read_log(spark, root, "colour_votes"), ARRIVALS):
+        chunk.write.mode("append").parquet(f"{arrivals}/colour_votes.parquet")
         counts = J.favourite_colour_stream(spark, arrivals, work)
     return counts.updates(spark).select("batch_id", "colour", "n")
 
 
 def stream_heartbeat_alerts(spark: SparkSession, root: str) -> DataFrame:
     work = new_run_dir(spark, "stream_heartbeat_alerts")
-    return J.heartbeat_alerts_stream(spark, _replay(spark, root, "heartbeat_feed", work), work, max_files=1)
+    return J.heartbeat_alerts_stream(spark, root, work)
 
 
 # -- per-record changelogs and folds on a stream ------------------------------
@@ -246,22 +238,22 @@ def stream_heartbeat_alerts(spark: SparkSession, root: str) -> DataFrame:
 def stream_count_changelog(spark: SparkSession, root: str) -> DataFrame:
     """Each word's running count after every occurrence, from a stream."""
     work = new_run_dir(spark, "stream_count_changelog")
-    return J.word_changelog_stream(spark, _replay(spark, root, "text_lines", work), work, max_files=1)
+    return J.word_changelog_stream(spark, root, work)
 
 
 def stream_bank_balance_changelog(spark: SparkSession, root: str) -> DataFrame:
     """The balance state after every counted deposit, from a stream."""
     work = new_run_dir(spark, "stream_bank_balance_changelog")
-    return J.balance_changelog_stream(spark, _replay(spark, root, "bank_transactions", work), work, max_files=1)
+    return J.balance_changelog_stream(spark, root, work)
 
 
 def stream_latest_value_changelog(spark: SparkSession, root: str) -> DataFrame:
     """Every change of the per-colour favourite counts, from a stream."""
     work = new_run_dir(spark, "stream_latest_value_changelog")
-    return J.colour_changelog_stream(spark, _replay(spark, root, "colour_votes", work), work, max_files=1)
+    return J.colour_changelog_stream(spark, root, work)
 
 
 def stream_aggregate_by_key(spark: SparkSession, root: str) -> DataFrame:
     """Per-user purchase fold kept as an upsert output of a stream."""
     work = new_run_dir(spark, "stream_aggregate_by_key")
-    return J.purchase_fold_stream(spark, _replay(spark, root, "purchases", work), work, max_files=1)
+    return J.purchase_fold_stream(spark, root, work)

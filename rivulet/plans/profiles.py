@@ -52,6 +52,14 @@ def join_asof(spark: SparkSession, root: str, how: str) -> DataFrame:
     return J.asof_join(purchases, profiles, how)
 
 
+def enrichment_hits_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """``day, hits, misses``: purchases of each UTC day that found a profile in
+    force when they arrived, and those that found none."""
+    enriched = J.with_version_in_force(_read(spark, root, "purchases"), _read(spark, root, "profile_updates"))
+    return enriched.groupBy(F.to_date("ts").alias("day")).agg(
+        F.count("profile").alias("hits"), F.count_if(F.col("profile").isNull()).alias("misses"))
+
+
 def join_asof_inner(spark: SparkSession, root: str) -> DataFrame:
     """Purchases joined to the profile in force when they arrived, misses dropped."""
     return join_asof(spark, root, "inner")
@@ -161,3 +169,7 @@ FROM purchases WHERE strpos(value, 'sku=') > 0 GROUP BY ALL"""
 AGGREGATE_BY_KEY_SQL = f"""
 SELECT key, count(*) AS n, sum({_amount_sql('value')}) AS amount, arg_max(value, seq) AS last
 FROM purchases WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY key"""
+
+ENRICHMENT_HITS_BY_DAY_SQL = f"""
+SELECT CAST(timezone('UTC', p.ts) AS DATE) AS day, count(profile) AS hits, count(*) - count(profile) AS misses
+FROM ({JOIN_ASOF_LEFT_SQL}) JOIN (SELECT DISTINCT seq, ts FROM purchases) p USING (seq) GROUP BY day"""

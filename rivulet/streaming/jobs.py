@@ -46,15 +46,12 @@ def run(writer, checkpoint: str, trigger: str = "availableNow") -> None:
     query.awaitTermination()
 
 
-# A micro-batch reads at most this many new files of a log, so that the
-# largest keyed group a stateful step sees (one source partition, one hot
-# word or account) is bounded by a batch rather than by a whole backlog.
-FILES_PER_TRIGGER = 64
-
-
 def source(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A log as a stream. Jobs that depend on the order of a log see what has
+    arrived as one micro-batch, whatever files it lies in; set ``max_files``
+    only for logs whose files were written in order."""
     use_utc(spark)
-    return stream_log(spark, root, name, max_files_per_trigger=max_files or FILES_PER_TRIGGER)
+    return stream_log(spark, root, name, max_files_per_trigger=max_files)
 
 
 def log_chunks(df: DataFrame, parts: int, order: str = "seq") -> list[DataFrame]:
@@ -73,42 +70,6 @@ def log_chunks(df: DataFrame, parts: int, order: str = "seq") -> list[DataFrame]
     return chunks
 
 
-def replay_as_files(df: DataFrame, path: str, files: int, order: str = "seq") -> str:
-    """Write a log as ``files`` Parquet files in ``order`` ranges, one write
-    per range so that file times follow the log order; a file source with
-    ``maxFilesPerTrigger`` then replays it in that many micro-batches.
-    Returns the folder (use it as a table root with the log's name)."""
-    for part in log_chunks(df, files, order):
-        part.coalesce(1).write.mode("append").parquet(path)
-    return path
-
-
-def replay_together(logs: dict[str, DataFrame], root: str, files: int, order: str = "ts") -> str:
-    """Replay several logs cut at common ``order`` bounds: file ``i`` of each
-    log covers the same range and the files are written round by round, so a
-    stream over all of them with ``maxFilesPerTrigger=1`` sees them advance
-    together. Returns ``root``, holding ``<name>.parquet`` per log."""
-    names = list(logs)
-    first = logs[names[0]].select(order)
-    union = first
-    for name in names[1:]:
-        union = union.unionByName(logs[name].select(order))
-    probe = union.select(F.unix_micros(F.col(order)).alias("_o")) if dict(union.dtypes)[order] == "timestamp" \
-        else union.select(F.col(order).alias("_o"))
-    bounds = sorted(set(probe.approxQuantile("_o", [i / files for i in range(1, files)], 0.001))) if files > 1 else []
-    edges = [None, *bounds, None]
-    key = F.unix_micros(F.col(order)) if dict(union.dtypes)[order] == "timestamp" else F.col(order)
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        for name in names:
-            part = logs[name]
-            if lo is not None:
-                part = part.where(key >= lo)
-            if hi is not None:
-                part = part.where(key < hi)
-            part.coalesce(1).write.mode("append").parquet(f"{root}/{name}.parquet")
-    return root
-
-
 def _stream_time(decoded: DataFrame, fallback_col: str = "ts") -> DataFrame:
     """Event time on a stream: the strict ISO instant, or for a time at or
     before the epoch the record's ingest time. (The batch jobs use the
@@ -210,10 +171,7 @@ def publish_transactions(spark: SparkSession, root: str, work: str, trigger: str
             run_without_output(batch)
             return
         batch = batch.persist()
-        pending_all = out.read(s, "pending", data_schema, before_batch=batch_id)
-        last = pending_all.agg(F.max("batch_id")).first()[0]
-        pending = pending_all.where(F.col("batch_id") == F.lit(last)).drop("batch_id") if last is not None \
-            else s.createDataFrame([], data_schema)
+        pending = out.read_last(s, "pending", data_schema, before_batch=batch_id)
         new_markers = batch.where(F.col("marker").isin(DECISIONS)).select("producer_id", "txn_id", "seq", "marker")
         markers = out.read(s, "markers", marker_schema, before_batch=batch_id).drop("batch_id").unionByName(new_markers)
         decided = markers.groupBy(*TXN).agg(F.min_by("marker", "seq").alias("decision"))
@@ -256,7 +214,9 @@ class GlobalTable:
         self.table = UpsertTable(path, ["key"], self.schema)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        latest = latest_per_key(batch.select("key", "value", "seq"), keep_deleted=True)
+        changed = batch.select("key", "value", "seq")
+        known = self.table.latest(batch.sparkSession).select("key", "value", "seq").join(changed.select("key").distinct(), "key", "left_semi")
+        latest = latest_per_key(changed.unionByName(known), keep_deleted=True)  # files may arrive out of order
         self.table.write_batch(latest.select("key", "value", "seq"), batch_id)
 
     def snapshot(self, spark: SparkSession) -> DataFrame:
@@ -542,9 +502,7 @@ def dedup_lines_stream(spark: SparkSession, root: str, work: str, name: str = "h
         if out.committed(s, batch_id):
             run_without_output(batch)
             return
-        remembered = out.read(s, "recent", FEED, before_batch=batch_id)
-        last = remembered.agg(F.max("batch_id")).first()[0]
-        recent = remembered.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+        recent = out.read_last(s, "recent", FEED, before_batch=batch_id)
         lines = batch.where(~FD.is_blank(F.col("line"))).select(*[c.split(" ")[0] for c in FEED.split(", ")])
         both = recent.withColumn("_old", F.lit(True)).unionByName(lines.withColumn("_old", F.lit(False))).persist()
         kept = drop_repeats_within(both, ["line"], horizon, splits=[]).where(~F.col("_old")).drop("_old")

@@ -89,6 +89,12 @@ class BatchTables:
         self._commit(spark, batch_id, attempt)
         return True
 
+    def read_last(self, spark: SparkSession, table: str, schema: str, before_batch: int) -> DataFrame:
+        """Rows that the last batch committed before ``before_batch`` wrote to
+        ``table``, which may be none."""
+        last = max((b for b in self.commits(spark) if b < before_batch), default=-1)
+        return self.read(spark, table, schema, before_batch=last + 1, after_batch=last - 1).drop("batch_id")
+
     def read(self, spark: SparkSession, table: str, schema: str | None = None,
              before_batch: int | None = None, after_batch: int | None = None) -> DataFrame:
         """Committed rows of ``table`` with their ``batch_id``; one attempt per

@@ -9,6 +9,7 @@ from rivulet.session import new_run_dir
 from rivulet.sources.tables import read_log
 from rivulet.streaming import jobs as J
 from tests.compare import assert_same_rows
+from tests.tables import replay_as_files, replay_together
 
 FILES = 3
 
@@ -21,7 +22,7 @@ def sf(spark):
 def _replay(spark, sf, *names):
     work = new_run_dir(spark, "replay")
     for name in names:
-        J.replay_as_files(read_log(spark, sf, name), f"{work}/{name}.parquet", FILES)
+        replay_as_files(read_log(spark, sf, name), f"{work}/{name}.parquet", FILES)
     return work
 
 
@@ -48,7 +49,7 @@ def test_favourite_colours(spark, sf):
 
 def test_enrichment(spark, sf):
     # Both logs advance together, cut at the same arrival times.
-    root = J.replay_together({n: read_log(spark, sf, n) for n in ("purchases", "profile_updates")},
+    root = replay_together({n: read_log(spark, sf, n) for n in ("purchases", "profile_updates")},
                              new_run_dir(spark, "replay"), FILES)
     out = J.enrich_purchases_stream(spark, root, new_run_dir(spark, "enrich"), max_files=1)
     _same(out.read(spark, "all").drop("batch_id"), profiles.join_asof_left(spark, sf), "enrich all")

@@ -8,13 +8,12 @@ from rivulet.plans import jobs
 from rivulet.operators import bank as B
 from tests.tables import arrivals, at, write_tables
 
-# (seq, side, key, value) of the enrichment scenario; made-up profile and purchase text.
+# Made up: a customer without a profile gets one, loses it and gets another; a second changes theirs; a third never has one.
 SCENARIO = [
-    (1, "profile", "u1", "v1"), (2, "purchase", "u1", "p1"), (3, "purchase", "u1", "p1"),
-    (4, "purchase", "u2", "p2"), (5, "profile", "u1", "v2"), (6, "purchase", "u1", "p3"),
-    (7, "purchase", "u3", "p4a"), (8, "profile", "u3", "v3"), (9, "purchase", "u3", "p4b"),
-    (10, "profile", "u3", None), (11, "profile", "u4", "v4"), (12, "profile", "u4", None),
-    (13, "purchase", "u4", "p5"),
+    (1, "purchase", "kim", "x1"), (2, "profile", "kim", "gold"), (3, "purchase", "kim", "x2"), (4, "profile", "kim", None),
+    (5, "purchase", "kim", "x3"), (6, "profile", "kim", "silver"), (7, "profile", "lou", "iron"), (8, "purchase", "kim", "x4"),
+    (9, "profile", "lou", "steel"), (10, "purchase", "lou", "x5"), (11, "purchase", "max", "x6"), (12, "profile", "kim", None),
+    (13, "purchase", "lou", "x7"),
 ]
 
 
@@ -28,17 +27,17 @@ def _scenario_root(spark, tmp_path):
 def test_point_in_time_enrichment(spark, tmp_path):
     root = _scenario_root(spark, tmp_path)
     left = {r.seq: r.profile for r in profiles.join_asof_left(spark, root).collect()}
-    assert left == {2: "v1", 3: "v1", 4: None, 6: "v2", 7: None, 9: "v3", 13: None}
-    assert sorted(r.seq for r in profiles.join_asof_inner(spark, root).collect()) == [2, 3, 6, 9]
+    assert left == {1: None, 3: "gold", 5: None, 8: "silver", 10: "steel", 11: None, 13: "steel"}
+    assert sorted(r.seq for r in profiles.join_asof_inner(spark, root).collect()) == [3, 8, 10, 13]
     texts = {r.seq: r.joined for r in profiles.join_asof_left(spark, root).collect()}
-    assert texts[2] == "Purchase=p1,UserInfo=[v1]" and texts[4] == "Purchase=p2,UserInfo=null"
+    assert texts[3] == "Purchase=x2,UserInfo=[gold]" and texts[11] == "Purchase=x6,UserInfo=null"
 
 
 def test_lookup_against_the_final_table(spark, tmp_path):
     root = _scenario_root(spark, tmp_path)
-    assert [(r.key, r.value) for r in profiles.source_table(spark, root).collect()] == [("u1", "v2")]
+    assert [(r.key, r.value) for r in profiles.source_table(spark, root).collect()] == [("lou", "steel")]
     inner = sorted((r.seq, r.profile) for r in profiles.join_lookup_inner(spark, root).collect())
-    assert inner == [(2, "v2"), (3, "v2"), (6, "v2")]
+    assert inner == [(10, "steel"), (13, "steel")]
     assert profiles.join_lookup_left(spark, root).count() == 7
 
 
@@ -80,26 +79,34 @@ def _deposit(seq, key, amount, time, producer_seq=None):
 
 
 def test_balance_state_after_each_deposit(spark, tmp_path):
-    rows = [_deposit(1, "a", 40, "2019-02-05T10:00:05Z"), _deposit(2, "b", 0, "2019-02-05T10:00:06Z"),
-            _deposit(3, "a", 99, "2019-02-05T10:00:01Z"), _deposit(4, "a", 1, "2019-02-05T10:00:09.123456Z")]
+    rows = [_deposit(1, "a", 40, "2031-03-09T10:00:05Z"), _deposit(2, "b", 0, "2031-03-09T10:00:06Z"),
+            _deposit(3, "a", 99, "2031-03-09T10:00:01Z"), _deposit(4, "a", 1, "2031-03-09T10:00:09.123456Z")]
     root = write_tables(spark, tmp_path, {"bank_transactions": rows})
     trail = [(r.seq, r["count"], r.balance, r.time) for r in bank.bank_balance_changelog(spark, root).orderBy("seq").collect()]
-    assert trail == [(1, 1, 40, "2019-02-05T10:00:05Z"), (2, 1, 0, "2019-02-05T10:00:06Z"),
-                     (3, 2, 139, "2019-02-05T10:00:05Z"), (4, 3, 140, "2019-02-05T10:00:09.123Z")]
+    assert trail == [(1, 1, 40, "2031-03-09T10:00:05Z"), (2, 1, 0, "2031-03-09T10:00:06Z"),
+                     (3, 2, 139, "2031-03-09T10:00:05Z"), (4, 3, 140, "2031-03-09T10:00:09.123Z")]
 
 
 def test_amount_readings(spark):
-    values = ['{"amount": 12}', '{"amount": "12"}', '{"amount": 12.7}', '{"amount": -3.7}', '{"amount": "x"}',
+    values = ['{"amount": 12}', '{"amount": "12"}', '{"amount": 12.7}', '{"amount": -3.7}', '{"amount": "x"}', '{"amount": "-3.9"}', '{"amount": 3000000000}',
               '{"amount": null}', '{"name": "n"}', '[1, 2]', '{"amount": 1', None]
     df = spark.createDataFrame([(v,) for v in values], "value string")
     got = [(r.amount, r.malformed) for r in B.decode_deposits(df).collect()]
-    assert got == [(12, False), (12, False), (12, False), (-3, False), (0, False), (None, False), (None, False),
+    assert got == [(12, False), (12, False), (12, False), (-3, False), (0, False), (-3, False), (3_000_000_000, False), (None, False), (None, False),
                    (None, True), (None, True), (None, True)]
 
 
+def test_large_deposits_and_late_times(spark, tmp_path):
+    rows = [_deposit(1, "a", 3_000_000_000, "2031-03-09T10:00:05Z"), _deposit(2, "a", "3000000000", "2031-03-09T10:00:04.5Z")]
+    root = write_tables(spark, tmp_path, {"bank_transactions": rows})
+    for job in (bank.bank_balance, jobs.bank_balance_job):
+        assert [(r["count"], r.balance) for r in job(spark, root).collect()] == [(2, 6_000_000_000)]
+    assert [(r.seq, r.behind_ms) for r in bank.balance_time_regressions(spark, root).collect()] == [(2, 500)]
+
+
 def test_redelivered_sends_count_once(spark, tmp_path):
     # made-up sends: (producer, sequence, payload) p/0/x twice, p/1/x and q/0/x
-    x = '{"name": "a", "amount": 5, "time": "2019-02-05T10:00:00Z"}'
+    x = '{"name": "a", "amount": 5, "time": "2031-03-09T10:00:00Z"}'
     rows = [(1, at("10:00:00"), 0, 1, 0, "a", x), (2, at("10:00:01"), 0, 1, 0, "a", x),
             (3, at("10:00:02"), 0, 1, 1, "a", x), (4, at("10:00:03"), 0, 2, 0, "a", x)]
     root = write_tables(spark, tmp_path, {"bank_transactions": rows})
@@ -109,18 +116,18 @@ def test_redelivered_sends_count_once(spark, tmp_path):
 
 def _invoice(seq, number, ctype, dtype, total, items):
     address = ("1 Road", "Pune", "MH", "411001", "9999999999")  # made-up address
-    item = ("I1", "thing", 960.0, 1, 960.0)
-    return (seq, at("10:00:00"), "S1", number, 1549360800000, "S1", "P1", "4111-made-up", ctype, float(total), items,
+    item = ("I1", "thing", 175.0, 1, 175.0)
+    return (seq, at("10:00:00"), "S1", number, 1930816800000, "S1", "P1", "4111-made-up", ctype, float(total), items,
             "CARD", float(total), 1.0, 1.0, 0.5, dtype, address, [item] * items)
 
 
 def test_point_of_sale_branches(spark, tmp_path):
-    rows = [_invoice(1, "i1", "PRIME", "HOME-DELIVERY", 1920, 2), _invoice(2, "i2", "NONPRIME", "TAKEAWAY", 500, 1),
+    rows = [_invoice(1, "i1", "PRIME", "HOME-DELIVERY", 350, 2), _invoice(2, "i2", "NONPRIME", "TAKEAWAY", 500, 1),
             _invoice(3, "i3", "prime", "home-delivery", 100, 1), _invoice(4, "i4", "PRIME", "HOME-DELIVERY", 0, 0)]
     root = write_tables(spark, tmp_path, {"pos_invoices": rows})
     assert sorted(r.InvoiceNumber for r in retail.pos_shipments(spark, root).collect()) == ["i1", "i4"]
     assert {r.InvoiceNumber: r.EarnedLoyaltyPoints for r in retail.pos_loyalty(spark, root).collect()} == {
-        "i1": 1920 * 0.02, "i4": 0.0}
+        "i1": 350 * 0.02, "i4": 0.0}
     masked = {r.InvoiceNumber: r for r in retail.pos_mask_pii(spark, root).collect()}
     assert all(r.CustomerCardNo is None for r in masked.values())
     assert masked["i1"].DeliveryAddress.AddressLine is None and masked["i3"].DeliveryAddress.ContactNumber is None

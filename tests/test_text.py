@@ -13,16 +13,16 @@ def _lines(spark, tmp_path, values):
 
 
 def test_counts_follow_each_occurrence(spark, tmp_path):
-    root = _lines(spark, tmp_path, ["testing Kafka Streams", "testing Kafka again"])
+    root = _lines(spark, tmp_path, ["Slow river bends", "slow River mouth", "bends"])
     rows = text.count_changelog(spark, root).orderBy("seq", "pos").collect()
     assert [(r.word, r.n) for r in rows] == [
-        ("testing", 1), ("kafka", 1), ("streams", 1), ("testing", 2), ("kafka", 2), ("again", 1)]
+        ("slow", 1), ("river", 1), ("bends", 1), ("slow", 2), ("river", 2), ("mouth", 1), ("bends", 2)]
 
 
 def test_words_become_lower_case(spark, tmp_path):
-    root = _lines(spark, tmp_path, ["KAFKA kafka Kafka"])
+    root = _lines(spark, tmp_path, ["Tea TEA tea tEA"])
     rows = text.count_changelog(spark, root).orderBy("seq", "pos").collect()
-    assert [(r.word, r.n) for r in rows] == [("kafka", 1), ("kafka", 2), ("kafka", 3)]
+    assert [(r.word, r.n) for r in rows] == [("tea", n) for n in (1, 2, 3, 4)]
 
 
 def test_tokenizers_match_java_split(spark):

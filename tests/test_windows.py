@@ -1,23 +1,23 @@
 """Event-time windows, sessions and heartbeats on the sample feeds."""
 
 import datetime as dt
+from collections import Counter
 
 from rivulet.plans import feeds
 from tests.tables import at, write_tables
 
-INVOICES = [  # (key, invoice, time, total) in arrival order
-    ("STR1534", 101, "10:00:10", 1920), ("STR1535", 102, "10:00:40", 1860), ("STR1534", 103, "10:01:11", 2400),
-    ("STR1535", 104, "10:02:11", 8936), ("STR1535", 105, "10:03:15", 6375), ("STR1534", 106, "10:04:12", 9365),
-    ("STR1534", 107, "10:07:11", 5276),
+INVOICES = [  # made up: (key, invoice, time, total) in arrival order
+    ("north", 7, "10:00:30", 12.5), ("south", 8, "10:01:20", 40), ("north", 9, "10:01:50", 3), ("north", 10, "10:03:05", 8),
+    ("south", 11, "10:05:00", 21), ("north", 12, "10:06:40", 5), ("south", 13, "10:08:59", 2),
 ]
 
 
 def _line(key, number, created, total):
-    return f'{key}:{{"InvoiceNumber": {number}, "CreatedTime": "{created}", "StoreID": "STR1534", "TotalAmount": {total}}}'
+    return f'{key}:{{"InvoiceNumber": {number}, "CreatedTime": "{created}", "StoreID": "north", "TotalAmount": {total}}}'
 
 
 def _invoice_root(spark, tmp_path, extra=()):
-    rows = [(k, n, f"2019-02-05T{t}.00Z", a) for k, n, t, a in INVOICES] + list(extra)
+    rows = [(k, n, f"2031-03-09T{t}.00Z", a) for k, n, t, a in INVOICES] + list(extra)
     lines = [(i + 1, at("11:00:00") + dt.timedelta(seconds=i), 0, _line(*r)) for i, r in enumerate(rows)]
     lines.append((len(lines) + 1, at("11:00:30"), 0, "   "))  # blank lines are skipped
     return write_tables(spark, tmp_path, {"invoice_feed": lines})
@@ -30,33 +30,29 @@ def _counts(df):
 def test_tumbling_groups_by_record_key(spark, tmp_path):
     root = _invoice_root(spark, tmp_path)
     assert _counts(feeds.invoice_windows(spark, root)) == {
-        ("STR1534", "10:00"): 3, ("STR1534", "10:05"): 1, ("STR1535", "10:00"): 3}
+        ("north", "10:00"): 3, ("north", "10:05"): 1, ("south", "10:00"): 1, ("south", "10:05"): 2}
 
 
 def test_hopping_windows(spark, tmp_path):
     root = _invoice_root(spark, tmp_path)
-    got = _counts(feeds.window_hopping(spark, root))
-    a = [got[("STR1534", f"{9 + (56 + i) // 60:02d}:{(56 + i) % 60:02d}")] for i in range(12)]
-    b = [got[("STR1535", f"{9 + (56 + i) // 60:02d}:{(56 + i) % 60:02d}")] for i in range(8)]
-    assert a == [1, 2, 2, 2, 3, 2, 1, 2, 2, 1, 1, 1]
-    assert b == [1, 1, 2, 3, 3, 2, 2, 1]
-    assert sum(got.values()) == 5 * len(INVOICES)
+    # An invoice is in the five windows that begin in its minute or the four before.
+    expected = Counter((key, (at(time) - dt.timedelta(minutes=back)).strftime("%H:%M")) for key, _, time, _ in INVOICES for back in range(5))
+    assert _counts(feeds.window_hopping(spark, root)) == expected
 
 
 def test_grace_drops_a_line_past_window_end_plus_grace(spark, tmp_path):
-    late = ("STR1534", 108, "2019-02-05T10:04:30Z", 10)
-    root = _invoice_root(spark, tmp_path, [late])
-    two = {(r.key, r.window_start.strftime("%H:%M")): r.n for r in feeds.window_grace(spark, root, "2 minutes").collect()}
-    three = {(r.key, r.window_start.strftime("%H:%M")): r.n for r in feeds.window_grace(spark, root, "3 minutes").collect()}
-    assert two[("STR1534", "10:00")] == 3 and three[("STR1534", "10:00")] == 4
+    root = _invoice_root(spark, tmp_path, [("north", 14, "2031-03-09T10:04:30Z", 10)])
+    counted = [{(r.key, r.window_start.strftime("%H:%M")): r.n for r in feeds.window_grace(spark, root, grace).collect()}
+               for grace in ("2 minutes", "4 minutes")]
+    assert [n[("north", "10:00")] for n in counted] == [3, 4]
     report = feeds.late_invoice_report(spark, root).collect()
-    assert [(r.key, r.late, r.max_behind_ms) for r in report] == [("STR1534", 1, 161_000)]
+    assert [(r.key, r.late, r.max_behind_ms) for r in report] == [("north", 1, 269_000)]
 
 
 def test_epoch_time_falls_back_to_latest_time_of_the_partition(spark, tmp_path):
-    root = _invoice_root(spark, tmp_path, [("STR1534", 109, "1970-01-01T00:00:00Z", 5)])
+    root = _invoice_root(spark, tmp_path, [("north", 15, "1970-01-01T00:00:00Z", 5)])
     rows = feeds.assign_event_time(spark, root).orderBy("seq").collect()
-    assert rows[-1].fallback and rows[-1].event_time == at("10:07:11")
+    assert rows[-1].fallback and rows[-1].event_time == at("10:08:59")
     assert not any(r.fallback for r in rows[:-1])
 
 
@@ -64,7 +60,7 @@ def test_first_line_at_epoch_is_rejected(spark, tmp_path):
     # made-up broken lines: an epoch time first in its partition, a bare date,
     # no separator, and an unknown field
     lines = [(1, at("11:00:00"), 0, _line("S", 1, "1970-01-01T00:00:00Z", 5)),
-             (2, at("11:00:01"), 0, _line("S", 2, "2019-02-05", 5)),
+             (2, at("11:00:01"), 0, _line("S", 2, "2031-03-09", 5)),
              (3, at("11:00:02"), 0, "no separator here"),
              (4, at("11:00:03"), 0, 'S:{"InvoiceNumber": 1, "Cashier": "x"}')]
     root = write_tables(spark, tmp_path, {"invoice_feed": lines, "click_feed": [], "heartbeat_feed": []})
@@ -75,21 +71,19 @@ def test_first_line_at_epoch_is_rejected(spark, tmp_path):
 def _clicks_root(spark, tmp_path, events):
     lines = []
     for i, (user, t) in enumerate(events):
-        payload = f'{{"UserID": "{user}", "CreatedTime": "2019-02-05T{t}Z", "CurrentLink": "NULL", "NextLink": "Home"}}'
+        payload = f'{{"UserID": "{user}", "CreatedTime": "2031-03-09T{t}Z", "CurrentLink": "/a", "NextLink": "/b"}}'
         lines.append((i + 1, at("11:00:00") + dt.timedelta(seconds=i), 0, f"{user}:{payload}"))
     return write_tables(spark, tmp_path, {"click_feed": lines})
 
 
 def test_late_click_joins_two_sessions(spark, tmp_path):
-    root = _clicks_root(spark, tmp_path, [("USR101", "10:01:00"), ("USR102", "10:02:00"), ("USR101", "10:04:00"),
-                                          ("USR101", "10:10:00"), ("USR102", "10:10:00"), ("USR101", "10:07:00"),
-                                          ("USR101", "10:19:00")])
+    root = _clicks_root(spark, tmp_path, [("ines", "09:00:00"), ("omar", "09:01:30"), ("ines", "09:03:30"), ("ines", "09:11:00"),
+                                          ("omar", "09:20:00"), ("ines", "09:07:15"), ("ines", "09:30:00")])
     got = sorted((r.key, r.session_start.strftime("%H:%M"), r.session_end.strftime("%H:%M"), r.n)
                  for r in feeds.click_sessions(spark, root).collect())
-    assert got == [("USR101", "10:01", "10:10", 4), ("USR101", "10:19", "10:19", 1),
-                   ("USR102", "10:02", "10:02", 1), ("USR102", "10:10", "10:10", 1)]
+    assert got == [("ines", "09:00", "09:11", 4), ("ines", "09:30", "09:30", 1), ("omar", "09:01", "09:01", 1), ("omar", "09:20", "09:20", 1)]
     stats = {r.key: (r.sessions, r.clicks, r.longest_ms) for r in feeds.session_stats_per_user(spark, root).collect()}
-    assert stats == {"USR101": (2, 5, 540_000), "USR102": (2, 2, 0)}
+    assert stats == {"ines": (2, 5, 660_000), "omar": (2, 2, 0)}
 
 
 def test_session_gap_boundary(spark, tmp_path):
@@ -99,13 +93,20 @@ def test_session_gap_boundary(spark, tmp_path):
     assert n == {"A": 1, "B": 2}
 
 
+def _beats_root(spark, tmp_path, times):
+    lines = [(i + 1, at("11:00:00") + dt.timedelta(seconds=i), 0, f'55:{{"AppID": 55, "CreatedTime": "2031-03-09T{t}Z"}}') for i, t in enumerate(times)]
+    return write_tables(spark, tmp_path, {"heartbeat_feed": lines})
+
+
 def test_heartbeat_verdicts_only_for_closed_minutes(spark, tmp_path):
-    beats = ["10:01:08", "10:01:32", "10:01:58", "10:02:12", "10:02:49", "10:02:59", "10:03:08", "10:03:48",
-             "10:04:15"]
-    lines = [(i + 1, at("11:00:00") + dt.timedelta(seconds=i), 0,
-              f'101:{{"AppID": 101, "CreatedTime": "2019-02-05T{t}.00Z"}}') for i, t in enumerate(beats)]
-    root = write_tables(spark, tmp_path, {"heartbeat_feed": lines})
+    root = _beats_root(spark, tmp_path, ["10:20:05", "10:20:25", "10:20:45", "10:21:10", "10:22:01", "10:22:20", "10:22:41", "10:22:59", "10:23:30"])
     got = sorted((r.window_start.strftime("%H:%M"), r.n, r.status) for r in feeds.heartbeat_verdicts(spark, root).collect())
-    assert got == [("10:01", 3, "alive"), ("10:02", 3, "alive"), ("10:03", 2, "failed")]
+    assert got == [("10:20", 3, "alive"), ("10:21", 1, "failed"), ("10:22", 4, "alive")]
     days = feeds.heartbeat_failed_minutes(spark, root).collect()
-    assert [(r.key, r.alive, r.failed) for r in days] == [("101", 2, 1)]
+    assert [(r.key, r.alive, r.failed) for r in days] == [("55", 2, 1)]
+
+
+def test_silent_minutes_lie_between_beats(spark, tmp_path):
+    root = _beats_root(spark, tmp_path, ["10:20:05", "10:24:00", "10:21:59", "10:25:10"])
+    silent = feeds.heartbeat_silent_minutes(spark, root).orderBy("window_start").collect()
+    assert [tuple(r) for r in silent] == [("55", at("10:22:00"), at("10:23:00")), ("55", at("10:23:00"), at("10:24:00"))]
