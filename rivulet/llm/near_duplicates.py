@@ -3,12 +3,17 @@
 One hash function orders all shingles; a document's sketch is its ``k``
 smallest hashes. Inverted lists of the retained hashes give candidate pairs,
 the sketch of a pair's union estimates its similarity, and the full sets
-decide. Work stays linear in the number of retained hashes:
+decide. No list makes all its pairs into rows:
 
 * documents with equal sets are one node from the start;
 * a short list compares all its members;
 * a long list compares its members with one leader, the member that has most
   of the frequent hashes and so lies in the middle of its family of copies;
+* members without a common leader meet in the long lists, split by the next frequent hash that a member retains.
+  Documents that are half alike or more always have two such hashes in a row
+  in common, while pages that only share passages part. What is left together
+  is compared by sketches within one task, and a member with many close ones
+  that have no common leader yet becomes their next leader;
 * members close to a leader but not linked to it may still be linked to others
   of the family. If r is linked to a but not to the leader c, the differences
   of r and of a from c have a shingle in common, so an index of these (short)
@@ -34,6 +39,8 @@ SKETCH_SIZE = 32
 SHORT_LIST = 16
 #: Documents of one family that are compared in one task.
 FAMILY_BLOCK = 4096
+#: Members of one split list that are compared in one task, with as many others.
+LIST_BLOCK = 1024
 #: An estimate from 32 values is off by less than this in all but a few of a million pairs.
 ESTIMATE_MARGIN = 0.3
 
@@ -52,7 +59,8 @@ def shingle_sets(batch: pa.RecordBatch, shingle_words: int) -> Iterator[np.ndarr
 
 
 def _signed(values: np.ndarray) -> pa.Array:
-    return pa.array(values.view(np.int64))
+    """As signed numbers in the same order."""
+    return pa.array((values ^ np.uint64(1 << 63)).view(np.int64))
 
 
 def _lists(sets: list[np.ndarray]) -> pa.Array:
@@ -93,41 +101,123 @@ def full_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFra
     return placed.mapInArrow(whole_sets, "id long, shingles array<long>").join(wanted, "id", "left_semi")
 
 
-def candidates(nodes: DataFrame, similarity: float) -> DataFrame:
-    """``(a, b, by_leader)``: pairs of ``nodes(id, n, sketch)`` that share a
-    retained hash, with their leader only where the list is long. ``by_leader``
-    pairs have the leader as ``a``; their sizes may differ more, since families
-    are searched further."""
+def shared_hashes(nodes: DataFrame) -> DataFrame:
+    """``(value, id, n, size)``: the retained hashes of ``nodes(id, n, sketch)``
+    that ``size`` nodes, and so at least two, have."""
     retained = nodes.select("id", "n", F.explode("sketch").alias("value"))
     often = retained.groupBy("value").agg(F.count("*").alias("size")).where("size > 1")
-    shared = stored(retained.join(often, "value"), "shared-shingles")
+    return retained.join(often, "value")
+
 
+def short_list_pairs(shared: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+    """``(a, b)``: close pairs that share a hash with few others."""
     short = shared.where(F.col("size") <= SHORT_LIST)
     left, right = short.select("value", F.col("id").alias("a"), F.col("n").alias("n_a")), short.select(
         "value", F.col("id").alias("b"), F.col("n").alias("n_b"))
     pairs = left.join(right, "value").where("a < b").where(
-        F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b")).select("a", "b", F.lit(False).alias("by_leader"))
-
-    long = shared.where(F.col("size") > SHORT_LIST)
-    middle = long.groupBy("id").agg((F.count("*") / F.least(F.max("n"), F.lit(SKETCH_SIZE))).alias("frequent"))
-    leaders = long.join(middle, "id").groupBy("value").agg(
-        F.max_by(F.struct(F.col("id").alias("a"), F.col("n").alias("n_a")), F.struct("frequent", -F.col("id"))).alias("leader"))
-    led = long.join(leaders, "value").select("leader.a", F.col("id").alias("b"), "leader.n_a", "n").where("a <> b").where(
-        F.least("n_a", "n") >= similarity ** 2 * F.greatest("n_a", "n")).select("a", "b", F.lit(True).alias("by_leader"))
-    return pairs.union(led).groupBy("a", "b").agg(F.max("by_leader").alias("by_leader"))
+        F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b")).select("a", "b").distinct()
+    return estimated(pairs, nodes, similarity)
 
 
 def estimated(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
-    """The ``pairs`` whose similarity, estimated from the smallest hashes of
-    their union, may reach ``similarity`` (its square for pairs with a leader:
-    what is linked to something that is linked to the leader)."""
+    """The ``pairs(a, b)`` whose similarity, estimated from the smallest hashes
+    of their union, may reach ``similarity``."""
     sketch_of = nodes.select("id", "sketch")
     both = pairs.join(sketch_of.select(F.col("id").alias("a"), F.col("sketch").alias("s_a")), "a").join(
         sketch_of.select(F.col("id").alias("b"), F.col("sketch").alias("s_b")), "b")
     union = F.slice(F.array_sort(F.array_union("s_a", "s_b")), 1, SKETCH_SIZE)
     estimate = F.size(F.array_intersect(union, F.array_intersect("s_a", "s_b"))) / F.size(union)
-    needed = F.when(F.col("by_leader"), similarity ** 2).otherwise(similarity) - ESTIMATE_MARGIN
-    return both.where(estimate >= needed).select("a", "b", "by_leader")
+    return both.where(estimate >= similarity - ESTIMATE_MARGIN).select("a", "b")
+
+
+def leader_pairs(shared: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+    """``(a, b)``: the leaders of long lists and the members in their wider
+    surroundings, which hold what is linked to something linked to the leader."""
+    long = shared.where(F.col("size") > SHORT_LIST)
+    middle = long.groupBy("id").agg((F.count("*") / F.least(F.max("n"), F.lit(SKETCH_SIZE))).alias("frequent"))
+    leaders = long.join(middle, "id").groupBy("value").agg(F.max_by("id", F.struct("frequent", -F.col("id"))).alias("a"))
+    led = long.join(leaders, "value").select("a", F.col("id").alias("b")).where("a <> b").distinct()
+    return estimated(led, nodes, similarity ** 2)
+
+
+def close_members(members: pd.DataFrame, similarity: float) -> pd.DataFrame:
+    """``(a, b, by_leader)``: the close pairs among ``members(id, sketch, leader)``
+    that have no common leader.
+
+    A member with many close ones that it hasn't met is the leader ``a`` of all
+    in its wider surroundings, and these have met each other then: the links
+    among them are found by :func:`family_links`.
+    """
+    members = members.drop_duplicates("id").sort_values("id", ignore_index=True)
+    ids, lengths = members["id"].to_numpy(), members["sketch"].map(len).to_numpy()
+    count, most = len(ids), np.iinfo(np.int64).max
+    flat = np.concatenate(members["sketch"].to_numpy())
+    table = np.full((count, SKETCH_SIZE), most)
+    table[np.arange(SKETCH_SIZE) < lengths[:, None]] = flat
+    ends = table[:, -1]  # up to here a sketch has all hashes of its set
+    _, code = np.unique(flat, return_inverse=True)
+    having = np.repeat(np.arange(count), lengths)[np.argsort(code, kind="stable")]
+    begin, at = np.r_[0, np.cumsum(np.bincount(code))], np.r_[0, np.cumsum(lengths)]
+    leader = members["leader"].to_numpy()
+    met, found = leader[:, None] == leader, []
+    for row in range(count):
+        if met[row, row:].all():
+            continue
+        common = np.bincount(np.concatenate([having[begin[c]:begin[c + 1]] for c in code[at[row]:at[row + 1]]]), minlength=count)
+        some = np.flatnonzero(common)
+        of_others = np.minimum((table[some] <= ends[row]).sum(axis=1), lengths[some])
+        own = np.searchsorted(table[row, :lengths[row]], ends[some], side="right")
+        estimate = common[some] / (own + of_others - common[some])
+        near = some[estimate >= similarity - ESTIMATE_MARGIN]
+        near = near[(near > row) & ~met[row, near]]
+        by_leader = len(near) > SHORT_LIST
+        if by_leader:
+            near = some[estimate >= similarity ** 2 - ESTIMATE_MARGIN]
+            met[np.ix_(near, near)] = True
+            near = near[near != row]
+        found.append(pd.DataFrame({"a": ids[row], "b": ids[near], "by_leader": by_leader}))
+    return pd.concat([pd.DataFrame({"a": ids[:0], "b": ids[:0], "by_leader": met[0, :0]}), *found])
+
+
+def long_list_pairs(shared: DataFrame, nodes: DataFrame, led: DataFrame, similarity: float) -> DataFrame:
+    """``(a, b, by_leader)``: close pairs that share hashes with many others
+    only and have no common leader in ``led(a, b)``."""
+    needed = similarity - ESTIMATE_MARGIN
+    frequent = shared.where(F.col("size") > SHORT_LIST).groupBy("id").agg(
+        F.max("n").alias("n"), F.array_sort(F.collect_list("value")).alias("values"))
+    # Fewer frequent hashes than this can't make a pair close.
+    frequent = frequent.where(F.size("values") >= needed * F.least("n", F.lit(SKETCH_SIZE)))
+    # Of hashes of which more than half are shared, two in a row are.
+    if needed >= 0.5 - 1e-9:
+        keys = F.zip_with(F.slice("values", 1, F.size("values") - 1), F.slice("values", 2, F.size("values")), lambda x, y: F.xxhash64(x, y))
+        frequent = frequent.where(F.size("values") > 1)
+    else:
+        keys = F.col("values")
+    keyed = stored(frequent.select("id", F.explode(keys).alias("key")), "split-lists")
+    families = led.groupBy("a").agg(F.count("*").alias("family"))
+    leader_of = led.join(families, "a").union(families.select("a", "a", "family")).groupBy(F.col("b").alias("id")).agg(
+        F.max_by("a", F.struct("family", "a")).alias("leader"))
+    keyed = keyed.join(leader_of, "id", "left").withColumn("leader", F.coalesce("leader", "id"))
+    sizes = keyed.groupBy("key").agg(F.count("*").alias("size"), F.min("leader").alias("one"), F.max("leader").alias("other")).where(
+        "one <> other").select("key", "size")
+    blocks = F.ceil(F.col("size") / LIST_BLOCK).cast("int")
+    members = keyed.join(sizes, "key").withColumn("blocks", blocks).withColumn(
+        "own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    placed = members.select("key", F.least("own", "other").alias("block"), F.greatest("own", "other").alias("with_block"), "id", "leader")
+    return placed.join(nodes.select("id", "sketch"), "id").groupBy("key", "block", "with_block").applyInPandas(
+        lambda rows: close_members(rows, similarity), "a long, b long, by_leader boolean")
+
+
+def candidates(nodes: DataFrame, similarity: float) -> DataFrame:
+    """``(a, b, by_leader)``: the pairs of ``nodes(id, n, sketch)`` to decide on
+    full sets. ``by_leader`` pairs have the leader of a family as ``a``; they may
+    be less similar, since families are searched further."""
+    shared = stored(shared_hashes(nodes), "shared-shingles")
+    pairs = short_list_pairs(shared, nodes, similarity).withColumn("by_leader", F.lit(False))
+    led = stored(leader_pairs(shared, nodes, similarity), "led-members")
+    pairs = pairs.union(led.withColumn("by_leader", F.lit(True))).union(long_list_pairs(shared, nodes, led, similarity))
+    return pairs.groupBy("a", "b").agg(F.max("by_leader").alias("by_leader"))
 
 
 def is_linked(common, total, percent: int):
@@ -209,7 +299,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     nodes = linkable.groupBy("n", "set_a", "set_b").agg(F.min("id").alias("id"), F.first("sketch").alias("sketch"))
     nodes = stored(nodes, "distinct-sets")
     similarity = percent / 100
-    pairs = stored(estimated(candidates(nodes, similarity), nodes, similarity), "candidate-pairs")
+    pairs = stored(candidates(nodes, similarity), "candidate-pairs")
     links = links_between(pairs, docs.where("id is not null"), shingle_words, percent)
     same_set = linkable.join(nodes.select("n", "set_a", "set_b", F.col("id").alias("node")), ["n", "set_a", "set_b"])
     repeated = linkable.groupBy("id").agg(F.count("*").alias("rows")).where("rows > 1").select("id")

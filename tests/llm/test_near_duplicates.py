@@ -1,3 +1,4 @@
+import random
 import re
 from itertools import combinations
 
@@ -51,3 +52,18 @@ def test_one_document_of_each_group_stays(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(docs).collect() == [] and first_of_groups(docs).collect() == []
+
+
+def test_copies_made_of_common_passages(spark):
+    """Made-up pages of 5 out of 40 passages: each passage is on many pages that
+    have little else in common, and only the edited copies are near."""
+    rng = random.Random(3)
+    passages = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(60)) for _ in range(40)]
+    pages = [" ".join(rng.sample(passages, 5)) for _ in range(1500)]
+    for i in range(1400, 1500):
+        copy = pages[i].split()
+        copy[rng.randrange(len(copy))] = "edited"
+        pages.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string")
+    component = {r["id"]: r["component_id"] for r in near_duplicates(docs).collect()}
+    assert [i for i in range(1400, 1500) if component[100 + i] != component[i]] == []
