@@ -1,12 +1,15 @@
 """Licence scans by canonical digest.
 
-Texts are brought to one form (case, punctuation, copyright lines and
-spellings don't matter), and the digest of the whole form is looked up among
+Texts are brought to one form (case, punctuation, titles, copyright
+lines and spellings don't matter), and the digest of the whole form is looked up among
 those of known licences and notices.
 """
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +49,29 @@ KNOWN_TEXTS = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Licensed under CC0 1.0."),
 ]
-COPYRIGHT_LINE = r"(?im)^[ \t#*/;-]*+(copyright\b|\(c\)|©|all rights reserved)[^\n]*$"
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """The licences in ``license_texts``, also without the appendix on how to
+    apply them and, for the short ones, without numbers before the conditions."""
+    found = []
+    for file in sorted(files("rivulet.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        found += [(name, text), (name, terms + end), (name, terms)] if end else [(name, text)]
+        if name.startswith("BSD"):
+            found.append((name, re.sub(r"(?m)^\d\. ", "", text)))
+    return found
+
+
+KNOWN_TEXTS += full_texts()
+#: Lines that name a holder or a year, not those of a wrapped sentence about copyright.
+COPYRIGHT_LINE = (r"(?im)^[ \t#*/;-]*+(copyright\b(?![ \t]+(notices?|holders?|owners?|laws?|licen[cs]es?|licensed|statements?|interests?|disclaimers?|"
+                  r"treaty|permission|and|or|in|on|to|the software|is|of|for|by|as|can|will|doctrines?|status|resulting|rights?)\b)(?=[ \t]*[^\s.,;])|"
+                  r"\(c\)(?![ \t]+(you|under)\b)|©|all rights reserved)[^\n]*$")
+#: Titles above texts that don't hold one themselves.
+TITLE_LINE = (r"(?im)^[ \t#*/;-]*+(the )?(mit|isc|((new|modified|revised|simplified) )?bsd|(bsd )?[23][- ]clause( bsd)?) licen[cs]e"
+              r"( \((mit|isc|mit/x11)\))?:?[ \t\r]*$")
 #: Spellings that mean the same.
 SPELLINGS = [("licence", "license"), ("sub license", "sublicense"), ("non commercial", "noncommercial"),
              ("non infringement", "noninfringement"), ("https", "http"), ("merchantibility", "merchantability")]
@@ -54,7 +79,7 @@ SPELLINGS = [("licence", "license"), ("sub license", "sublicense"), ("non commer
 
 def canonical(text: Column) -> Column:
     """The form of a text in which equal licences are equal."""
-    words = F.trim(F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT_LINE, " ")), r"[^\p{L}\p{N}]+", " "))
+    words = F.trim(F.regexp_replace(F.lower(F.regexp_replace(F.regexp_replace(text, COPYRIGHT_LINE, " "), TITLE_LINE, " ")), r"[^\p{L}\p{N}]+", " "))
     for spelling, common in SPELLINGS:
         words = F.replace(words, F.lit(spelling), F.lit(common))
     return words

@@ -1,5 +1,6 @@
 import hashlib
 import math
+import textwrap
 
 import numpy as np
 import pytest
@@ -69,3 +70,15 @@ def test_licenses_in_any_spelling(spark):
             (3, "Prose.\n  * Licensed under CC BY-4.0!\nMore."), (4, "Not released under the MIT License."), (5, None), (6, ""), (7, "Copyright 2020"), (2, "released under the mit licence")]
     found = licensed_texts(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted(tuple(r) for r in found.collect()) == [(1, "MIT", "text"), (2, "MIT", "line"), (2, "MIT", "text"), (3, "CC-BY-4.0", "line")]
+
+
+def test_ordinary_license_files(spark):
+    """Whole licence files: with a title and a holder, wrapped at any width."""
+    titles = {"MIT": "MIT License", "ISC": "ISC License", "BSD-2-Clause": "BSD 2-Clause License", "BSD-3-Clause": "BSD 3-Clause License"}
+    texts = [(name, text) for name, text in KNOWN_TEXTS if len(text) > 500]
+    files = [(name, f"{titles[name]}\n\nCopyright (c) 2020 Somebody\n\n{textwrap.fill(text, width)}") for name, text in texts if name in titles
+             for width in range(40, 100)] + [(name, text) for name, text in texts if name not in titles]
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", *titles} <= {name for name, _ in files}
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(files)], "doc_id long, text string")
+    found = {(r["id"], r["license"]) for r in licensed_texts(docs).where("scope = 'text'").collect()}
+    assert found == {(i, name) for i, (name, _) in enumerate(files)}
