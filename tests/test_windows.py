@@ -76,14 +76,17 @@ def _clicks_root(spark, tmp_path, events):
     return write_tables(spark, tmp_path, {"click_feed": lines})
 
 
-def test_late_click_joins_two_sessions(spark, tmp_path):
-    root = _clicks_root(spark, tmp_path, [("ines", "09:00:00"), ("omar", "09:01:30"), ("ines", "09:03:30"), ("ines", "09:11:00"),
-                                          ("omar", "09:20:00"), ("ines", "09:07:15"), ("ines", "09:30:00")])
-    got = sorted((r.key, r.session_start.strftime("%H:%M"), r.session_end.strftime("%H:%M"), r.n)
-                 for r in feeds.click_sessions(spark, root).collect())
-    assert got == [("ines", "09:00", "09:11", 4), ("ines", "09:30", "09:30", 1), ("omar", "09:01", "09:01", 1), ("omar", "09:20", "09:20", 1)]
-    stats = {r.key: (r.sessions, r.clicks, r.longest_ms) for r in feeds.session_stats_per_user(spark, root).collect()}
-    assert stats == {"ines": (2, 5, 660_000), "omar": (2, 2, 0)}
+def test_late_clicks_close_gaps(spark, tmp_path):
+    """Three bursts of one user become one session when late clicks fill both gaps, and two when they fill one."""
+    bursts = [("pia", t) for t in ("14:00:10", "14:02:00", "14:10:30", "14:19:00", "14:19:45")]
+    fillers = [("pia", "14:15:00"), ("pia", "14:06:20")]
+    found = []
+    for late in range(3):
+        root = _clicks_root(spark, tmp_path, bursts + fillers[:late])
+        found.append(sorted((r.session_start.strftime("%H:%M:%S"), r.n) for r in feeds.click_sessions(spark, root).collect()))
+    assert found == [[("14:00:10", 2), ("14:10:30", 1), ("14:19:00", 2)], [("14:00:10", 2), ("14:10:30", 4)], [("14:00:10", 7)]]
+    stats = feeds.session_stats_per_user(spark, root).first()
+    assert (stats.key, stats.sessions, stats.clicks, stats.longest_ms) == ("pia", 1, 7, 1_175_000)
 
 
 def test_session_gap_boundary(spark, tmp_path):
