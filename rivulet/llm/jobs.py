@@ -12,6 +12,7 @@ from rivulet.llm.mixing import n_words, with_copies
 from rivulet.llm.near_duplicates import near_duplicates
 from rivulet.llm.packing import packed
 from rivulet.llm.quality import with_quality
+from rivulet.llm.sharding import with_places
 from rivulet.llm.token_counts import token_counts
 from rivulet.llm.token_files import read_token_checksums, write_token_files
 from rivulet.llm.vector_search import top_inner_products
@@ -74,3 +75,13 @@ def document_token_counts(spark: SparkSession, root: str, limit: int = 4096) ->
     """Bytes and tokens of each document, and whether it exceeds ``limit`` tokens."""
     counted = token_counts(documents(spark, root)).withColumnRenamed("id", "doc_id")
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Documents in 24 shards with near equal numbers of bytes; a text needs
+    eight more for its length. Equal texts are neighbours."""
+    docs = documents(spark, root).select("doc_id", F.crc32("text").alias("text_crc32"), F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes"),
+                                         F.xxhash64("text").alias("text_hash"))
+    placed = with_places(docs, F.col("bytes") + 8, F.col("text_hash"), shards=24)
+    return placed.select("doc_id", "place.size", "text_crc32", F.lit("bytes").alias("law"), "place.shard", "place.slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
