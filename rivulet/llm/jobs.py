@@ -61,8 +61,12 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def training_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """Documents packed into sequences of 4,096 words; copies are kept apart."""
-    return packed(documents(spark, root), n_words(F.col("text")), F.xxhash64("text")).withColumnRenamed("id", "doc_id")
+    """Documents packed into sequences of 4,096 words; those that share 80% of
+    their five-word shingles, directly or through others, are kept apart."""
+    docs = documents(spark, root)
+    groups = near_duplicates(docs).select(F.col("id").alias("doc_id"), F.col("component_id").alias("cluster"))
+    sized = docs.select("doc_id", "source", n_words(F.col("text")).alias("n_words"))
+    return packed(sized.join(groups.dropDuplicates(["doc_id"]), "doc_id", "left"), F.col("n_words"), F.col("cluster")).withColumnRenamed("id", "doc_id")
 
 
 def token_file_checksums(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,6 @@ the text switches languages. A text's language is that of most of its words.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,8 +24,7 @@ UNKNOWN = "und"
 FEATURE_BITS = 17
 NO_FEATURE = 1 << FEATURE_BITS
 RUNS = (2, 3, 4)
-LETTER = re.compile(r"[^\W\d_]")
-#: The model learns from at most so many texts of each language, none longer than this.
+#: The model learns from at most so many texts of each language, and from a stretch of so many characters of a longer one.
 TEXTS_PER_LANGUAGE, LONGEST_TEXT = 150, 10_000
 #: Training joins stretches of so many words from texts of different languages.
 LEAST_STRETCH, MOST_STRETCH = 5, 60
@@ -35,6 +33,10 @@ CHUNK_WORDS, ROUNDS, RATE = 8_192, 6, 0.3
 SCALE_EVERY = 16
 
 
+def has_letter(word: str) -> bool:
+    return word.isalpha() or any(map(str.isalpha, word))
+
+
 def features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Feature numbers by byte, with ``NO_FEATURE`` where a run would leave its
     word, and the place at which each word begins."""
@@ -173,7 +175,7 @@ class Labeller:
 
     def score_new(self, words: list[bytes]) -> None:
         self.scores = np.concatenate([self.scores, self.model.scores(*features(words))])
-        self.letters = np.r_[self.letters, [LETTER.search(w.decode()) is not None for w in words]]
+        self.letters = np.r_[self.letters, [has_letter(w.decode()) for w in words]]
 
     def words(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Each word's probability for each language, and whether it has a letter."""
@@ -203,17 +205,19 @@ def learn_languages(docs: DataFrame, learn_from: Column | None = None, id_column
     """A model of the languages in ``docs``, fitted on at most
     ``TEXTS_PER_LANGUAGE`` texts of each that ``learn_from`` allows (all, if it is
     not given). Without labelled texts the model knows no language."""
-    usable = (docs if learn_from is None else docs.where(learn_from)).where(F.col(lang_column).isNotNull() & (F.length(text_column) <= LONGEST_TEXT) & F.col(id_column).isNotNull())
+    usable = (docs if learn_from is None else docs.where(learn_from)).where(F.col(lang_column).isNotNull() & F.col(text_column).isNotNull() & F.col(id_column).isNotNull())
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     chosen = usable.select(F.col(id_column).alias("id"), F.col(lang_column).alias("lang")).withColumn(
         "place", F.row_number().over(order)).where(F.col("place") <= TEXTS_PER_LANGUAGE).select("id")
     ids = sorted(row["id"] for row in chosen.collect())
-    sample = usable.where(F.col(id_column).isin(ids)).select(F.col(id_column), F.col(lang_column), F.col(text_column)).collect()
+    room = F.greatest(F.length(text_column) - LONGEST_TEXT, F.lit(0)) + 1
+    stretch = F.substr(text_column, F.pmod(F.xxhash64(F.col(id_column)), room).cast("int") + 1, F.lit(LONGEST_TEXT))
+    sample = usable.where(F.col(id_column).isin(ids)).select(F.col(id_column), F.col(lang_column), stretch).collect()
     sample.sort(key=lambda row: tuple(map(str, row)))
     if not sample:
         return LanguageModel([])
     languages = sorted({lang for _, lang, _ in sample})
-    texts = [[w.encode() for w in text.split() if LETTER.search(w)] for _, _, text in sample]
+    texts = [[w.encode() for w in text.split() if has_letter(w)] for _, _, text in sample]
     return LanguageModel(languages).learn(texts, [languages.index(lang) for _, lang, _ in sample])
 
 

@@ -1,18 +1,20 @@
 """Quality rules: texts whose make-up is far from that of their peers.
 
-Four rates describe each text. For each language and source, the centre and
-covariance of the three quarters of its texts that lie closest together are
-estimated (minimum covariance determinant), and texts far from the centre by
-Mahalanobis distance are rejected. Junk can't shift the estimates as long as it
-is less than a quarter of a group.
+Four rates describe each text. For each language, and for each source within
+it, the centre and covariance of the three quarters of the texts that lie
+closest together are estimated (minimum covariance determinant), and texts far
+from the centre by Mahalanobis distance are rejected. Junk can't shift the
+estimates as long as it is less than a quarter of a group.
+
+The fewer texts a source has in a language, the more its estimates lean on
+those of the whole language, and the spread of a rare language leans on that
+of all: there is no size at which a group begins to be judged differently.
 """
 
 from __future__ import annotations
 
-import json
-
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,10 +29,12 @@ LEAST_SPREAD = (40, 60, 25, 60)
 COVERED, CONSISTENCY = 0.75, 1.486
 #: Concentration steps after the start from medians.
 STEPS = 3
-#: Smaller groups are judged together.
-LEAST_GROUP = 200
+#: The wider group counts like so many texts of the smaller one.
+WIDER_TEXTS = 200
 #: Squared distance beyond which a text is rejected; a normal variable is beyond it once in two hundred thousand texts.
 LARGEST_DISTANCE = 30.0
+#: Estimates of at most so many groups (some 200 bytes each) are sent to all executors.
+BROADCAST_GROUPS = 200_000
 
 
 def rates(counts: str) -> list[Column]:
@@ -49,33 +53,56 @@ def squared_distance(centre: str = "centre", precision: str = "precision") -> Co
     return sum(terms[1:], terms[0])
 
 
-def as_table(df: DataFrame, estimates: dict[str, tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """Centre and inverse covariance of each group, one row each."""
-    centres = [c.tolist() for c, _ in estimates.values()]
-    inverse = [np.linalg.inv(s).ravel().tolist() for _, s in estimates.values()]
-    return df.sparkSession.createDataFrame(pa.table({
-        "peers": pa.array(estimates, pa.string()), "centre": pa.array(centres, pa.list_(pa.float64())),
-        "precision": pa.array(inverse, pa.list_(pa.float64()))}))
+def inverse(covariance: str) -> Column:
+    n = len(LEAST_SPREAD)
+
+    @F.pandas_udf("array<double>")
+    def inverted(rows: pd.Series) -> pd.Series:
+        return pd.Series(list(np.linalg.inv(np.array(rows.tolist(), float).reshape(len(rows), n, n)).reshape(len(rows), n * n)))
+
+    return inverted(covariance)
 
 
-def robust_estimates(rated: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Centre and covariance for each value of ``peers``, from ``rated(peers,
-    r0, r1, ...)``. One row for each group reaches this process."""
+def robust_estimates(rated: DataFrame) -> DataFrame:
+    """``(peers, texts, centre, covariance)`` for each value of ``peers`` in
+    ``rated(peers, r0, r1, ...)``."""
     n = len(LEAST_SPREAD)
-    least = np.diag(np.square(LEAST_SPREAD, dtype=float))
-    medians = rated.groupBy("peers").agg(*(F.percentile(f"r{i}", F.lit(0.5)).alias(f"m{i}") for i in range(n)))
-    estimates = {row["peers"]: (np.array(row[1:], float), least) for row in medians.collect()}
+    least = [float(LEAST_SPREAD[i] ** 2 if i == j else 0) for i in range(n) for j in range(n)]
+    estimates = rated.groupBy("peers").agg(F.array(*(F.percentile(f"r{i}", F.lit(0.5)) for i in range(n))).alias("centre")).withColumn(
+        "covariance", F.array(*map(F.lit, least)))
     for _ in range(STEPS):
-        placed = rated.join(as_table(rated, estimates), "peers").withColumn("off", F.ceil(16 * F.log1p(squared_distance())))
-        within = placed.groupBy("peers").agg(F.percentile("off", F.lit(COVERED)).alias("most")).collect()
-        most = rated.sparkSession.createDataFrame(pa.table({
-            "peers": pa.array([r["peers"] for r in within], pa.string()), "most": pa.array([r["most"] for r in within], pa.float64())}))
-        sums = [F.sum(f"r{i}") for i in range(n)] + [F.sum(F.col(f"r{i}") * F.col(f"r{j}")) for i in range(n) for j in range(n)]
-        for peers, rows, *found in placed.join(most, "peers").where("off <= most").groupBy("peers").agg(F.count("*"), *sums).collect():
-            centre = np.array(found[:n], float) / rows
-            covariance = np.array(found[n:], float).reshape(n, n) / rows - np.outer(centre, centre)
-            estimates[peers] = centre, CONSISTENCY * covariance + least
-    return estimates
+        known = stored(estimates.select("peers", "centre", inverse("covariance").alias("precision")), "estimates")
+        placed = rated.join(known, "peers").withColumn("off", F.ceil(16 * F.log1p(squared_distance())))
+        most = placed.groupBy("peers").agg(F.percentile("off", F.lit(COVERED)).alias("most"), F.count("*").alias("texts"))
+        means = [(F.sum(f"r{i}") / F.count("*")).alias(f"c{i}") for i in range(n)]  # of exact sums, whatever the order
+        products = [(F.sum(F.col(f"r{i}") * F.col(f"r{j}")) / F.count("*")).alias(f"p{i * n + j}") for i in range(n) for j in range(n)]
+        inside = placed.join(most, "peers").where("off <= most").groupBy("peers").agg(F.first("texts").alias("texts"), *means, *products)
+        covariance = [CONSISTENCY * (F.col(f"p{i * n + j}") - F.col(f"c{i}") * F.col(f"c{j}")) + least[i * n + j] for i in range(n) for j in range(n)]
+        estimates = inside.select("peers", "texts", F.array(*(f"c{i}" for i in range(n))).alias("centre"), F.array(*covariance).alias("covariance"))
+    return stored(estimates, "estimates")
+
+
+def leaning(own: Column, wider: Column, texts: Column) -> Column:
+    """``own`` (an array) between itself and ``wider``, by its number of texts."""
+    return F.zip_with(own, wider, lambda a, b: (texts * a + WIDER_TEXTS * b) / (texts + WIDER_TEXTS))
+
+
+def peer_estimates(rated: DataFrame) -> DataFrame:
+    """``(group, centre, precision)`` for each ``group`` of ``rated(language, group,
+    r0, r1, ...)``."""
+    own_rates = [f"r{i}" for i in range(len(LEAST_SPREAD))]
+    both = rated.select(F.explode(F.array("language", "group")).alias("peers"), *own_rates)
+    estimates = robust_estimates(both)
+    of_group = rated.select("language", "group").distinct().join(estimates.withColumnRenamed("peers", "group"), "group")
+    of_language = estimates.join(rated.select(F.col("language").alias("peers")).distinct(), "peers").select(
+        F.col("peers").alias("language"), *(F.col(c).alias(f"wider_{c}") for c in ("texts", "centre", "covariance")))
+    usual = of_language.agg(*(F.sum(F.col("wider_texts") * F.col("wider_covariance")[i]) / F.sum("wider_texts") for i in range(len(own_rates) ** 2))).first()
+    of_language = of_language.withColumn("wider_covariance", leaning(
+        F.col("wider_covariance"), F.array(*(F.lit(v).cast("double") for v in usual)), F.col("wider_texts")))
+    joined = of_group.join(of_language, "language").select(
+        "group", leaning(F.col("centre"), F.col("wider_centre"), F.col("texts")).alias("centre"),
+        leaning(F.col("covariance"), F.col("wider_covariance"), F.col("texts")).alias("covariance"))
+    return stored(joined.select("group", "centre", inverse("covariance").alias("precision")), "peer-estimates")
 
 
 def with_quality(docs: DataFrame, text_column: str = "text", lang_column: str = "lang", source_column: str = "source",
@@ -86,8 +113,8 @@ def with_quality(docs: DataFrame, text_column: str = "text", lang_column: str =
     from the text's peers) and ``kept``.
 
     Null and empty texts have no words and fail. Null languages and sources
-    form groups like any other value; groups of fewer than 200 texts are
-    judged together. Texts that fail the base rules don't enter the estimates.
+    form groups like any other value. Texts that fail the base rules don't
+    enter the estimates.
     If ``docs`` has a column ``quality``, the new one is called ``quality_1``
     and so on.
     """
@@ -95,18 +122,17 @@ def with_quality(docs: DataFrame, text_column: str = "text", lang_column: str =
     counted = stored(with_text_counts(docs, text_column, name), "text-counts")
     failed = (F.col(f"{name}.n_words") < least_words) | (
         100 * F.col(f"{name}.n_repeat_words") > most_repeated_percent * F.col(f"{name}.n_words"))
-    group = F.to_json(F.struct(F.col(lang_column).cast("string").alias("lang"), F.col(source_column).cast("string").alias("source")))
-    rated = counted.where(~failed).select(group.alias("group"), *(r.alias(f"r{i}") for i, r in enumerate(rates(name))))
-    sizes = {row["group"]: row["count"] for row in rated.groupBy("group").count().collect()}
-    pooled = json.dumps("small groups")
-    peers = {g: g if n >= LEAST_GROUP else pooled for g, n in sizes.items()}
-    peers_of = docs.sparkSession.createDataFrame(pa.table({"group": pa.array(peers, pa.string()), "peers": pa.array(peers.values(), pa.string())}))
-    estimates = as_table(docs, robust_estimates(rated.join(peers_of, "group")))
+    lang, source = F.col(lang_column).cast("string").alias("lang"), F.col(source_column).cast("string").alias("source")
+    group = F.to_json(F.struct(lang, source, F.lit(True).alias("one_source")))
+    rated = stored(counted.where(~failed).select(F.to_json(F.struct(lang)).alias("language"), group.alias("group"),
+                                                 *(r.alias(f"r{i}") for i, r in enumerate(rates(name)))), "text-rates")
+    estimates = peer_estimates(rated)
+    if estimates.count() <= BROADCAST_GROUPS:
+        estimates = F.broadcast(estimates)
 
     judged = counted.select(
         F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(name).alias("counts"), group.alias("group"), failed.alias("base_failed"),
-        *(r.alias(f"r{i}") for i, r in enumerate(rates(name)))).join(
-        F.broadcast(peers_of.join(estimates, "peers")), "group", "left")  # one row for each language and source
+        *(r.alias(f"r{i}") for i, r in enumerate(rates(name)))).join(estimates, "group", "left")
     distance = squared_distance()
     kept = ~F.col("base_failed") & (distance <= LARGEST_DISTANCE)
     return judged.select("row.*", F.struct("counts.*", "base_failed", distance.alias("distance"), kept.alias("kept")).alias(name))

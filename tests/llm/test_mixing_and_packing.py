@@ -1,3 +1,5 @@
+import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -41,6 +43,8 @@ def test_sequences_hold_every_piece_without_conflicts(spark):
     found = packed(docs, n_words(F.col("text")), F.xxhash64("text"), capacity=100, per_source=2).collect()
     assert Counter((r["id"], r["size"]) for r in found) == Counter(
         (i, min(100, len(words(t)) - at)) for i, t, *_ in rows for at in range(0, len(words(t)), 100))
+    total = sum(len(words(t)) for _, t, *_ in rows)
+    others = {source: 1 - sum(len(words(row[1])) for row in rows if row[3] == source) / total for source in {row[3] for row in rows}}
     by_id = {(row[0], row[1]): row for row in rows}
     bins = defaultdict(list)
     for r in found:
@@ -49,7 +53,15 @@ def test_sequences_hold_every_piece_without_conflicts(spark):
         assert sum(r["size"] for r in held) <= 100
         sure = [next(row for key, row in by_id.items() if key[0] == r["id"]) for r in held if r["id"] not in (None, 5)]
         assert len({row[1] for row in sure}) == len(sure)
-        assert max(Counter(row[3] for row in sure).values(), default=0) <= 2
+        assert all(n <= math.ceil(2 / others[source] ** 2) for source, n in Counter(row[3] for row in sure).items())
     # No two sequences of one shard would fit into one, were it not for conflicts.
     assert len(bins) <= 1.5 * sum(r["size"] for r in found) / 100 + len(rows) / 4
     assert packed(docs.limit(0), n_words(F.col("text")), F.xxhash64("text")).collect() == []
+
+
+def test_sequences_are_full_with_one_source(spark):
+    rng = random.Random(1)
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("only").alias("source"), F.lit(1).alias("one")).join(
+        spark.createDataFrame([(i, int(10 ** rng.uniform(0.5, 3.5))) for i in range(6000)], "doc_id long, size long"), "doc_id")
+    found = packed(docs, F.col("size"), F.col("doc_id")).agg(F.sum("size"), F.count_distinct("shard", "bin")).first()
+    assert found[0] / found[1] > 0.9 * 4096

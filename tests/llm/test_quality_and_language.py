@@ -1,10 +1,12 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from rivulet.llm.language import UNKNOWN, Labeller, learn_languages, with_language
-from rivulet.llm.quality import with_quality
+from rivulet.llm.quality import CONSISTENCY, LEAST_SPREAD, STEPS, robust_estimates, with_quality
 from rivulet.llm.words import Texts
 from tests.llm.rows import SCHEMA, corpus, words
 
@@ -39,6 +41,35 @@ def test_junk_is_far_from_its_peers(spark):
     assert with_quality(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+@pytest.mark.parametrize("texts", [3, 150, 199, 200, 250])
+def test_a_rare_language_is_judged_by_its_own_texts(spark, texts):
+    """Made-up texts: many of short words in several sources, few of long words in one."""
+    rng = random.Random(3)
+
+    def text(least, most):
+        return " ".join("".join(rng.choices("abcdefgh", k=rng.randint(least, most))) for _ in range(80))
+
+    common = [(i, text(1, 9), "x", f"s{i % 7}", "m", "q", 7) for i in range(1000)]
+    rare = [(5000 + i, text(12, 20), "y", "s1", "m", "q", 7) for i in range(texts)]
+    judged = with_quality(spark.createDataFrame(common + rare, SCHEMA)).select("doc_id", "quality_1.kept").collect()
+    assert [i for i, kept in judged if not kept] == []
+
+
+def test_estimates_equal_brute_force(spark):
+    """The concentration steps on whole arrays; a fifth of the made-up rows is junk."""
+    rng = np.random.default_rng(1)
+    rates = np.round(np.r_[rng.normal(1500, 50, (400, 4)), rng.normal(4000, 50, (100, 4))]).astype(int)
+    least = np.diag(np.square(LEAST_SPREAD, dtype=float))
+    centre, covariance = np.median(rates, axis=0), least
+    for _ in range(STEPS):
+        off = np.ceil(16 * np.log1p(np.einsum("ij,jk,ik->i", rates - centre, np.linalg.inv(covariance), rates - centre)))
+        inside = rates[off <= np.quantile(off, 0.75)]
+        centre, covariance = inside.mean(axis=0), CONSISTENCY * np.cov(inside.T, bias=True) + least
+    found = robust_estimates(spark.createDataFrame([("a", *map(int, r)) for r in rates], "peers string, r0 long, r1 long, r2 long, r3 long")).first()
+    assert found["texts"] == 500 and np.allclose(found["centre"], centre) and np.allclose(np.reshape(found["covariance"], (4, 4)), covariance)
+    assert abs(centre - 1500).max() < 20
+
+
 def two_languages(n):
     """Made-up languages that differ in letters and word ends."""
     rng = random.Random(2)
@@ -66,3 +97,31 @@ def test_words_of_switched_text(spark):
 def test_without_labels_no_language_is_known(spark):
     docs = spark.createDataFrame([(1, "some words", None, "b", "m", "q", 7)], SCHEMA)
     assert [r["language"]["lang"] for r in with_language(docs, learn_languages(docs)).collect()] == [UNKNOWN]
+
+
+def test_a_language_of_long_texts_is_learned(spark):
+    word, rows = two_languages(100)
+    long = [(2000 + i, "½ " + " ".join("".join(random.Random(i * j).choices("uvwx", k=5)) for j in range(4000)), "z", "b", "m", "q", 7) for i in range(1, 6)]
+    docs = spark.createDataFrame(rows + long + rows[:5], SCHEMA)
+    model = learn_languages(docs)
+    asked = spark.createDataFrame([(1, long[0][1], "LANG"), (2, "10 ½ 2² Ⅷ", "LANG"), (3, word["y"]() * 3, "LANG")], "doc_id long, text string, language string")
+    found = with_language(asked, model)
+    assert found.columns[-1] == "language_1" and [r["language_1"]["lang"] for r in found.orderBy("doc_id").collect()] == ["z", UNKNOWN, "y"]
+    assert with_language(asked.limit(0), learn_languages(docs.limit(0))).collect() == []
+
+
+def test_messages_equal_a_plain_forward_backward():
+    """Probabilities of labels in a row, from all ways to label it."""
+    from itertools import product
+
+    from rivulet.llm.language import chain, marginals
+
+    rng = np.random.default_rng(2)
+    scores, transitions = rng.normal(size=(7, 3)), rng.normal(size=(3, 3))
+    first = np.arange(7) == 4
+    first[0] = True
+    expected = np.zeros((7, 3))
+    for labels in product(range(3), repeat=7):
+        steps = sum(transitions[a, b] for i, (a, b) in enumerate(zip(labels, labels[1:])) if not first[i + 1])
+        expected[np.arange(7), labels] += np.exp(scores[np.arange(7), labels].sum() + steps)
+    assert np.allclose(marginals(*chain(scores, transitions, first)), expected / expected.sum(axis=1, keepdims=True))
