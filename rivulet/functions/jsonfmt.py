@@ -21,7 +21,7 @@ _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 _INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT)"
 _NUMBER_TEXT = r"^\s*([+-]?[0-9]+)(\.[0-9]+)?\s*$"
 _JSON_NUMBER = r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?"
-_END = "end of document"
+_LIST = "_json_list"
 _DOC = "_json_doc"
 _KEYS = "_json_keys"
 _TYPES = "_json_types"
@@ -34,21 +34,19 @@ def _field_type(v: Column, name: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
 
 
-def _whole_document(text: Column) -> Column:
-    """The variant in ``text``, or null if anything but blank space follows it.
-    The parser stops after one value, so the text is read as the first element
-    of a list whose second marks the end."""
-    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
-    return F.when(F.try_variant_get(both, "$[1]", "string") == _END, F.variant_get(both, "$[0]", "variant"))
-
-
 def _literal(text: Column, name: str) -> Column:
     """A top-level number as it is written, which parsing doesn't keep."""
     return F.nullif(F.regexp_extract(text, rf'"{name}"\s*:\s*({_JSON_NUMBER})', 1), F.lit(""))
 
 
 def _with_document(df: DataFrame, text: Column, names: list[str], keys: bool) -> DataFrame:
-    staged = df.withColumn(_DOC, _whole_document(text))
+    """Add the parsed document in ``text``, null if anything but blank space
+    follows it. The parser stops after one value, so the text is read as the
+    first element of a list whose second marks the end: the text's own hash,
+    which it can't hold."""
+    end = F.xxhash64(text).cast("string")
+    staged = df.withColumn(_LIST, F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), end, F.lit('"]'))))
+    staged = staged.withColumn(_DOC, F.when(F.try_variant_get(_LIST, "$[1]", "string") == end, F.variant_get(_LIST, "$[0]", "variant")))
     if keys:
         staged = staged.withColumn(_KEYS, F.json_object_keys(text))
     return staged.withColumn(_TYPES, F.struct(*[_field_type(F.col(_DOC), n).alias(n) for n in names]))

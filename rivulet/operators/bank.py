@@ -64,19 +64,19 @@ def time_regressions(counted: DataFrame, splits: list[float] | None = None) -> D
         "seq", "key", F.col("event_time").alias("time"), "latest_time", behind.cast("long").alias("behind_ms"))
 
 
-def balance_changelog(counted: DataFrame, splits: list[float] | None = None) -> DataFrame:
-    """The balance state after each counted deposit, in ``seq`` order per key."""
-    out = running(
-        counted,
-        ["key"],
-        ["seq"],
-        [
-            Running("count", "count", F.lit(1)),
-            Running("balance", "sum", F.col("amount").cast("long")),
-            Running("latest", "max", F.col("event_time")),
-        ],
-        splits=splits,
-    )
+def balance_state() -> list[Running]:
+    """What makes up an account's state after some deposits."""
+    return [
+        Running("count", "count", F.lit(1)),
+        Running("balance", "sum", F.col("amount").cast("long")),
+        Running("latest", "max", F.col("event_time")),
+    ]
+
+
+def balance_changelog(counted: DataFrame, splits: list[float] | None = None, carried: DataFrame | None = None) -> DataFrame:
+    """The balance state after each counted deposit, in ``seq`` order per key,
+    from the state ``carried`` on."""
+    out = running(counted, ["key"], ["seq"], balance_state(), splits=splits, carried=carried)
     return out.select("seq", "key", F.col("count").cast("long"), F.col("balance").cast("long"),
                       instant_text(F.col("latest")).alias("time"))
 

@@ -129,6 +129,24 @@ def _combine(kind: str, before: Column, within: Column) -> Column:
     return F.coalesce(within, before)
 
 
+def _continued(rows: DataFrame, keys: list[str], aggs: list[Running], carried: DataFrame, how: str = "left") -> DataFrame:
+    """Combine each row's aggregates with those carried for its key."""
+    before = carried.select(*[F.col(k).alias(f"_scan_k_{k}") for k in keys], *[F.col(a.name).alias(f"_scan_b_{a.name}") for a in aggs])
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_scan_k_{k}"))
+    joined = rows.join(before, cond, how)
+    own = [F.col(c) for c in rows.columns if c not in {a.name for a in aggs}]
+    return joined.select(*own, *[_combine(a.kind, F.col(f"_scan_b_{a.name}"), F.col(a.name)).alias(a.name) for a in aggs])
+
+
+def carried_on(df: DataFrame, keys: list[str], order: list[str], aggs: list[Running], carried: DataFrame) -> DataFrame:
+    """``keys`` and one column per aggregate: where :func:`running` ends for each
+    key of ``df``, for the rows that come later to start from."""
+    ends = df.groupBy(*keys).agg(*[_summary(a.kind, a.column, [F.col(c) for c in order]).alias(a.name) for a in aggs])
+    return _continued(ends, keys, aggs, carried)
+
+
 def running(
     df: DataFrame,
     keys: list[str],
@@ -138,6 +156,7 @@ def running(
     inclusive: bool = True,
     splits: list[float] | None = None,
     bucket_rows: int | None = None,
+    carried: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per :class:`Running` aggregate, computed per ``keys`` in
     ``order`` (lexicographic; the first column must be numeric or a timestamp
@@ -148,7 +167,12 @@ def running(
     cheaper source such as the raw table's ``seq`` column); otherwise they are
     computed from ``df``, which costs a count and, above one bucket, a
     quantile pass.
+
+    ``carried`` holds what earlier rows than those of ``df`` amount to, as
+    :func:`carried_on` returns it: ``keys`` and one column per aggregate.
     """
+    if carried is not None:
+        return _continued(running(df, keys, order, aggs, inclusive=inclusive, splits=splits, bucket_rows=bucket_rows), keys, aggs, carried)
     if splits is None:
         splits = range_bucket_splits(df, order[0], bucket_rows)
     frame_end = Window.currentRow if inclusive else -1

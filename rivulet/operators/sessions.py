@@ -53,6 +53,18 @@ def sessions(df: DataFrame, key: str = "key", time_col: str = "event_time", tie:
     )
 
 
+def merged_sessions(parts: DataFrame, key: str = "key", gap_ms: int = FIVE_MINUTES_MS) -> DataFrame:
+    """Join sessions (``key, session_start, session_end, n``) that lie no further
+    apart than ``gap_ms``, as those of one key found in different batches may."""
+    spans = parts.select(key, "n", ts_to_millis(F.col("session_start")).alias("t"), ts_to_millis(F.col("session_end")).alias("_end"))
+    order = ["t", "_end"]
+    seen = running(spans, [key], order, [Running("_reached", "max", F.col("_end"))], inclusive=False)
+    begins = F.col("_reached").isNull() | ((F.col("t") - F.col("_reached")) > F.lit(gap_ms))
+    placed = running(seen, [key], order, [Running("_start", "max", F.when(begins, F.col("t")))])
+    return placed.groupBy(key, "_start").agg(F.max("_end").alias("_end"), F.sum("n").alias("n")).select(
+        key, F.timestamp_millis("_start").alias("session_start"), F.timestamp_millis("_end").alias("session_end"), "n")
+
+
 def session_stats(sessions_df: DataFrame, key: str = "key") -> DataFrame:
     """Per key: ``sessions``, ``clicks`` and ``longest_ms``."""
     length = F.unix_millis(F.col("session_end")) - F.unix_millis(F.col("session_start"))

@@ -45,20 +45,29 @@ def favourite_counts(votes: DataFrame) -> DataFrame:
     return named.join(counts, "colour", "left").select("colour", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
-def with_previous_colour(votes: DataFrame, splits: list[float] | None = None) -> DataFrame:
+def voter_state() -> list[Running]:
+    """A user's colour after some votes."""
+    return [Running("previous", "last", F.col("colour"))]
+
+
+def colour_state() -> list[Running]:
+    """A colour's count after some steps of :func:`colour_steps`."""
+    return [Running("n", "sum", F.col("d"))]
+
+
+def with_previous_colour(votes: DataFrame, splits: list[float] | None = None, carried: DataFrame | None = None) -> DataFrame:
     """Add ``previous``: the colour of the user's previous valid vote."""
-    return running(votes, ["user"], ["seq"], [Running("previous", "last", F.col("colour"))], inclusive=False, splits=splits)
+    return running(votes, ["user"], ["seq"], voter_state(), inclusive=False, splits=splits, carried=carried)
 
 
-def colour_count_changelog(votes: DataFrame, splits: list[float] | None = None) -> DataFrame:
-    """Every change to the per-colour counts of current favourites.
+def colour_steps(votes: DataFrame, splits: list[float] | None = None, carried: DataFrame | None = None) -> DataFrame:
+    """``seq, step, colour, d``: what each vote takes from a colour and adds to one.
 
-    A vote by a user who already had a colour emits (old colour, count after
-    subtracting one) as step 0 and then (new colour, count after adding one)
-    as step 1, even when both are equal; a first vote emits only step 1.
-    Columns ``seq, step, colour, n``.
+    A vote by a user who already had a colour gives (old colour, -1) as step 0
+    and then (new colour, +1) as step 1, even when both are equal; a first
+    vote gives only step 1.
     """
-    prev = with_previous_colour(votes, splits)
+    prev = with_previous_colour(votes, splits, carried)
     steps = F.when(
         F.col("previous").isNotNull(),
         F.array(
@@ -66,11 +75,21 @@ def colour_count_changelog(votes: DataFrame, splits: list[float] | None = None)
             F.struct(F.lit(1).alias("step"), F.col("colour").alias("c"), F.lit(1).alias("d")),
         ),
     ).otherwise(F.array(F.struct(F.lit(1).alias("step"), F.col("colour").alias("c"), F.lit(1).alias("d"))))
-    emitted = prev.select("seq", F.explode(steps).alias("e")).select("seq", "e.step", F.col("e.c").alias("colour"), "e.d")
-    out = running(emitted, ["colour"], ["seq", "step"], [Running("n", "sum", F.col("d"))], splits=splits)
+    return prev.select("seq", F.explode(steps).alias("e")).select("seq", "e.step", F.col("e.c").alias("colour"), "e.d")
+
+
+def counts_after(steps: DataFrame, splits: list[float] | None = None, carried: DataFrame | None = None) -> DataFrame:
+    """``seq, step, colour, n``: the count of the step's colour after it."""
+    out = running(steps, ["colour"], ["seq", "step"], colour_state(), splits=splits, carried=carried)
     return out.select("seq", F.col("step").cast("int"), "colour", F.col("n").cast("long"))
 
 
+def colour_count_changelog(votes: DataFrame, splits: list[float] | None = None) -> DataFrame:
+    """Every change to the per-colour counts of current favourites, the
+    subtraction before the addition: ``seq, step, colour, n``."""
+    return counts_after(colour_steps(votes, splits), splits)
+
+
 def vote_flips(votes: DataFrame, splits: list[float] | None = None) -> DataFrame:
     """Per user: valid ``votes``, ``changes`` (votes whose colour differs
     from the previous valid vote) and ``current`` colour."""

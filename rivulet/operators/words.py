@@ -28,10 +28,14 @@ def count_words(words: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def word_count_changelog(words: DataFrame, splits: list[float] | None = None) -> DataFrame:
+def word_state() -> list[Running]:
+    return [Running("n", "count", F.lit(1))]
+
+
+def word_count_changelog(words: DataFrame, splits: list[float] | None = None, carried: DataFrame | None = None) -> DataFrame:
     """After each occurrence, in (seq, pos) order, the word's count so far:
-    ``seq, pos, word, n``."""
-    out = running(words, ["word"], ["seq", "pos"], [Running("n", "count", F.lit(1))], splits=splits)
+    ``seq, pos, word, n``, from the counts ``carried`` on."""
+    out = running(words, ["word"], ["seq", "pos"], word_state(), splits=splits, carried=carried)
     return out.select("seq", F.col("pos").cast("int").alias("pos"), "word", F.col("n").cast("long"))
 
 

@@ -14,10 +14,13 @@ from rivulet.operators import retail as R
 from rivulet.plans import feeds, retail
 from rivulet.session import new_run_dir, use_utc
 from rivulet.sources.tables import read_log
+from rivulet.streaming import changelogs, windows
 from rivulet.streaming import jobs as J
+from rivulet.streaming.enrichment import enrich_purchases_stream
+from rivulet.streaming.runs import arrived_in_parts, log_chunks
 from rivulet.streaming.sinks import log_lines
 
-# Votes of the per-trigger job arrive in so many parts.
+# Logs of the per-trigger jobs arrive in so many parts.
 ARRIVALS = 3
 
 
@@ -65,8 +68,8 @@ def publish_atomic(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_through(spark: SparkSession, root: str) -> DataFrame:
     """Votes staged through an intermediate table and read back as a table."""
-    staged = J.stage_votes(spark, root, new_run_dir(spark, "stage_through"))
-    return J.read_staged_as_table(spark, staged)
+    staged = changelogs.stage_votes(spark, root, new_run_dir(spark, "stage_through"))
+    return changelogs.read_staged_as_table(spark, staged)
 
 
 def dedup_feed_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -74,6 +77,11 @@ def dedup_feed_lines(spark: SparkSession, root: str) -> DataFrame:
     return J.dedup_lines_stream(spark, root, new_run_dir(spark, "dedup_feed_lines"))
 
 
+def stream_dedup_retries(spark: SparkSession, root: str) -> DataFrame:
+    """Deposits without redeliveries, remembering each send for a day."""
+    return J.dedup_sends_stream(spark, root, new_run_dir(spark, "stream_dedup_retries"))
+
+
 # -- the applications ---------------------------------------------------------
 
 def word_count_job(spark: SparkSession, root: str) -> DataFrame:
@@ -81,7 +89,7 @@ def word_count_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def favourite_colour_job(spark: SparkSession, root: str) -> DataFrame:
-    counts = J.favourite_colour_stream(spark, root, new_run_dir(spark, "favourite_colour_job"))
+    counts = changelogs.favourite_colour_stream(spark, root, new_run_dir(spark, "favourite_colour_job"))
     return counts.latest(spark).select("colour", "n")
 
 
@@ -90,7 +98,7 @@ def bank_balance_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def purchase_enrichment_job(spark: SparkSession, root: str) -> DataFrame:
-    out = J.enrich_purchases_stream(spark, root, new_run_dir(spark, "purchase_enrichment_job"))
+    out = enrich_purchases_stream(spark, root, new_run_dir(spark, "purchase_enrichment_job"))
     return out.read(spark, "all").select("seq", "key", "purchase", "profile", "joined")
 
 
@@ -100,13 +108,13 @@ def pos_routing_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def invoice_window_job(spark: SparkSession, root: str) -> DataFrame:
-    """5-minute windows per record key from a stream of raw invoice lines,
-    kept current in an upsert output with one log line per window update;
-    lines are late once their partition's stream time is 24 hours past the
-    window's end."""
+    """5-minute windows per record key from a stream of raw invoice lines, kept
+    current. Every window update is a line of the output ``log``, and lines that
+    don't decode go to ``rejects``. Lines are late once their partition's
+    stream time is 24 hours past the window's end."""
     use_utc(spark)
-    work = new_run_dir(spark, "invoice_window_job")
-    return J.window_counts_stream(spark, root, work, "invoice_feed", 300_000, 86_400_000)
+    out = windows.window_counts_stream(spark, root, new_run_dir(spark, "invoice_window_job"), "invoice_feed", 300_000, 86_400_000)
+    return out.state(spark, "counts")
 
 
 def heartbeat_monitor_job(spark: SparkSession, root: str) -> DataFrame:
@@ -115,10 +123,10 @@ def heartbeat_monitor_job(spark: SparkSession, root: str) -> DataFrame:
     and then emits it once; one alert line per verdict goes to the log."""
     use_utc(spark)
     work = new_run_dir(spark, "heartbeat_monitor_job")
-    minutes = J.closed_windows_stream(spark, root, work, "heartbeat_feed", 60_000, 0, drop_at_bound=True)
+    minutes = windows.closed_windows_stream(spark, root, work, "heartbeat_feed", 60_000, 0, drop_at_bound=True)
     verdicts = minutes.withColumn("status", F.when(F.col("n") > 2, F.lit("alive")).otherwise(F.lit("failed")))
     alerts = verdicts.select(F.format_string("app %s partition %d minute %s: %s (%d beats)", "key", "partition",
-                                             "window_start", "status", "n").alias("log_line"))
+                                             F.col("window_start").cast("string"), "status", "n").alias("log_line"))
     log_lines(alerts)
     alerts.write.text(f"{work}/alerts")
     return verdicts
@@ -129,11 +137,17 @@ def window_final(spark: SparkSession, root: str) -> DataFrame:
     stream time passes window end plus the 2-minute grace."""
     use_utc(spark)
     work = new_run_dir(spark, "window_final")
-    return J.closed_windows_stream(spark, root, work, "invoice_feed", 300_000, 120_000, drop_at_bound=False)
+    return windows.closed_windows_stream(spark, root, work, "invoice_feed", 300_000, 120_000, drop_at_bound=False)
 
 
 def click_session_job(spark: SparkSession, root: str) -> DataFrame:
-    return feeds.click_sessions(spark, root)
+    """Clicks per user and session from a log that arrives in parts. The stream
+    writes each session once it is closed; those that are still open when the
+    input ends follow."""
+    work = new_run_dir(spark, "click_session_job")
+    arrivals = arrived_in_parts(spark, root, "click_feed", f"{work}/arrivals", ARRIVALS)
+    out = windows.click_sessions_stream(spark, arrivals, work, max_files=1)
+    return out.read(spark, "closed", windows.SESSIONS).unionByName(out.state(spark, "open"))
 
 
 # -- side outputs -------------------------------------------------------------
@@ -201,17 +215,17 @@ def export_json(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_window_updates(spark: SparkSession, root: str) -> DataFrame:
     work = new_run_dir(spark, "stream_window_updates")
-    return J.window_updates_stream(spark, root, work)
+    return J.window_updates_stream(spark, arrived_in_parts(spark, root, "invoice_feed", f"{work}/arrivals", ARRIVALS), work, max_files=1)
 
 
 def stream_watermark_windows(spark: SparkSession, root: str) -> DataFrame:
     work = new_run_dir(spark, "stream_watermark_windows")
-    return J.watermark_windows_stream(spark, root, work)
+    return J.watermark_windows_stream(spark, arrived_in_parts(spark, root, "invoice_feed", f"{work}/arrivals", ARRIVALS), work, max_files=1)
 
 
 def stream_closed_sessions(spark: SparkSession, root: str) -> DataFrame:
     work = new_run_dir(spark, "stream_closed_sessions")
-    return J.closed_sessions_stream(spark, root, work)
+    return J.closed_sessions_stream(spark, arrived_in_parts(spark, root, "click_feed", f"{work}/arrivals", ARRIVALS), work, max_files=1)
 
 
 def stream_colour_count_updates(spark: SparkSession, root: str) -> DataFrame:
@@ -222,15 +236,15 @@ def stream_colour_count_updates(spark: SparkSession, root: str) -> DataFrame:
     work = new_run_dir(spark, "stream_colour_count_updates")
     arrivals = f"{work}/arrivals"
     counts = None
-    for chunk in J.log_chunks(read_log(spark, root, "colour_votes"), ARRIVALS):
+    for chunk in log_chunks(read_log(spark, root, "colour_votes"), ARRIVALS):
         chunk.write.mode("append").parquet(f"{arrivals}/colour_votes.parquet")
-        counts = J.favourite_colour_stream(spark, arrivals, work)
+        counts = changelogs.favourite_colour_stream(spark, arrivals, work)
     return counts.updates(spark).select("batch_id", "colour", "n")
 
 
 def stream_heartbeat_alerts(spark: SparkSession, root: str) -> DataFrame:
     work = new_run_dir(spark, "stream_heartbeat_alerts")
-    return J.heartbeat_alerts_stream(spark, root, work)
+    return J.heartbeat_alerts_stream(spark, arrived_in_parts(spark, root, "heartbeat_feed", f"{work}/arrivals", ARRIVALS), work, max_files=1)
 
 
 # -- per-record changelogs and folds on a stream ------------------------------
@@ -238,19 +252,19 @@ def stream_heartbeat_alerts(spark: SparkSession, root: str) -> DataFrame:
 def stream_count_changelog(spark: SparkSession, root: str) -> DataFrame:
     """Each word's running count after every occurrence, from a stream."""
     work = new_run_dir(spark, "stream_count_changelog")
-    return J.word_changelog_stream(spark, root, work)
+    return changelogs.word_changelog_stream(spark, root, work)
 
 
 def stream_bank_balance_changelog(spark: SparkSession, root: str) -> DataFrame:
     """The balance state after every counted deposit, from a stream."""
     work = new_run_dir(spark, "stream_bank_balance_changelog")
-    return J.balance_changelog_stream(spark, root, work)
+    return changelogs.balance_changelog_stream(spark, root, work)
 
 
 def stream_latest_value_changelog(spark: SparkSession, root: str) -> DataFrame:
     """Every change of the per-colour favourite counts, from a stream."""
     work = new_run_dir(spark, "stream_latest_value_changelog")
-    return J.colour_changelog_stream(spark, root, work)
+    return changelogs.colour_changelog_stream(spark, root, work)
 
 
 def stream_aggregate_by_key(spark: SparkSession, root: str) -> DataFrame:

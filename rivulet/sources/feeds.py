@@ -63,27 +63,38 @@ def timed_feed(
     partition_col: str = "partition",
     splits: list[float] | None = None,
 ) -> DataFrame:
-    """Decoded lines with event time.
+    """Decoded lines with the event time of :func:`with_event_time`."""
+    if splits is None:
+        splits = range_bucket_splits(lines, "seq")
+    return with_event_time(decode_feed(split_keyed_lines(lines), fields), time_field, partition_col, splits)
+
+
+def with_event_time(
+    decoded: DataFrame,
+    time_field: str = "CreatedTime",
+    partition_col: str = "partition",
+    splits: list[float] | None = None,
+    carried: DataFrame | None = None,
+) -> DataFrame:
+    """Those of the ``decoded`` lines that decode, with event time.
 
     Adds ``valid_time`` (the strict ISO-8601 instant cut to milliseconds, null
     when absent or malformed), ``stream_time`` (highest valid time after the
     epoch among earlier lines of the partition, in ``seq`` order),
     ``event_time`` (``valid_time``, or ``stream_time`` for times at or before
     the epoch), ``fallback`` and ``timed`` (the line has an event time).
+    ``carried`` has the ``stream_time`` that each partition had reached before.
     """
-    if splits is None:
-        splits = range_bucket_splits(lines, "seq")
-    decoded = decode_feed(split_keyed_lines(lines), fields)
-    parsed = parse_instant_ms(F.col(time_field))
-    decoded = decoded.withColumn("valid_time", F.when(F.col("decoded"), parsed))
+    decoded = decoded.where(F.col("decoded")).withColumn("valid_time", parse_instant_ms(F.col(time_field)))
     after_epoch = ts_to_millis(F.col("valid_time")) > 0
     scanned = running(
-        decoded.where(F.col("decoded")),
+        decoded,
         [partition_col],
         ["seq"],
         [Running("stream_time", "max", F.when(after_epoch, F.col("valid_time")))],
         inclusive=False,
         splits=splits,
+        carried=carried,
     )
     return (
         scanned.withColumn("fallback", F.col("valid_time").isNotNull() & ~after_epoch)

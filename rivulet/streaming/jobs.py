@@ -10,7 +10,8 @@ written again.
 
 from __future__ import annotations
 
-import numpy as np
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,57 +20,24 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from rivulet.functions.timefmt import instant_text, parse_instant_ms, ts_to_millis
 from rivulet.operators import bank as B
 from rivulet.operators import retail as R
-from rivulet.operators import votes as V
 from rivulet.operators import words as W
 from rivulet.operators.dedup import drop_repeats_within
-from rivulet.operators.joins import joined_text, lookup_join, usable_facts
+from rivulet.operators.joins import lookup_join, usable_facts
 from rivulet.operators.purchases import amount_of
 from rivulet.operators.transactions import DECISIONS, TXN
 from rivulet.session import use_utc
 from rivulet.sources import feeds as FD
 from rivulet.sources.changelog import latest_per_key
-from rivulet.sources.tables import FEED, SCHEMAS, stream_log, table_location
-from rivulet.streaming.sinks import BatchTables, KeyedHistory, UpsertTable, log_lines, run_without_output
+from rivulet.sources.tables import FEED, SCHEMAS, table_location
+from rivulet.streaming.carried import Before, CarriedState
+from rivulet.streaming.runs import run, source
+from rivulet.streaming.sinks import BatchTables, UpsertTable, log_lines, run_without_output
 
 LEDGER_TOPICS = ["ledger-main", "ledger-audit"]
 # Output for committed data rows whose topic names no ledger (kept with their topic).
 UNROUTED = "unrouted"
 
 
-# -- plumbing -----------------------------------------------------------------
-
-def run(writer, checkpoint: str, trigger: str = "availableNow") -> None:
-    """Start a stream writer and wait until it has consumed what is there."""
-    writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(once=True) if trigger == "once" else writer.trigger(availableNow=True)
-    query = writer.start()
-    query.awaitTermination()
-
-
-def source(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A log as a stream. Jobs that depend on the order of a log see what has
-    arrived as one micro-batch, whatever files it lies in; set ``max_files``
-    only for logs whose files were written in order."""
-    use_utc(spark)
-    return stream_log(spark, root, name, max_files_per_trigger=max_files)
-
-
-def log_chunks(df: DataFrame, parts: int, order: str = "seq") -> list[DataFrame]:
-    """Cut a log into ``parts`` consecutive ranges of ``order`` (by
-    approximate quantiles), earliest first."""
-    bounds = df.approxQuantile(order, [i / parts for i in range(1, parts)], 0.001) if parts > 1 else []
-    edges = [None, *sorted(set(bounds)), None]
-    chunks = []
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        part = df
-        if lo is not None:
-            part = part.where(F.col(order) >= lo)
-        if hi is not None:
-            part = part.where(F.col(order) < hi)
-        chunks.append(part)
-    return chunks
-
-
 def _stream_time(decoded: DataFrame, fallback_col: str = "ts") -> DataFrame:
     """Event time on a stream: the strict ISO instant, or for a time at or
     before the epoch the record's ingest time. (The batch jobs use the
@@ -119,12 +87,17 @@ def append_decoded_invoices(spark: SparkSession, root: str, work: str, trigger:
     return spark.read.parquet(f"{work}/out")
 
 
-def invoice_line_log(spark: SparkSession, root: str, work: str) -> DataFrame:
+def invoice_line_log(spark: SparkSession, root: str, work: str, max_files: int | None = None) -> DataFrame:
     """Format one log line per decoded invoice record and append the lines to
-    the text log ``work/log`` (and to the executors' loggers)."""
+    the log ``work/log`` (and to the executors' loggers).
+
+    A tap counts the lines and rejects of each micro-batch as they pass; these
+    counts are appended to ``work/batches``: ``batch_id, lines, rejects``.
+    """
     fields = FD.FEED_FIELDS["invoice_feed"]
-    decoded = FD.decode_feed(FD.split_keyed_lines(source(spark, root, "invoice_feed")), fields)
-    lines = decoded.where(F.col("decoded")).select(
+    decoded = FD.decode_feed(FD.split_keyed_lines(source(spark, root, "invoice_feed", max_files)), fields)
+    tapped = decoded.observe("passed", F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("decoded")).alias("rejects"))
+    lines = tapped.where(F.col("decoded")).select(
         "seq",
         F.format_string(
             "store=%s invoice=%s created=%s total=%s",
@@ -138,7 +111,10 @@ def invoice_line_log(spark: SparkSession, root: str, work: str) -> DataFrame:
         batch.write.mode("append").parquet(f"{work}/log/batch_id={batch_id}")
         batch.unpersist()
 
-    run(lines.writeStream.foreachBatch(emit), f"{work}/ck")
+    query = run(lines.writeStream.foreachBatch(emit), f"{work}/ck")
+    passed = [(p.batchId, p.observedMetrics["passed"]) for p in query.recentProgress if "passed" in p.observedMetrics]
+    spark.createDataFrame([(i, row["lines"], row["rejects"]) for i, row in passed], "batch_id BIGINT, lines BIGINT, rejects BIGINT").write.mode(
+        "append").parquet(f"{work}/batches")
     return spark.read.parquet(f"{work}/log").dropDuplicates(["seq"]).select("seq", "log_line")
 
 
@@ -274,190 +250,81 @@ def word_count_stream(spark: SparkSession, root: str, work: str, trigger: str =
     return table.latest(spark)
 
 
-# -- votes --------------------------------------------------------------------
-
-def stage_votes(spark: SparkSession, root: str, work: str, trigger: str = "availableNow",
-                max_files: int | None = None) -> str:
-    """Write valid votes re-keyed by user (``user, colour, seq``) to the
-    intermediate table ``work/staged``; returns its path."""
-    votes = V.parse_votes(source(spark, root, "colour_votes", max_files)).select("user", "colour", "seq")
-    run(votes.writeStream.format("parquet").option("path", f"{work}/staged"), f"{work}/ck_stage", trigger)
-    return f"{work}/staged"
-
+# -- bank ---------------------------------------------------------------------
 
-def read_staged_as_table(spark: SparkSession, staged: str) -> DataFrame:
-    """The intermediate votes read back as a changelog: latest vote per user."""
-    return V.current_favourites(spark.read.schema("user STRING, colour STRING, seq BIGINT").parquet(staged))
+SEND = "seq BIGINT, key STRING, counted BOOLEAN, amount BIGINT, ms BIGINT"
+CONTRIBUTION = "key STRING, sign INT, amount BIGINT, ms BIGINT"
 
 
-def _colour_deltas(key, frames, state):
-    """Keyed state per user: the current colour. Emits -1 for the old colour
-    and +1 for the new one when a batch changes a user's colour, and 0 for
-    every other colour the batch's votes named, so that a colour everyone
-    left is still listed."""
-    pdf = pd.concat(list(frames), ignore_index=True)
-    if pdf.empty:
+def _changed_contribution(identity: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Keyed state per send: its copy with the lowest ``seq`` so far, which
+    decides. Gives what that adds to an account, and takes back what the copy
+    before it had added."""
+    first = min(row for frame in frames for row in zip(*(frame[c].tolist() for c in ("seq", "key", "counted", "amount", "ms"))))
+    known = tuple(state.get) if state.exists else None
+    if known and known[0] <= first[0]:
         return
-    last = pdf.sort_values("seq", kind="mergesort").iloc[-1]
-    old, old_seq = state.get if state.exists else (None, None)
-    if old_seq is not None and int(last["seq"]) < old_seq:
-        new = old  # an older vote arriving late does not replace a newer one
-    else:
-        new = last["colour"]
-        state.update((new, int(last["seq"])))
-    delta = {c: 0 for c in pdf["colour"].unique()}
-    if old != new:
-        delta[new] = 1
-        if old is not None:
-            delta[old] = -1
-    yield pd.DataFrame({"colour": list(delta), "delta": list(delta.values())})
-
-
-def favourite_colour_stream(spark: SparkSession, root: str, work: str, trigger: str = "availableNow",
-                            max_files: int | None = None) -> UpsertTable:
-    """Users per current favourite colour, kept in an upsert output.
-
-    Valid votes pass through an intermediate table; a keyed-state stage per
-    user turns each change of favourite into -1/+1 deltas, and each micro-
-    batch adds its deltas to the counts committed before it.
-    """
-    staged = stage_votes(spark, root, work, trigger, max_files)
-    counts = UpsertTable(f"{work}/counts", ["colour"], "colour STRING, n BIGINT")
-    votes = spark.readStream.schema("user STRING, colour STRING, seq BIGINT").parquet(staged)
-    deltas = votes.groupBy("user").applyInPandasWithState(
-        _colour_deltas, "colour STRING, delta BIGINT", "colour STRING, seq BIGINT", "append",
-        GroupStateTimeout.NoTimeout,
-    )
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        change = batch.groupBy("colour").agg(F.sum("delta").alias("d"))
-        before = counts.latest(s, before_batch=batch_id)
-        new = change.join(before, "colour", "left").select(
-            "colour", (F.coalesce(F.col("n"), F.lit(0)) + F.col("d")).cast("long").alias("n")
-        )
-        counts.write_batch(new, batch_id)
-
-    run(deltas.writeStream.foreachBatch(add), f"{work}/ck_counts", trigger)
-    return counts
+    state.update(first)
+    changes = [(key, sign, amount, ms) for sign, (_, key, counted, amount, ms) in [(1, first), *([(-1, known)] if known else [])] if counted]
+    if len(changes) == 2 and changes[0][0::2] == changes[1][0::2] and changes[0][3] == changes[1][3]:
+        return  # an equal copy
+    yield pd.DataFrame(changes, columns=["key", "sign", "amount", "ms"])
 
 
-# -- bank ---------------------------------------------------------------------
-
-BALANCE_STATE = "key STRING, count BIGINT, balance BIGINT, latest TIMESTAMP"
+def _latest_left(every: DataFrame, keys: DataFrame) -> DataFrame:
+    """``key, left_ms``: the latest time among contributions not taken back."""
+    left = every.join(keys, "key", "left_semi").groupBy("key", "ms").agg(F.sum("sign").alias("n")).where("n > 0")
+    return left.groupBy("key").agg(F.max("ms").alias("left_ms"))
 
 
 def bank_balance_stream(spark: SparkSession, root: str, work: str, trigger: str = "availableNow",
                         max_files: int | None = None, batch_writer=None) -> DataFrame:
-    """Per account: count, balance and latest time, kept in an upsert output.
-
-    Sends are identified by (producer, partition, producer sequence). Keyed
-    aggregation state holds each identity's lowest-``seq`` copy (its decoded
-    verdict, amount and time, not its text), so a
-    redelivery, even one that differs from the original, never counts
-    again. Because the log arrives in ``seq`` order, an identity is new in
-    the first micro-batch where its lowest ``seq`` lies above everything
-    committed before (a high-water mark stored with each commit). New sends
-    are decoded, rejected rows go to ``work/rejects``, and the per-account
-    changes are added to the committed balances in the same commit.
-    ``batch_writer`` may wrap the per-batch step.
+    """Per account: count, balance and latest time, kept current.
+
+    Sends are identified by (producer, partition, producer sequence), and the
+    copy with the lowest ``seq`` counts, in whatever order copies and sends
+    arrive: a small keyed state per send holds that copy's contribution, and if
+    an earlier copy comes later, the old contribution is taken back. Rejected
+    rows go to ``work/rejects``. ``batch_writer`` may wrap the per-batch step.
     """
     src = source(spark, root, "bank_transactions", max_files)
     rejects = B.with_deposit_verdict(src).where(~F.col("counted")).drop("counted")
     run(rejects.writeStream.format("parquet").option("path", f"{work}/rejects"), f"{work}/ck_rejects", trigger)
 
-    # Decode before keeping state, so each identity's state is a small
-    # fixed-size struct rather than the whole JSON text of its first copy.
-    verdicts = B.with_deposit_verdict(src).select(
-        *B.SEND_IDENTITY, "seq", "key", "counted", F.col("amount").cast("long").alias("amount"), "event_time")
-    firsts = verdicts.groupBy(*B.SEND_IDENTITY).agg(
-        F.min_by(F.struct("seq", "key", "counted", "amount", "event_time"), F.col("seq")).alias("first"),
-        F.max("seq").alias("max_seq"),
-    )
-    out = BatchTables(f"{work}/out", ["balances", "progress"])
-    history = KeyedHistory(out, "balances", ["key"], BALANCE_STATE)
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        if out.committed(s, batch_id):
-            run_without_output(batch)
-            return
-        batch = batch.select("first", "max_seq").persist()
-        mark = out.read(s, "progress", "max_seq BIGINT", before_batch=batch_id).agg(F.max("max_seq")).first()[0]
-        new = batch if mark is None else batch.where(F.col("first.seq") > F.lit(mark))
-        sends = new.select("first.*").where(F.col("counted"))
-        change = sends.groupBy("key").agg(
-            F.count(F.lit(1)).alias("c"), F.sum("amount").alias("b"), F.max("event_time").alias("t"),
-        )
-        before = history.latest(s, batch_id)
-        merged = change.join(before, "key", "left").select(
-            "key",
-            (F.coalesce(F.col("count"), F.lit(0)) + F.col("c")).alias("count"),
-            (F.coalesce(F.col("balance"), F.lit(0)) + F.col("b")).alias("balance"),
-            F.greatest(F.col("latest"), F.col("t")).alias("latest"),
-        )
-        progress = batch.agg(F.max("max_seq").alias("max_seq"))
-        out.write(batch_id, {"balances": merged, "progress": progress})
-        history.after_write(s, batch_id)
-        batch.unpersist()
-
-    writer = batch_writer(step) if batch_writer else step
-    run(firsts.writeStream.outputMode("update").foreachBatch(writer), f"{work}/ck", trigger)
-    return history.latest(spark).select("key", "count", "balance", instant_text(F.col("latest")).alias("time"))
-
-
-# -- enrichment ---------------------------------------------------------------
-
-def _enrich(key, frames, state):
-    """Keyed state per user: the profile in force (or a delete). Rows of both
-    logs are applied in (time, side, seq) order; each purchase takes the
-    profile in force when it arrived."""
-    pdf = pd.concat(list(frames), ignore_index=True)
-    if pdf.empty:
-        return
-    pdf = pdf.sort_values(["t", "side", "seq"], kind="mergesort").reset_index(drop=True)
-    initial = state.get[1] if state.exists else None
-    is_profile = (pdf["side"] == 0).to_numpy()
-    pos = pd.Series(np.where(is_profile, np.arange(len(pdf)), np.nan)).ffill().to_numpy()
-    values = pdf["value"].to_numpy(dtype=object)
-    taken = np.where(np.isnan(pos), None, values[np.nan_to_num(pos, nan=0).astype(int)])
-    in_force = np.where(np.isnan(pos), initial, taken)
-    if is_profile.any():
-        state.update((True, values[np.flatnonzero(is_profile)[-1]]))
-    facts = ~is_profile
-    yield pd.DataFrame({
-        "seq": pdf["seq"].to_numpy()[facts],
-        "key": key[0],
-        "purchase": pdf["purchase"].to_numpy(dtype=object)[facts],
-        "profile": in_force[facts],
-    })
-
-
-def enrich_purchases_stream(spark: SparkSession, root: str, work: str, trigger: str = "availableNow",
-                            max_files: int | None = None) -> BatchTables:
-    """Join each purchase to the profile in force when it arrived; write the
-    hits-only and keep-all outputs together per micro-batch."""
-    t_us = F.unix_micros(F.col("ts"))
-    facts = usable_facts(source(spark, root, "purchases", max_files)).select(
-        "key", t_us.alias("t"), F.lit(1).alias("side"), "seq", F.lit(None).cast("string").alias("value"),
-        F.col("value").alias("purchase"),
-    )
-    profiles = source(spark, root, "profile_updates", max_files).where(F.col("key").isNotNull()).select(
-        "key", t_us.alias("t"), F.lit(0).alias("side"), "seq", "value", F.lit(None).cast("string").alias("purchase"),
-    )
-    joined = facts.unionByName(profiles).groupBy("key").applyInPandasWithState(
-        _enrich, "seq BIGINT, key STRING, purchase STRING, profile STRING", "known BOOLEAN, value STRING",
-        "append", GroupStateTimeout.NoTimeout,
-    ).withColumn("joined", joined_text(F.col("purchase"), F.col("profile")))
-    out = BatchTables(f"{work}/out", ["all", "hits"])
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        out.write(batch_id, {"all": batch, "hits": batch.where(F.col("profile").isNotNull())})
-        batch.unpersist()
-
-    run(joined.writeStream.foreachBatch(write), f"{work}/ck", trigger)
-    return out
+    sends = B.with_deposit_verdict(src).select(
+        *B.SEND_IDENTITY, "seq", F.coalesce("key", F.lit("")).alias("key"), "counted",
+        F.coalesce(F.col("amount").cast("long"), F.lit(0)).alias("amount"), F.coalesce(ts_to_millis(F.col("event_time")), F.lit(0)).alias("ms"))
+    changes = sends.groupBy(*B.SEND_IDENTITY).applyInPandasWithState(
+        _changed_contribution, CONTRIBUTION, SEND, "append", GroupStateTimeout.NoTimeout)
+    out = CarriedState(f"{work}/out", ["contributions"], keyed={"balances": (["key"], "key STRING, count BIGINT, balance BIGINT, ms BIGINT")})
+
+    def step(batch: DataFrame, before: Before) -> dict[str, DataFrame]:
+        change = batch.groupBy("key").agg(
+            F.sum("sign").alias("c"), F.sum(F.col("sign") * F.col("amount")).alias("b"),
+            F.max(F.when(F.col("sign") > 0, F.col("ms"))).alias("t"), F.max(F.when(F.col("sign") < 0, F.col("ms"))).alias("gone"))
+        merged = before.hold(change.join(before("balances"), "key", "left").select(
+            "key", (F.coalesce("count", F.lit(0)) + F.col("c")).alias("count"), (F.coalesce("balance", F.lit(0)) + F.col("b")).alias("balance"),
+            F.greatest("ms", "t").alias("ms"), "gone"))
+        doubtful = merged.where("gone >= ms").select("key")
+        if not doubtful.isEmpty():  # the latest time may have been taken back
+            left = _latest_left(out.read(batch.sparkSession, "contributions", CONTRIBUTION).unionByName(batch), doubtful)
+            merged = merged.join(left, "key", "left").withColumn("ms", F.when(F.col("gone") >= F.col("ms"), F.col("left_ms")).otherwise(F.col("ms")))
+        return {"balances": merged.select("key", "count", "balance", "ms"), "contributions": batch}
+
+    writer = out.writer(step)
+    run(changes.writeStream.outputMode("append").foreachBatch(batch_writer(writer) if batch_writer else writer), f"{work}/ck", trigger)
+    return out.state(spark, "balances").where(F.col("count") > 0).select(
+        "key", "count", "balance", instant_text(F.timestamp_millis("ms")).alias("time"))
+
+
+def dedup_sends_stream(spark: SparkSession, root: str, work: str, horizon: str = "1 day", trigger: str = "availableNow",
+                       max_files: int | None = None) -> DataFrame:
+    """Deposits without redeliveries: ``producer_id, partition, producer_seq, key,
+    value``. A send is remembered for ``horizon`` after it arrived, so the state
+    doesn't grow with the log; a copy that comes later counts as new."""
+    sends = source(spark, root, "bank_transactions", max_files).withWatermark("ts", horizon).dropDuplicatesWithinWatermark(B.SEND_IDENTITY)
+    run(sends.select(*B.SEND_IDENTITY, "key", "value").writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/ck", trigger)
+    return spark.read.parquet(f"{work}/out")
 
 
 # -- point of sale ------------------------------------------------------------
@@ -505,7 +372,7 @@ def dedup_lines_stream(spark: SparkSession, root: str, work: str, name: str = "h
         recent = out.read_last(s, "recent", FEED, before_batch=batch_id)
         lines = batch.where(~FD.is_blank(F.col("line"))).select(*[c.split(" ")[0] for c in FEED.split(", ")])
         both = recent.withColumn("_old", F.lit(True)).unionByName(lines.withColumn("_old", F.lit(False))).persist()
-        kept = drop_repeats_within(both, ["line"], horizon, splits=[]).where(~F.col("_old")).drop("_old")
+        kept = drop_repeats_within(both, ["line"], horizon).where(~F.col("_old")).drop("_old")
         newest = both.agg(F.max("ts")).first()[0]
         carried = latest_per_key(
             both.where(F.col("ts") >= F.lit(newest) - F.expr(f"INTERVAL {horizon}")).drop("_old"), key="line"
@@ -540,7 +407,7 @@ def window_updates_stream(spark: SparkSession, root: str, work: str, max_files:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        lines = batch.select(F.format_string("window %s [%s, %s) count %d", "key", "window_start", "window_end", "n")
+        lines = batch.select(F.format_string("window %s [%s, %s) count %d", "key", F.col("window_start").cast("string"), F.col("window_end").cast("string"), "n")
                              .alias("log_line"))
         log_lines(lines)
         out.write(batch_id, {"updates": batch})
@@ -597,7 +464,7 @@ def heartbeat_alerts_stream(spark: SparkSession, root: str, work: str, max_files
 
     def alert(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        log_lines(batch.select(F.format_string("app %s minute %s: %s (%d beats)", "key", "window_start", "status", "n")
+        log_lines(batch.select(F.format_string("app %s minute %s: %s (%d beats)", "key", F.col("window_start").cast("string"), "status", "n")
                                .alias("log_line")))
         BatchTables(f"{work}/out", ["verdicts"]).write(batch_id, {"verdicts": batch})
         batch.unpersist()
@@ -607,103 +474,6 @@ def heartbeat_alerts_stream(spark: SparkSession, root: str, work: str, max_files
         spark, "verdicts", "key STRING, window_start TIMESTAMP, window_end TIMESTAMP, n BIGINT, status STRING")
 
 
-# -- per-record changelogs on a stream ----------------------------------------
-# Update mode gives one row per key and trigger; these jobs give one row per
-# input record, in log order, by keeping each key's running state in keyed
-# state and sorting the key's rows of each micro-batch.
-
-def _running_counts(key, frames, state):
-    pdf = pd.concat(list(frames), ignore_index=True).sort_values(["seq", "pos"], kind="mergesort")
-    base = state.get[0] if state.exists else 0
-    n = base + np.arange(1, len(pdf) + 1, dtype=np.int64)
-    state.update((int(n[-1]),))
-    yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "pos": pdf["pos"].to_numpy(), "word": key[0], "n": n})
-
-
-def word_changelog_stream(spark: SparkSession, root: str, work: str, trigger: str = "availableNow",
-                          max_files: int | None = None) -> DataFrame:
-    """``seq, pos, word, n``: each word's running count after every occurrence."""
-    words = W.explode_words(source(spark, root, "text_lines", max_files)).select(
-        "seq", F.col("pos").cast("int").alias("pos"), "word")
-    trail = words.groupBy("word").applyInPandasWithState(
-        _running_counts, "seq BIGINT, pos INT, word STRING, n BIGINT", "n BIGINT", "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    run(trail.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/ck", trigger)
-    return spark.read.schema("seq BIGINT, pos INT, word STRING, n BIGINT").parquet(f"{work}/out")
-
-
-def _running_balance(key, frames, state):
-    pdf = pd.concat(list(frames), ignore_index=True).sort_values("seq", kind="mergesort")
-    count0, balance0, latest0 = state.get if state.exists else (0, 0, None)
-    count = count0 + np.arange(1, len(pdf) + 1, dtype=np.int64)
-    balance = balance0 + np.cumsum(pdf["amount"].to_numpy(dtype=np.int64))
-    ms = pdf["event_ms"].to_numpy(dtype=np.int64)
-    latest = np.maximum.accumulate(ms if latest0 is None else np.maximum(ms, latest0))
-    state.update((int(count[-1]), int(balance[-1]), int(latest[-1])))
-    yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "key": key[0], "count": count, "balance": balance,
-                        "latest_ms": latest})
-
-
-def balance_changelog_stream(spark: SparkSession, root: str, work: str, trigger: str = "availableNow",
-                             max_files: int | None = None) -> DataFrame:
-    """``seq, key, count, balance, time`` after every counted deposit."""
-    counted = B.counted_deposits(source(spark, root, "bank_transactions", max_files)).select(
-        "seq", "key", F.col("amount").cast("long").alias("amount"), ts_to_millis(F.col("event_time")).alias("event_ms"))
-    trail = counted.groupBy("key").applyInPandasWithState(
-        _running_balance, "seq BIGINT, key STRING, count BIGINT, balance BIGINT, latest_ms BIGINT",
-        "count BIGINT, balance BIGINT, latest_ms BIGINT", "append", GroupStateTimeout.NoTimeout,
-    )
-    run(trail.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/ck", trigger)
-    rows = spark.read.schema("seq BIGINT, key STRING, count BIGINT, balance BIGINT, latest_ms BIGINT").parquet(
-        f"{work}/out")
-    return rows.select("seq", "key", "count", "balance", instant_text(F.timestamp_millis("latest_ms")).alias("time"))
-
-
-def _vote_steps(key, frames, state):
-    """Per user: (old colour, -1) as step 0 and (new colour, +1) as step 1 for
-    every valid vote, the first vote giving only step 1."""
-    pdf = pd.concat(list(frames), ignore_index=True).sort_values("seq", kind="mergesort")
-    colours = pdf["colour"].tolist()
-    previous = [state.get[0] if state.exists else None] + colours[:-1]
-    state.update((colours[-1],))
-    seq = pdf["seq"].to_numpy()
-    old = [(s, 0, p, -1) for s, p in zip(seq, previous) if p is not None]
-    new = [(s, 1, c, 1) for s, c in zip(seq, colours)]
-    yield pd.DataFrame(old + new, columns=["seq", "step", "colour", "d"])
-
-
-def _running_sums(key, frames, state):
-    pdf = pd.concat(list(frames), ignore_index=True).sort_values(["seq", "step"], kind="mergesort")
-    base = state.get[0] if state.exists else 0
-    n = base + np.cumsum(pdf["d"].to_numpy(dtype=np.int64))
-    state.update((int(n[-1]),))
-    yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "step": pdf["step"].to_numpy(), "colour": key[0], "n": n})
-
-
-def colour_changelog_stream(spark: SparkSession, root: str, work: str, trigger: str = "availableNow",
-                            max_files: int | None = None) -> DataFrame:
-    """``seq, step, colour, n``: every change of the per-colour counts.
-
-    Two queries chained through an intermediate table, because the steps are
-    keyed by user and the running counts by colour.
-    """
-    votes = V.parse_votes(source(spark, root, "colour_votes", max_files)).select("seq", "user", "colour")
-    steps = votes.groupBy("user").applyInPandasWithState(
-        _vote_steps, "seq BIGINT, step INT, colour STRING, d BIGINT", "colour STRING", "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    run(steps.writeStream.format("parquet").option("path", f"{work}/steps"), f"{work}/ck_steps", trigger)
-    # The second stage takes every committed file at each trigger: files of one
-    # upstream batch are not in log order, whole upstream batches are.
-    trail = spark.readStream.schema("seq BIGINT, step INT, colour STRING, d BIGINT").parquet(f"{work}/steps").groupBy("colour").applyInPandasWithState(
-        _running_sums, "seq BIGINT, step INT, colour STRING, n BIGINT", "n BIGINT", "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    run(trail.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/ck", trigger)
-    return spark.read.schema("seq BIGINT, step INT, colour STRING, n BIGINT").parquet(f"{work}/out")
-
-
 def purchase_fold_stream(spark: SparkSession, root: str, work: str, trigger: str = "availableNow",
                          max_files: int | None = None) -> DataFrame:
     """Per user: purchases, amount total and the latest purchase text, as an
@@ -715,134 +485,3 @@ def purchase_fold_stream(spark: SparkSession, root: str, work: str, trigger: str
     )
     run(folded.writeStream.outputMode("update").foreachBatch(table.write_batch), f"{work}/ck", trigger)
     return table.latest(spark)
-
-
-# -- exact per-partition windows on a stream ----------------------------------
-# Spark's watermark is global. The rules of the feed jobs are per source
-# partition: each line meets the stream time its own partition had reached.
-# Keyed state per source partition carries that stream time and the counts of
-# its open windows; each window is emitted once, when the partition's stream
-# time passes its end plus grace. A partition is the unit of order of a log,
-# so one micro-batch of one partition is the largest group a task sees.
-
-_NO_TIME = np.iinfo(np.int64).min
-
-
-def _partition_windows(size_ms: int, grace_ms: int, drop_at_bound: bool, increments: bool = False):
-    """Keyed-state step per source partition. With ``increments`` it emits,
-    per micro-batch, the counts its kept lines add to each (key, window) and
-    keeps only the stream time; otherwise it keeps open window counts and
-    emits each window once, when it closes."""
-
-    def step(key, frames, state):
-        pdf = pd.concat(list(frames), ignore_index=True).sort_values("seq", kind="mergesort")
-        if state.exists:
-            mark, keys, starts, counts = state.get
-            open_windows = dict(zip(zip(keys, starts), counts))
-        else:
-            mark, open_windows = _NO_TIME, {}
-        valid = pdf["valid_ms"].to_numpy(dtype="float64")
-        after = valid > 0
-        base = np.where(after, valid, -np.inf)
-        before = np.maximum(np.concatenate([[float(mark)], np.maximum.accumulate(base)[:-1]]), float(mark))
-        known = before > float(_NO_TIME)
-        event = np.where(after, valid, np.where(~np.isnan(valid) & known, before, np.nan))
-        timed = ~np.isnan(event)
-        start = np.floor(event / size_ms) * size_ms
-        bound = start + size_ms + grace_ms
-        late = known & ((before >= bound) if drop_at_bound else (before > bound))
-        kept = timed & ~late
-        if kept.any():
-            counted = pd.DataFrame({"k": pdf["key"].to_numpy()[kept], "s": start[kept].astype(np.int64)})
-            for (k, s), n in counted.groupby(["k", "s"]).size().items():
-                open_windows[(k, int(s))] = open_windows.get((k, int(s)), 0) + int(n)
-        if after.any():
-            mark = max(mark, int(valid[after].max()))
-        if increments:
-            state.update((int(mark), [], [], []))
-            added = list(open_windows.items())
-            yield pd.DataFrame({
-                "partition": key[0],
-                "key": [k for (k, _), _ in added],
-                "start_ms": np.array([s for (_, s), _ in added], dtype=np.int64),
-                "n": np.array([n for _, n in added], dtype=np.int64),
-            })
-            return
-        closed = [(k, s, n) for (k, s), n in open_windows.items() if s + size_ms + grace_ms <= mark]
-        for k, s, _ in closed:
-            del open_windows[(k, s)]
-        state.update((int(mark), [k for k, _ in open_windows], [s for _, s in open_windows],
-                      list(open_windows.values())))
-        yield pd.DataFrame({
-            "partition": key[0],
-            "key": [k for k, _, _ in closed],
-            "start_ms": np.array([s for _, s, _ in closed], dtype=np.int64),
-            "n": np.array([n for _, _, n in closed], dtype=np.int64),
-        })
-
-    return step
-
-
-def closed_windows_stream(spark: SparkSession, root: str, work: str, name: str, size_ms: int, grace_ms: int,
-                          drop_at_bound: bool, trigger: str = "availableNow",
-                          max_files: int | None = None) -> DataFrame:
-    """``partition, key, window_start, window_end, n`` of each closed window
-    of a feed, emitted once per window; lines without a decodable payload or
-    a valid time are skipped. A line is late when its partition's stream time
-    is past (``drop_at_bound``: at or past) its window end plus grace."""
-    fields = FD.FEED_FIELDS[name]
-    decoded = FD.decode_feed(FD.split_keyed_lines(source(spark, root, name, max_files)), fields)
-    lines = decoded.where(F.col("decoded")).select(
-        "seq", "partition", "key", ts_to_millis(parse_instant_ms(F.col("CreatedTime"))).alias("valid_ms"))
-    closed = lines.groupBy("partition").applyInPandasWithState(
-        _partition_windows(size_ms, grace_ms, drop_at_bound),
-        "partition INT, key STRING, start_ms BIGINT, n BIGINT",
-        "mark BIGINT, keys ARRAY<STRING>, starts ARRAY<BIGINT>, counts ARRAY<BIGINT>",
-        "append", GroupStateTimeout.NoTimeout,
-    )
-    run(closed.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/ck", trigger)
-    out = spark.read.schema("partition INT, key STRING, start_ms BIGINT, n BIGINT").parquet(f"{work}/out")
-    return out.select(
-        "partition", "key", F.timestamp_millis("start_ms").alias("window_start"),
-        F.timestamp_millis(F.col("start_ms") + F.lit(size_ms)).alias("window_end"), "n",
-    )
-
-
-def window_counts_stream(spark: SparkSession, root: str, work: str, name: str, size_ms: int, retention_ms: int,
-                         trigger: str = "availableNow", max_files: int | None = None) -> DataFrame:
-    """``key, window_start, window_end, n`` per record key and window, kept
-    current in an upsert output with one log line per window update.
-
-    A line is dropped once its partition's stream time has reached its window
-    end plus ``retention_ms``; the per-partition stream time lives in keyed
-    state, and each micro-batch adds its counted lines to the committed
-    counts of the windows they touch.
-    """
-    fields = FD.FEED_FIELDS[name]
-    decoded = FD.decode_feed(FD.split_keyed_lines(source(spark, root, name, max_files)), fields)
-    lines = decoded.where(F.col("decoded")).select(
-        "seq", "partition", "key", ts_to_millis(parse_instant_ms(F.col("CreatedTime"))).alias("valid_ms"))
-    added = lines.groupBy("partition").applyInPandasWithState(
-        _partition_windows(size_ms, retention_ms, drop_at_bound=True, increments=True),
-        "partition INT, key STRING, start_ms BIGINT, n BIGINT",
-        "mark BIGINT, keys ARRAY<STRING>, starts ARRAY<BIGINT>, counts ARRAY<BIGINT>",
-        "append", GroupStateTimeout.NoTimeout,
-    )
-    table = UpsertTable(f"{work}/out", ["key", "start_ms"], "key STRING, start_ms BIGINT, n BIGINT")
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        change = batch.groupBy("key", "start_ms").agg(F.sum("n").alias("d"))
-        before = table.latest(s, before_batch=batch_id)
-        new = change.join(before, ["key", "start_ms"], "left").select(
-            "key", "start_ms", (F.coalesce(F.col("n"), F.lit(0)) + F.col("d")).alias("n")).persist()
-        table.write_batch(new, batch_id)
-        log_lines(new.select(F.format_string("window %s [%s] count %d", "key", F.timestamp_millis("start_ms"), "n")
-                             .alias("log_line")))
-        new.unpersist()
-
-    run(added.writeStream.foreachBatch(update), f"{work}/ck", trigger)
-    return table.latest(spark).select(
-        "key", F.timestamp_millis("start_ms").alias("window_start"),
-        F.timestamp_millis(F.col("start_ms") + F.lit(size_ms)).alias("window_end"), "n",
-    )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.sources.tables import SCHEMAS
-from rivulet.streaming.jobs import log_chunks
+from rivulet.streaming.runs import log_chunks
 
 BASE = dt.datetime(2031, 3, 9, 10, 0, 0)
 
