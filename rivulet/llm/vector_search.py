@@ -23,6 +23,8 @@ from rivulet.llm.tables import stored
 
 LEAF_ENTRIES, NODE_ENTRIES = 512, 64
 REGION_VECTORS, MOST_REGIONS = 8_192, 1_024
+#: Pivots are chosen from so many vectors for each.
+SAMPLED = 8
 QUERY_BLOCK = 4_096
 #: Distances are rounded; two that differ by less than this may be equal.
 ROUNDING = 1e-6
@@ -41,8 +43,7 @@ class MTree:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, longest: float):
         """``longest`` is the largest squared length of any vector."""
         self.ids, self.vectors = ids, vectors
-        rest = np.sqrt(np.maximum(longest - np.einsum("ij,ij->i", vectors, vectors), 0))
-        self.points = np.column_stack([vectors, rest])
+        self.points = lifted(vectors, longest)
         self.longest = longest
         self.root = self.grow(np.arange(len(ids)), self.points[0])
 
@@ -72,13 +73,9 @@ class MTree:
     def search(self, query: np.ndarray, query_id: int, k: int, least: float = -np.inf) -> list[tuple[int, int]]:
         """The ``k`` best ``(score, id)``, larger scores and smaller ids first.
         Scores below ``least`` may be left out."""
-        point, square = np.append(query, 0.0), float(query @ query) + self.longest
-
-        def reach(score: float) -> float:
-            return np.sqrt(max(square - 2 * score, 0)) + ROUNDING * (1 + np.sqrt(square))
-
+        point, square = np.append(query, 0.0), float(query @ query)
         best: list[tuple[float, int]] = []  # a heap with the worst first
-        limit = reach(least) if least > -np.inf else np.inf
+        limit = float(reach(square, self.longest, least)) if least > -np.inf else np.inf
         start = float(np.linalg.norm(point - self.root.pivot))
         waiting, n = [(max(start - self.root.radius, 0), 0, start, self.root)], 0
         while waiting and waiting[0][0] <= limit:
@@ -103,13 +100,14 @@ class MTree:
                     if len(best) > k:
                         heapq.heappop(best)
             if len(best) == k:
-                limit = min(limit, reach(best[0][0]))
+                limit = min(limit, float(reach(square, self.longest, best[0][0])))
         return [(int(score), -found) for score, found in sorted(best, reverse=True)]
 
 
 def searched(regions: DataFrame, queries: DataFrame, longest: float, k: int) -> DataFrame:
     """``(query_id, vec_id, score)``: the best ``k`` of each region of
-    ``queries(query_id, query, region, part, least)`` for each of them."""
+    ``queries(query_id, query, block, region, part, least)`` for each of them.
+    A region goes once to each block of queries that asks for it."""
 
     def search(index: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -119,11 +117,31 @@ def searched(regions: DataFrame, queries: DataFrame, longest: float, k: int) ->
                 found += [(query_id, other, score) for score, other in tree.search(np.array(query, float), query_id, k, least)]
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"], dtype="int64")
 
-    blocks = max(1, -(-queries.select("query_id").distinct().count() // QUERY_BLOCK))
-    asked = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
-    index = regions.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     keys = ["region", "part", "block"]
-    return index.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score long")
+    index = regions.join(queries.select(*keys).distinct().toDF(*keys), ["region", "part"])
+    return index.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score long")
+
+
+def lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
+    """With one more component that brings all to the same length."""
+    rest = np.sqrt(np.maximum(longest - np.einsum("ij,ij->i", vectors, vectors), 0))
+    return np.column_stack([vectors, rest])
+
+
+def spread_out(vectors: np.ndarray, most: int) -> np.ndarray:
+    """Up to ``most`` of ``vectors``, each drawn with a chance that follows its
+    squared distance from those before, so that no dense spot is left out."""
+    random, chosen, near = np.random.default_rng(0), [0], np.full(len(vectors), np.inf)
+    while True:
+        near = np.minimum(near, ((vectors - vectors[chosen[-1]]) ** 2).sum(axis=1))
+        if len(chosen) == most or not near.any():
+            return vectors[chosen]
+        chosen.append(int(random.choice(len(vectors), p=near / near.sum())))
+
+
+def reach(squares: np.ndarray, longest: float, score: np.ndarray) -> np.ndarray:
+    """How far from a query (with its squared length) a vector with ``score`` lies."""
+    return np.sqrt(np.maximum(squares + longest - 2 * score, 0)) + ROUNDING * (1 + np.sqrt(squares + longest))
 
 
 def best_of(found: DataFrame, k: int) -> DataFrame:
@@ -159,31 +177,54 @@ def top_inner_products(vectors: DataFrame, k: int = 5, every: int = 50, scale: i
     distinct = points.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1).drop("copy")
 
     wanted = min(MOST_REGIONS, -(-n // REGION_VECTORS))
-    chosen = points.orderBy(F.xxhash64("id"), "id").limit(wanted).collect()
-    pivots = np.array([row["vector"] for row in chosen], float).reshape(len(chosen), width)
+    sample = points.orderBy(F.xxhash64("id"), "id").limit(SAMPLED * wanted).collect()
+    pivots = spread_out(np.array([row["vector"] for row in sample], float).reshape(len(sample), width), wanted)
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = lifted(pivots, longest)
         for batch in batches:
             at = np.array(batch.column("vector").to_pylist(), float).reshape(batch.num_rows, width)
             region = ((pivots ** 2).sum(axis=1) - 2 * at @ pivots.T).argmin(axis=1)
-            yield batch.append_column("region", pa.array(region, pa.int32()))
-
-    regions = stored(distinct.mapInArrow(nearest, "id long, vector array<long>, region int"), "vector-regions")
-    sizes = {row["region"]: row["count"] for row in regions.groupBy("region").count().collect()}
-    table = spark.createDataFrame(pa.table({"region": pa.array(sizes, pa.int32()),
-                                            "parts": pa.array([-(-size // (2 * REGION_VECTORS)) for size in sizes.values()], pa.int32())}))
-    regions = regions.join(table, "region").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")).drop("parts")
-
-    queries = points.where(F.col("id") % every == 0).mapInArrow(nearest, "id long, vector array<long>, region int")
-    queries = queries.select(F.col("id").alias("query_id"), F.col("vector").alias("query"), F.col("region").alias("home"))
-    places = queries.join(table, F.col("home") == F.col("region")).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    at_home = searched(regions, places.select("query_id", "query", "region", "part", F.lit(float("-inf")).alias("least")), longest, k)
-    first = stored(best_of(at_home, k).drop("rank"), "nearest-at-home")
+            away = np.linalg.norm(lifted(at, longest) - ends[region], axis=1)
+            yield batch.append_column("region", pa.array(region, pa.int32())).append_column("away", pa.array(away))
+
+    placed = "id long, vector array<long>, region int, away double"
+    regions = stored(distinct.mapInArrow(nearest, placed), "vector-regions")
+    covering = regions.groupBy("region").agg(F.count("*").alias("rows"), F.max("away").alias("radius")).toArrow().sort_by("region")  # one row for each region
+    parts = -(-covering["rows"].to_numpy() // (2 * REGION_VECTORS))
+    table = spark.createDataFrame(pa.table({"region": covering["region"], "parts": pa.array(parts, pa.int32())}))
+    regions = regions.join(F.broadcast(table), "region").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")).drop("parts", "away")
+
+    # Queries from one region look in the same others, so they make up a block, or several.
+    queries = points.where(F.col("id") % every == 0).mapInArrow(nearest, placed)
+    queries = stored(queries.select(F.col("id").alias("query_id"), F.col("vector").alias("query"), F.col("region").alias("home")), "placed-queries")
+    blocks = queries.groupBy("home").agg(F.ceil(F.count("*") / QUERY_BLOCK).alias("blocks"))
+    queries = queries.join(F.broadcast(blocks), "home").withColumn(
+        "block", F.xxhash64("home", F.pmod(F.xxhash64("query_id"), F.col("blocks")))).drop("blocks")
+    places = queries.join(F.broadcast(table.withColumnRenamed("region", "home")), "home").select(
+        "query_id", "query", "block", F.col("home").alias("region"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+        F.lit(float("-inf")).alias("least"))
+    first = stored(best_of(searched(regions, places, longest, k), k).drop("rank"), "nearest-at-home")
 
     worst = first.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score").cast("double")).alias("least"))
-    everywhere = F.explode(F.array(*(F.struct(F.lit(r).cast("int").alias("region"), F.lit(p).cast("int").alias("part"))
-                                     for r, size in sizes.items() for p in range(-(-size // (2 * REGION_VECTORS))))))
-    others = queries.join(worst, "query_id", "left").withColumn("place", everywhere).where("place.region <> home")
-    away = searched(regions, others.select("query_id", "query", "place.region", "place.part", F.coalesce(
-        "least", F.lit(float("-inf"))).alias("least")), longest, k)
-    return best_of(first.union(away), k).select("query_id", "rank", "vec_id", "score")
+    numbers, radii, centres = covering["region"].to_numpy(), covering["radius"].to_numpy(), lifted(pivots, longest)[covering["region"].to_numpy()]
+
+    def elsewhere(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each other region that may hold one better than ``least``."""
+        for whole in batches:
+            for begin in range(0, whole.num_rows, 256):
+                batch = whole.slice(begin, 256)
+                at = np.array(batch.column("query").to_pylist(), float).reshape(batch.num_rows, width)
+                squares, least = np.einsum("ij,ij->i", at, at), batch.column("least").to_numpy(zero_copy_only=False)
+                limit = np.where(np.isinf(least), np.inf, reach(squares, longest, np.where(np.isinf(least), 0, least)))
+                # Between a query, whose last component is 0, and each centre.
+                apart = np.sqrt(np.maximum(squares[:, None] + longest - 2 * at @ centres[:, :-1].T, 0))
+                possible = (apart - radii * (1 + ROUNDING) <= limit[:, None]) & (numbers != batch.column("home").to_numpy()[:, None])
+                row, region = np.nonzero(possible)
+                found = {c: batch.column(c).take(pa.array(row)) for c in ("query_id", "query", "block", "least")}
+                yield pa.record_batch({**found, "region": pa.array(numbers[region], pa.int32()), "parts": pa.array(parts[region], pa.int32())})
+
+    asked = queries.join(worst, "query_id", "left").withColumn("least", F.coalesce("least", F.lit(float("-inf"))))
+    others = stored(asked.mapInArrow(elsewhere, "query_id long, query array<long>, block long, least double, region int, parts int"), "asked-regions")
+    others = others.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+    return best_of(first.union(searched(regions, others, longest, k)), k).select("query_id", "rank", "vec_id", "score")

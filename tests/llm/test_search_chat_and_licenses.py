@@ -30,6 +30,30 @@ def test_search_equals_brute_force(spark, monkeypatch, region):
     assert sorted(tuple(r) for r in found) == expected
 
 
+def test_only_regions_that_can_win_are_searched(spark, monkeypatch):
+    """Made-up vectors in ten narrow bundles of equal length: the best lie in the query's own."""
+    monkeypatch.setattr(vector_search, "REGION_VECTORS", 100)
+    rng, asked, real = np.random.default_rng(1), [], vector_search.stored
+
+    def counted(df, name):
+        out = real(df, name)
+        if name == "asked-regions":
+            asked.append(out.count())
+        return out
+
+    monkeypatch.setattr(vector_search, "stored", counted)
+    vectors = np.repeat(np.eye(10), 200, axis=0) + rng.normal(scale=0.01, size=(2000, 10))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    found = top_inner_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    whole = np.floor(vectors * 256).astype(int)
+    for q in range(0, 2000, 50):
+        scores = whole @ whole[q]
+        best = sorted((i for i in range(2000) if i != q), key=lambda i: (-scores[i], i))[:5]
+        assert sorted((r["rank"], r["vec_id"]) for r in found if r["query_id"] == q) == list(enumerate(best, 1))
+    assert asked[0] < 40 * 6  # of 40 queries and 19 other regions for each
+
+
 def test_search_among_few(spark):
     schema = "vec_id long, embedding array<double>"
     assert top_inner_products(spark.createDataFrame([], schema)).collect() == []
