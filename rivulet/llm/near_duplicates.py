@@ -9,11 +9,13 @@ decide. No list makes all its pairs into rows:
 * a short list compares all its members;
 * a long list compares its members with one leader, the member that has most
   of the frequent hashes and so lies in the middle of its family of copies;
-* members without a common leader meet in the long lists, split by the next frequent hash that a member retains.
-  Documents that are half alike or more always have two such hashes in a row
-  in common, while pages that only share passages part. What is left together
-  is compared by sketches within one task, and a member with many close ones
-  that have no common leader yet becomes their next leader;
+* members without a common leader meet in the long lists, split by the next hash that a member retains.
+  Documents that are half alike or more always have two hashes in a row in
+  common, while pages that only share passages part. Where a list is still
+  long, the hash after that splits it again, and so on: close documents share
+  long runs. What is left together is compared by sketches within one task,
+  and a member with many close ones that have no common leader yet becomes
+  their next leader;
 * members close to a leader but not linked to it may still be linked to others
   of the family. If r is linked to a but not to the leader c, the differences
   of r and of a from c have a shingle in common, so an index of these (short)
@@ -39,8 +41,9 @@ SKETCH_SIZE = 32
 SHORT_LIST = 16
 #: Documents of one family that are compared in one task.
 FAMILY_BLOCK = 4096
-#: Members of one split list that are compared in one task, with as many others.
-LIST_BLOCK = 1024
+#: Members of one split list that are compared in one task. Longer lists are split by longer runs of hashes, up
+#: to this length; what is longer still is compared by blocks.
+LIST_BLOCK, LONGEST_RUN = 1024, 6
 #: An estimate from 32 values is off by less than this in all but a few of a million pairs.
 ESTIMATE_MARGIN = 0.3
 
@@ -182,26 +185,34 @@ def close_members(members: pd.DataFrame, similarity: float) -> pd.DataFrame:
 def long_list_pairs(shared: DataFrame, nodes: DataFrame, led: DataFrame, similarity: float) -> DataFrame:
     """``(a, b, by_leader)``: close pairs that share hashes with many others
     only and have no common leader in ``led(a, b)``."""
-    needed = similarity - ESTIMATE_MARGIN
-    frequent = shared.where(F.col("size") > SHORT_LIST).groupBy("id").agg(
-        F.max("n").alias("n"), F.array_sort(F.collect_list("value")).alias("values"))
-    # Fewer frequent hashes than this can't make a pair close.
-    frequent = frequent.where(F.size("values") >= needed * F.least("n", F.lit(SKETCH_SIZE)))
+    # Two sets of this similarity have this share of each other's shingles.
+    needed = 2 * similarity / (1 + similarity) - ESTIMATE_MARGIN
+    frequent = shared.where(F.col("size") > SHORT_LIST).groupBy("id").agg(F.collect_set("value").alias("often"))
+    # Fewer frequent hashes than this can't make a pair close. Rare ones, which such a pair doesn't share, are null.
+    frequent = frequent.join(nodes.select("id", "sketch"), "id").where(F.size("often") >= needed * F.size("sketch"))
+    frequent = stored(frequent.select("id", F.transform("sketch", lambda x: F.when(F.array_contains("often", x), x)).alias("values")), "frequent-hashes")
     # Of hashes of which more than half are shared, two in a row are.
-    if needed >= 0.5 - 1e-9:
-        keys = F.zip_with(F.slice("values", 1, F.size("values") - 1), F.slice("values", 2, F.size("values")), lambda x, y: F.xxhash64(x, y))
-        frequent = frequent.where(F.size("values") > 1)
-    else:
-        keys = F.col("values")
-    keyed = stored(frequent.select("id", F.explode(keys).alias("key")), "split-lists")
+    run = 2 if needed >= 0.5 else 1
     families = led.groupBy("a").agg(F.count("*").alias("family"))
     leader_of = led.join(families, "a").union(families.select("a", "a", "family")).groupBy(F.col("b").alias("id")).agg(
         F.max_by("a", F.struct("family", "a")).alias("leader"))
-    keyed = keyed.join(leader_of, "id", "left").withColumn("leader", F.coalesce("leader", "id"))
-    sizes = keyed.groupBy("key").agg(F.count("*").alias("size"), F.min("leader").alias("one"), F.max("leader").alias("other")).where(
-        "one <> other").select("key", "size")
+    frequent = frequent.join(leader_of, "id", "left").withColumn("leader", F.coalesce("leader", "id"))
+    rows, short = frequent.select("id", "leader", "values", F.explode(F.sequence(F.lit(1), F.greatest(F.size("values"), F.lit(1)))).alias("at")), []
+    while True:
+        hashes = F.slice("values", F.col("at"), run)
+        keyed = rows.where((F.size(hashes) == run) & F.forall(hashes, lambda x: x.isNotNull())).withColumn("key", F.xxhash64(hashes))
+        sizes = keyed.groupBy("key").agg(F.count("*").alias("size"), F.min("leader").alias("one"), F.max("leader").alias("other")).where("one <> other")
+        listed = stored(keyed.join(sizes.select("key", "size"), "key"), "split-lists")
+        done = F.lit(True) if run >= LONGEST_RUN else F.col("size") <= LIST_BLOCK
+        short.append(listed.where(done).select("key", "size", "id", "leader"))
+        rows, run = listed.where(~done).drop("key", "size"), run + 1
+        if rows.isEmpty():
+            break
+    keyed = short[0]
+    for more in short[1:]:
+        keyed = keyed.union(more)
     blocks = F.ceil(F.col("size") / LIST_BLOCK).cast("int")
-    members = keyed.join(sizes, "key").withColumn("blocks", blocks).withColumn(
+    members = keyed.withColumn("blocks", blocks).withColumn(
         "own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     placed = members.select("key", F.least("own", "other").alias("block"), F.greatest("own", "other").alias("with_block"), "id", "leader")
@@ -267,12 +278,13 @@ def links_between(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent
                                  apart.alias("apart")).where("joined or by_leader"), "checked-pairs")
 
     led = checked.where("by_leader")
-    open_families = led.groupBy("a").agg(F.count("*").alias("size"), F.bool_and("joined").alias("closed")).where(
-        "not closed and size > 1")
-    blocks = F.ceil(F.col("size") / FAMILY_BLOCK).cast("int")
-    members = led.join(open_families, "a").withColumn("blocks", blocks).withColumn(
-        "own", F.pmod(F.xxhash64("b"), F.col("blocks")).cast("int")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    # Only members that the leader doesn't join look for others: each of their blocks meets every block, and those of joined ones nothing else.
+    apart_blocks, joined_blocks = (F.ceil(F.count_if(c) / FAMILY_BLOCK).cast("int") for c in (~F.col("joined"), F.col("joined")))
+    open_families = led.groupBy("a").agg(F.count("*").alias("size"), apart_blocks.alias("apart_blocks"), joined_blocks.alias("joined_blocks")).where(
+        "apart_blocks > 0 and size > 1")
+    own = F.when(F.col("joined"), F.col("apart_blocks") + F.pmod(F.xxhash64("b"), F.col("joined_blocks"))).otherwise(F.pmod(F.xxhash64("b"), F.col("apart_blocks")))
+    meets = F.when(F.col("joined"), F.col("apart_blocks")).otherwise(F.col("apart_blocks") + F.col("joined_blocks"))
+    members = led.join(open_families, "a").withColumn("own", own.cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), meets - 1)))
     within = members.select(
         F.col("a").alias("leader"), F.least("own", "other").alias("block"), F.greatest("own", "other").alias("with_block"),
         F.col("b").alias("id"), "n", "joined", "apart",

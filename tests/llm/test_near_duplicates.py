@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from rivulet.llm import near_duplicates as module
 from rivulet.llm.near_duplicates import first_of_groups, near_duplicates
 from tests.llm.rows import SCHEMA, corpus, words
 
@@ -54,9 +55,39 @@ def test_empty_table(spark):
     assert near_duplicates(docs).collect() == [] and first_of_groups(docs).collect() == []
 
 
-def test_copies_made_of_common_passages(spark):
+def test_small_blocks_lose_no_group(spark, monkeypatch):
+    monkeypatch.setattr(module, "FAMILY_BLOCK", 7)
+    monkeypatch.setattr(module, "LIST_BLOCK", 20)
+    rows = corpus()
+    lowest = brute_force(rows, 5, 80)
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r["id"], r["component_id"]) for r in found if r["id"] is not None} == set(lowest.items())
+
+
+def test_pages_with_one_common_passage_cost_no_more_than_others(spark, monkeypatch):
+    """Made-up pages that are mostly one passage each of two: the lists of its hashes
+    hold half of all pages, and what the comparisons read grows with the pages."""
+    monkeypatch.setattr(module, "LIST_BLOCK", 50)
+    rng = random.Random(4)
+    passages = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(60)) for _ in range(2)]
+    read = {}
+    real = module.close_members
+    for n in (400, 1600):
+        docs = [(i, f"{passages[i % 2]} " + " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(50))) for i in range(n)]
+        made = module.stored(module.sketches(spark.createDataFrame(docs, "id long, text string"), 5), "sketches")
+        shared = module.stored(module.shared_hashes(made), "shared")
+        led = module.stored(module.leader_pairs(shared, made, 0.8), "led")
+        monkeypatch.setattr(module, "close_members", lambda rows, similarity: rows[["id"]].assign(a=rows["id"], b=rows["id"], by_leader=False)[["a", "b", "by_leader"]])
+        read[n] = module.long_list_pairs(shared, made, led, 0.8).count()
+        monkeypatch.setattr(module, "close_members", real)
+    assert read[1600] <= 6 * max(read[400], 100)
+
+
+@pytest.mark.parametrize("block", [1024, 60])
+def test_copies_made_of_common_passages(spark, monkeypatch, block):
     """Made-up pages of 5 out of 40 passages: each passage is on many pages that
     have little else in common, and only the edited copies are near."""
+    monkeypatch.setattr(module, "LIST_BLOCK", block)
     rng = random.Random(3)
     passages = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(60)) for _ in range(40)]
     pages = [" ".join(rng.sample(passages, 5)) for _ in range(1500)]
