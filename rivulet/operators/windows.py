@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.operators.scan import Running, running
+
 DAY = "24 hours"
 
 
@@ -65,3 +67,23 @@ def closed_windows(counts: DataFrame, grace: str, partition_col: str = "partitio
     final = counts.groupBy(partition_col).agg(F.max("latest").alias("_final"))
     joined = counts.join(F.broadcast(final), partition_col)
     return joined.where(plus(F.col("window_end"), grace) <= F.col("_final")).drop("_final")
+
+
+def outages(beats: DataFrame, most: int = 2) -> DataFrame:
+    """``key, outage_start, outage_end, minutes, silent_minutes, beats``: runs of
+    minutes with at most ``most`` of a key's ``beats(key, event_time)``.
+
+    Only minutes between those of a key's first and last beat count. They lie
+    between two minutes that bound a run: with more beats, or the first or last
+    one. So minutes without a beat are counted and never made into rows.
+    """
+    minutes = beats.groupBy("key", F.floor(F.unix_seconds("event_time") / 60).alias("m")).agg(F.count(F.lit(1)).alias("n"))
+    ends = minutes.groupBy("key").agg(F.min("m").alias("first"), F.max("m").alias("last"))
+    marked = minutes.join(ends, "key").withColumn("bound", (F.col("n") > most) | F.col("m").isin(F.col("first"), F.col("last")))
+    since = running(marked, ["key"], ["m"], [Running("since", "last", F.when(F.col("bound"), F.col("m")))], inclusive=False)
+    weak = since.where("not bound").groupBy("key", "since").agg(F.count(F.lit(1)).alias("heard"), F.sum("n").alias("beats"))
+    runs = since.where("bound and m > since + 1").select("key", "since", (F.col("m") - F.col("since") - 1).alias("minutes"), "m")
+    heard, of_beats = (F.coalesce(c, F.lit(0)) for c in ("heard", "beats"))
+    return runs.join(weak, ["key", "since"], "left").select(
+        "key", F.timestamp_seconds((F.col("since") + 1) * 60).alias("outage_start"), F.timestamp_seconds(F.col("m") * 60).alias("outage_end"),
+        "minutes", (F.col("minutes") - heard).alias("silent_minutes"), of_beats.alias("beats"))

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators import retail as R
+from rivulet.operators.windows import outages
 from rivulet.plans import feeds, retail
 from rivulet.session import new_run_dir, use_utc
+from rivulet.sources.changelog import version_history
 from rivulet.sources.tables import read_log
 from rivulet.streaming import changelogs, windows
 from rivulet.streaming import jobs as J
@@ -150,6 +152,21 @@ def click_session_job(spark: SparkSession, root: str) -> DataFrame:
     return out.read(spark, "closed", windows.SESSIONS).unionByName(out.state(spark, "open"))
 
 
+def profile_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every profile version with the time it began and ended, kept as a table."""
+    use_utc(spark)
+    path = f"{new_run_dir(spark, 'profile_history_job')}/history"
+    version_history(read_log(spark, root, "profile_updates")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def app_outage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each application's runs of failed and silent minutes; lines that aren't
+    heartbeats go to the rejects output."""
+    feeds.feed_rejects(spark, root, only="heartbeat_feed").write.parquet(f"{new_run_dir(spark, 'app_outage_job')}/rejects")
+    return outages(feeds.timed(spark, root, "heartbeat_feed").select("key", "event_time"))
+
+
 # -- side outputs -------------------------------------------------------------
 
 def ingest_keyed_lines(spark: SparkSession, root: str) -> DataFrame:
