@@ -53,6 +53,11 @@ def squared_distance(centre: str = "centre", precision: str = "precision") -> Co
     return sum(terms[1:], terms[0])
 
 
+def sent_if_few(df: DataFrame, groups: int) -> DataFrame:
+    """``df``, with a row for each of ``groups``, to all executors if it is small: then no group has to meet in one task."""
+    return F.broadcast(df) if groups <= BROADCAST_GROUPS else df
+
+
 def inverse(covariance: str) -> Column:
     n = len(LEAST_SPREAD)
 
@@ -72,11 +77,12 @@ def robust_estimates(rated: DataFrame) -> DataFrame:
         "covariance", F.array(*map(F.lit, least)))
     for _ in range(STEPS):
         known = stored(estimates.select("peers", "centre", inverse("covariance").alias("precision")), "estimates")
-        placed = rated.join(known, "peers").withColumn("off", F.ceil(16 * F.log1p(squared_distance())))
+        groups = known.count()
+        placed = rated.join(sent_if_few(known, groups), "peers").withColumn("off", F.ceil(16 * F.log1p(squared_distance())))
         most = placed.groupBy("peers").agg(F.percentile("off", F.lit(COVERED)).alias("most"), F.count("*").alias("texts"))
         means = [(F.sum(f"r{i}") / F.count("*")).alias(f"c{i}") for i in range(n)]  # of exact sums, whatever the order
         products = [(F.sum(F.col(f"r{i}") * F.col(f"r{j}")) / F.count("*")).alias(f"p{i * n + j}") for i in range(n) for j in range(n)]
-        inside = placed.join(most, "peers").where("off <= most").groupBy("peers").agg(F.first("texts").alias("texts"), *means, *products)
+        inside = placed.join(sent_if_few(most, groups), "peers").where("off <= most").groupBy("peers").agg(F.first("texts").alias("texts"), *means, *products)
         covariance = [CONSISTENCY * (F.col(f"p{i * n + j}") - F.col(f"c{i}") * F.col(f"c{j}")) + least[i * n + j] for i in range(n) for j in range(n)]
         estimates = inside.select("peers", "texts", F.array(*(f"c{i}" for i in range(n))).alias("centre"), F.array(*covariance).alias("covariance"))
     return stored(estimates, "estimates")
@@ -127,8 +133,7 @@ def with_quality(docs: DataFrame, text_column: str = "text", lang_column: str =
     rated = stored(counted.where(~failed).select(F.to_json(F.struct(lang)).alias("language"), group.alias("group"),
                                                  *(r.alias(f"r{i}") for i, r in enumerate(rates(name)))), "text-rates")
     estimates = peer_estimates(rated)
-    if estimates.count() <= BROADCAST_GROUPS:
-        estimates = F.broadcast(estimates)
+    estimates = sent_if_few(estimates, estimates.count())
 
     judged = counted.select(
         F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(name).alias("counts"), group.alias("group"), failed.alias("base_failed"),
