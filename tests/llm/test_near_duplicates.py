@@ -98,3 +98,19 @@ def test_copies_made_of_common_passages(spark, monkeypatch, block):
     docs = spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string")
     component = {r["id"]: r["component_id"] for r in near_duplicates(docs).collect()}
     assert [i for i in range(1400, 1500) if component[100 + i] != component[i]] == []
+
+
+@pytest.mark.parametrize("shingles", [100, 400])
+def test_barely_similar_sets_share_the_longest_run(shingles):
+    """Sketches of made-up pairs with a similarity of 0.8: lists that are split by
+    runs of hashes keep such pairs together."""
+    rng, size, apart = random.Random(6), module.SKETCH_SIZE, 0
+    for _ in range(5000):
+        owners = [0] * (shingles * 8 // 10) + [1, 2] * (shingles // 10)
+        rng.shuffle(owners)
+        runs = []
+        for other in (1, 2):
+            sketch = [at for at, owner in enumerate(owners) if owner != other][:size]
+            runs.append({tuple(sketch[i:i + module.LONGEST_RUN]) for i in range(size - module.LONGEST_RUN + 1)})
+        apart += not runs[0] & runs[1]
+    assert apart <= 5
