@@ -120,3 +120,12 @@ def read_dynamic(df: DataFrame, value: Column, text_fields: list[str], int_field
     members += [F.when(~malformed, _lenient_int(v, F.col(f"{_TYPES}.{n}"), n)).alias(n) for n in int_fields]
     record = F.struct(malformed.alias("malformed"), *members)
     return staged.select(*df.columns, F.inline(F.array(record)))
+
+
+def read_integer(df: DataFrame, value: Column, field: str) -> DataFrame:
+    """Add ``field``: the JSON integer of that name in the one JSON object in
+    ``value``. It is null for anything else, text and fractions such as 5.0
+    included, and for integers beyond 64 bits."""
+    staged = _with_document(df, value, [field], keys=False)
+    whole = F.when(F.col(f"{_TYPES}.{field}").rlike(_INTEGER_TYPES), F.try_variant_get(_DOC, f"$.{field}", "long"))
+    return staged.select(*df.columns, F.inline(F.array(F.struct(whole.alias(field)))))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.functions.jsonfmt import read_integer
+
 TXN = ["producer_id", "txn_id"]
 DECISIONS = ["COMMIT", "ABORT"]
 
@@ -54,3 +56,29 @@ def committed_rows(log: DataFrame, states: DataFrame | None = None) -> DataFrame
         .join(done, TXN, "left_semi")
         .select("topic", "seq", "producer_id", "txn_id", "key", "value")
     )
+
+
+def with_delta(log: DataFrame) -> DataFrame:
+    """The data rows with ``delta``, what an entry adds to its account. Rows
+    without a topic, a key or a whole-number delta are no entries: null."""
+    read = read_integer(log.where(F.col("marker").isNull()), F.col("value"), "delta")
+    return read.withColumn("delta", F.when(F.col("topic").isNotNull() & F.col("key").isNotNull(), F.col("delta")))
+
+
+def ledger_balances(log: DataFrame) -> DataFrame:
+    """``topic, key, entries, balance, open_entries, open_delta``: each account
+    from committed transactions, and what open ones would still add.
+
+    Entries are summed per transaction and account before they meet their
+    transaction's state, so a busy account moves one row per transaction.
+    """
+    entries = with_delta(log).where(F.col("delta").isNotNull())
+    sums = entries.groupBy(*TXN, "topic", "key").agg(F.count(F.lit(1)).alias("n"), F.sum("delta").alias("delta"))
+    counting = sums.join(transaction_states(log).where("state <> 'aborted'").select(*TXN, "state"), TXN)
+
+    def total(column: str, state: str, name: str):
+        return F.sum(F.when(F.col("state") == state, F.col(column)).otherwise(0)).alias(name)
+
+    return counting.groupBy("topic", "key").agg(
+        total("n", "committed", "entries"), total("delta", "committed", "balance"),
+        total("n", "open", "open_entries"), total("delta", "open", "open_delta"))

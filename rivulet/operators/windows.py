@@ -87,3 +87,20 @@ def outages(beats: DataFrame, most: int = 2) -> DataFrame:
     return runs.join(weak, ["key", "since"], "left").select(
         "key", F.timestamp_seconds((F.col("since") + 1) * 60).alias("outage_start"), F.timestamp_seconds(F.col("m") * 60).alias("outage_end"),
         "minutes", (F.col("minutes") - heard).alias("silent_minutes"), of_beats.alias("beats"))
+
+
+def lag_summary(lags: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys, lines, late, p99_ms, p999_ms, max_ms`` from ``lags(keys, lag_ms, n)``,
+    which says how many lines lag by how much.
+
+    The quantiles are exact: the smallest lags that at least 99% and 99.9% of
+    the lines don't exceed. A running count over the distinct lags finds them,
+    so no task holds all lags of a key. There is one summary row per key.
+    """
+    totals = lags.groupBy(*keys).agg(
+        F.sum("n").alias("lines"), F.sum(F.when(F.col("lag_ms") > 0, F.col("n")).otherwise(0)).alias("late"), F.max("lag_ms").alias("max_ms"))
+    upto = running(lags, keys, ["lag_ms"], [Running("upto", "sum", F.col("n"))]).join(totals, keys)
+    enough = {"p99_ms": F.col("upto") * 100 >= F.col("lines") * 99, "p999_ms": F.col("upto") * 1000 >= F.col("lines") * 999}
+    return upto.groupBy(*keys, "lines", "late", "max_ms").agg(
+        *[F.min(F.when(reached, F.col("lag_ms"))).alias(name) for name, reached in enough.items()]).select(
+        *keys, "lines", "late", *enough, "max_ms")

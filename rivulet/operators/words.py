@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import split_words
@@ -55,3 +55,19 @@ def words_per_hour(words: DataFrame, ts_col: str = "ts") -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
         .select("word", F.col("w.start").alias("window_start"), "n")
     )
+
+
+def trending_words(words: DataFrame, k: int = 10, ts_col: str = "ts") -> DataFrame:
+    """``day, rank, word, n, before``: for each UTC day but the first, the ``k``
+    words that grew most against the day before, ties broken by word.
+
+    Each day's count is also a row of the next day, so both days of a word meet
+    in one aggregation instead of a join.
+    """
+    daily = words.where("word <> ''").groupBy(F.to_date(ts_col).alias("day"), "word").agg(F.count(F.lit(1)).alias("n"))
+    none = F.lit(0).cast("long")
+    both = daily.select("day", "word", "n", none.alias("before")).union(daily.select(F.date_add("day", 1), "word", none, "n"))
+    grown = both.groupBy("day", "word").agg(F.sum("n").alias("n"), F.sum("before").alias("before")).where("n > before")
+    grown = grown.join(daily.agg(F.min("day").alias("day")), "day", "left_anti")
+    ranked = grown.withColumn("rank", F.row_number().over(Window.partitionBy("day").orderBy((F.col("before") - F.col("n")), "word")))
+    return ranked.where(F.col("rank") <= k).select("day", "rank", "word", "n", "before")

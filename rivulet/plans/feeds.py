@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,9 +11,9 @@ from rivulet.functions.timefmt import ts_to_millis
 from rivulet.operators import sessions as S
 from rivulet.operators.scan import range_bucket_splits
 from rivulet.operators.windows import (
-    closed_windows, count_windows, past_grace, past_retention, plus, with_window,
+    closed_windows, count_windows, lag_summary, past_grace, past_retention, plus, with_window,
 )
-from rivulet.session import use_utc
+from rivulet.session import use_utc, work_root
 from rivulet.sources import feeds as FD
 from rivulet.sources.tables import read_log
 
@@ -136,6 +138,18 @@ def late_report(late: DataFrame) -> DataFrame:
     return late.groupBy("partition", "key").agg(F.count(F.lit(1)).alias("late"), F.max(behind).alias("max_behind_ms"))
 
 
+def feed_lateness(spark: SparkSession, root: str) -> DataFrame:
+    """``topic, partition, lines, late, p99_ms, p999_ms, max_ms``: how far the lines
+    of each feed partition lag behind the latest event time before them. A
+    watermark delay of ``p999_ms`` would lose one line in a thousand."""
+    behind = ts_to_millis(F.col("stream_time")) - ts_to_millis(F.col("event_time"))
+    lag = F.greatest(F.coalesce(behind, F.lit(0)), F.lit(0)).alias("lag_ms")
+    counts = [timed(spark, root, name).groupBy(F.lit(name).alias("topic"), "partition", lag).agg(F.count(F.lit(1)).alias("n"))
+              for name in FD.FEED_FIELDS]
+    work_root(spark)  # several passes follow; the lines are decoded for the first only
+    return lag_summary(reduce(DataFrame.unionByName, counts).checkpoint(), ["topic", "partition"])
+
+
 def retained_clicks(spark: SparkSession, root: str) -> DataFrame:
     """Timed clicks, dropping those over 24 hours behind stream time."""
     t = timed(spark, root, "click_feed")
@@ -395,3 +409,13 @@ WHERE NOT (valid_ms > 0 OR (valid_ms <= 0 AND stream_ms IS NOT NULL)) OR valid_m
 FEED_REJECTS_SQL = "\nUNION ALL\n".join(
     f"SELECT * FROM ({_rejects_sql(feed)})" for feed in FD.FEED_FIELDS
 )
+
+
+def _lags_sql(feed: str) -> str:
+    return _timed_sql(feed) + f"SELECT '{feed}' AS topic, partition, greatest(coalesce(stream_ms - event_ms, 0), 0) AS lag FROM timed"
+
+
+FEED_LATENESS_SQL = f"""
+SELECT topic, partition, count(*) AS lines, count(*) FILTER (WHERE lag > 0) AS late,
+       quantile_disc(lag, 0.99) AS p99_ms, quantile_disc(lag, 0.999) AS p999_ms, max(lag) AS max_ms
+FROM ({" UNION ALL ".join(f"SELECT * FROM ({_lags_sql(feed)})" for feed in FD.FEED_FIELDS)}) GROUP BY ALL"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators import retail as R
 from rivulet.operators.windows import outages
-from rivulet.plans import feeds, retail
+from rivulet.plans import feeds, ledger, retail
 from rivulet.session import new_run_dir, use_utc
 from rivulet.sources.changelog import version_history
 from rivulet.sources.tables import read_log
@@ -167,6 +167,13 @@ def app_outage_job(spark: SparkSession, root: str) -> DataFrame:
     return outages(feeds.timed(spark, root, "heartbeat_feed").select("key", "event_time"))
 
 
+def ledger_balance_job(spark: SparkSession, root: str) -> DataFrame:
+    """Account balances of both ledgers; data rows that are no entries go to the
+    rejects output."""
+    ledger.rejected_entries(spark, root).write.parquet(f"{new_run_dir(spark, 'ledger_balance_job')}/rejects")
+    return ledger.ledger_balances(spark, root)
+
+
 # -- side outputs -------------------------------------------------------------
 
 def ingest_keyed_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -28,6 +28,14 @@ def map_key_value(spark: SparkSession, root: str) -> DataFrame:
     return r.select(F.col("title").alias("key"), F.format_string("%.1f", F.col("rating")).alias("value"))
 
 
+def title_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """``title, release_year, ratings, average``; spellings of a title that differ
+    only in case or outer spaces are one title."""
+    use_utc(spark)
+    by_title = read_log(spark, root, "ratings").groupBy(F.trim(F.lower("title")).alias("title"), "release_year")
+    return by_title.agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("average"))
+
+
 # Reference SQL (DuckDB, session time zone UTC) for the batch results above.
 
 RATING_WINDOW_COUNTS_SQL = r"""
@@ -41,3 +49,7 @@ SELECT title, epoch_ms(CAST(floor(t / 600000) * 600000 AS BIGINT)) AS window_sta
 FROM r GROUP BY ALL"""
 
 MAP_KEY_VALUE_SQL = "SELECT title AS key, printf('%.1f', rating) AS value FROM ratings"
+
+TITLE_RATINGS_SQL = """
+SELECT trim(lower(title), ' ') AS title, release_year, count(*) AS ratings, avg(rating) AS average
+FROM ratings GROUP BY ALL"""

@@ -54,6 +54,9 @@ def word_count_windowed(spark: SparkSession, root: str) -> DataFrame:
     """``word, window_start, n`` per UTC hour of arrival."""
     return W.words_per_hour(W.explode_words(_lines(spark, root), keep=("seq", "ts")))
 
+def trending_words(spark: SparkSession, root: str) -> DataFrame:
+    """``day, rank, word, n, before``: the ten words that grew most each day."""
+    return W.trending_words(W.explode_words(_lines(spark, root), keep=("ts",)))
 
 
 # Reference SQL (DuckDB, tables registered as views under their names) for
@@ -98,3 +101,15 @@ SELECT word, count(*) AS n FROM (SELECT unnest(ws) AS word FROM w) GROUP BY word
 MAP_VALUES_SQL = "SELECT seq, key, lower(value) AS value FROM text_lines"
 
 SOURCE_STREAM_SQL = "SELECT seq, ts, key, value FROM text_lines"
+
+TRENDING_WORDS_SQL = _WORDS_CTE + """
+, d AS (SELECT CAST(timezone('UTC', ts) AS DATE) AS day, word, count(*) AS n FROM words WHERE word <> '' GROUP BY ALL)
+, g AS (
+  SELECT d.day, d.word, d.n, coalesce(p.n, 0) AS before
+  FROM d LEFT JOIN d p ON p.word = d.word AND p.day = d.day - 1 WHERE d.day > (SELECT min(day) FROM d)
+)
+, r AS (
+  SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY n - before DESC, word) AS INTEGER) AS rank, word, n, before
+  FROM g WHERE n > before
+)
+SELECT * FROM r WHERE rank <= 10"""

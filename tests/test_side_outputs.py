@@ -8,6 +8,7 @@ import pytest
 
 from rivulet.plans import jobs
 from rivulet.session import work_root
+from rivulet.sources.tables import SCHEMAS
 from tests.tables import at, write_tables
 
 # made-up invoice lines: two good ones, one without a separator, one with bad JSON
@@ -29,6 +30,20 @@ def _latest_output(spark, prefix, sub):
     return spark.read.parquet(os.path.join(runs[-1], sub))
 
 
+def test_rows_that_are_no_ledger_entries(spark, tmp_path):
+    """Made-up entries: two good ones, and rows without an account or a whole number."""
+    values = [("a", '{"delta": 5, "note": "x"}'), ("a", '{"delta": -7}'), ("a", '{"delta": "5"}'), ("a", '{"delta": 5.0}'), ("a", "[5]"),
+              ("a", '{"delta": 5} {}'), ("a", '{"delta": 5'), ("a", '{"amount": 5}'), ("a", None), (None, '{"delta": 5}')]
+    fields = spark.createDataFrame([], SCHEMAS["txn_log"]).columns
+    rows = [{"seq": i, "ts": at("11:00:00"), "producer_id": 1, "txn_id": 1, "topic": "ledger-main", "key": key, "value": value}
+            for i, (key, value) in enumerate(values)]
+    rows.append({"seq": 99, "ts": at("11:00:00"), "producer_id": 1, "txn_id": 1, "marker": "COMMIT"})
+    rows.append({**rows[0], "seq": 100, "txn_id": 2})
+    root = write_tables(spark, tmp_path, {"txn_log": [tuple(r.get(f) for f in fields) for r in rows]})
+    assert [tuple(r) for r in jobs.ledger_balance_job(spark, root).collect()] == [("ledger-main", "a", 2, -2, 1, 5)]
+    assert sorted(r.seq for r in _latest_output(spark, "ledger_balance_job", "rejects").collect()) == list(range(2, 10))
+
+
 def test_fail_fast_stops_at_the_first_bad_line(spark, tmp_path):
     root = _root(spark, tmp_path)
     with pytest.raises(ValueError, match="seq 2"):
