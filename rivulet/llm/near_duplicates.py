@@ -43,7 +43,7 @@ SHORT_LIST = 16
 FAMILY_BLOCK = 4096
 #: Members of one split list that are compared in one task. Longer lists are split by longer runs of hashes, up
 #: to this length; what is longer still is compared by blocks. Of pairs with a similarity of just 0.8, two in
-#: ten thousand have no four retained hashes in a row in common; with six in a row it would be one in ten.
+#: ten thousand have no four retained hashes in a row in common; three in a hundred have no six.
 LIST_BLOCK, LONGEST_RUN = 1024, 4
 #: An estimate from 32 values is off by less than this in all but a few of a million pairs.
 ESTIMATE_MARGIN = 0.3
