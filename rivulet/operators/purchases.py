@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.text import field_after
 
+_DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 
 def tier_of(profile: Column) -> Column:
     """Tier text after ``tier=``, trimmed and lower-cased; null if absent."""
@@ -14,8 +16,10 @@ def tier_of(profile: Column) -> Column:
 
 
 def amount_of(purchase: Column) -> Column:
-    """Number after ``amount=``; 0 when absent or not a number."""
-    return F.coalesce(field_after(purchase, "amount=").try_cast("double"), F.lit(0.0))
+    """Number after ``amount=``; 0 when absent or not written as a decimal number
+    (``NaN``, ``Infinity`` and ``1d`` aren't)."""
+    text = field_after(purchase, "amount=")
+    return F.coalesce(F.when(text.rlike(_DECIMAL), text.try_cast("double")), F.lit(0.0))
 
 
 def sku_of(purchase: Column) -> Column:

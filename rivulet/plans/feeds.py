@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.timefmt import ts_to_millis
 from rivulet.operators import sessions as S
+from rivulet.operators import visits as V
 from rivulet.operators.scan import range_bucket_splits
 from rivulet.operators.windows import (
     closed_windows, count_windows, lag_summary, past_grace, past_retention, plus, with_window,
@@ -174,6 +175,21 @@ def click_path_transitions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _page_clicks(spark: SparkSession, root: str) -> DataFrame:
+    """Every timed click, late ones too, with the ``page`` it led to."""
+    return timed(spark, root, "click_feed").select("key", "seq", "event_time", F.col("NextLink").alias("page"))
+
+
+def page_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """``page, views, entries, exits, bounces``."""
+    return V.page_traffic(_page_clicks(spark, root))
+
+
+def purchase_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Each purchase with the site visit that its user had begun before it."""
+    return V.purchase_visits(read_log(spark, root, "purchases"), _page_clicks(spark, root))
+
+
 def approx_distinct_users_per_page_hour(spark: SparkSession, root: str, lg_config_k: int = 14) -> DataFrame:
     """``page, window_start, users_est``: distinct users landing on each page
     per hour of event time, from HLL sketches merged across tasks."""
@@ -347,6 +363,34 @@ FROM sessions GROUP BY key"""
 CLICK_PATH_TRANSITIONS_SQL = _decode_sql("click_feed") + """
 SELECT CurrentLink AS current, NextLink AS next, count(*) AS n FROM dec GROUP BY ALL"""
 
+_VISITS = _timed_sql("click_feed") + """
+, g AS (
+  SELECT *, CASE WHEN event_ms - lag(event_ms) OVER (PARTITION BY key ORDER BY event_ms, seq) <= 300000
+                 THEN 0 ELSE 1 END AS brk
+  FROM timed
+)
+, x AS (SELECT *, sum(brk) OVER (PARTITION BY key ORDER BY event_ms, seq) AS visit FROM g)
+, steps AS (
+  SELECT key, seq, event_ms, NextLink AS page, first_value(NextLink) OVER w AS entry_page,
+         first_value(event_ms) OVER w AS start_ms, row_number() OVER w AS clicks,
+         row_number() OVER (PARTITION BY key, visit ORDER BY event_ms DESC, seq DESC) AS clicks_left
+  FROM x WINDOW w AS (PARTITION BY key, visit ORDER BY event_ms, seq)
+)
+"""
+
+PAGE_TRAFFIC_SQL = _VISITS + """
+SELECT page, count(*) AS views, count(*) FILTER (WHERE clicks = 1) AS entries,
+       count(*) FILTER (WHERE clicks_left = 1) AS exits,
+       count(*) FILTER (WHERE clicks = 1 AND clicks_left = 1) AS bounces
+FROM steps GROUP BY page"""
+
+PURCHASE_ATTRIBUTION_SQL = _VISITS + """
+, l AS (SELECT *, row_number() OVER (PARTITION BY key, event_ms ORDER BY seq DESC) AS nth FROM steps)
+SELECT p.seq, p.key, p.value AS purchase, l.page AS last_page, epoch_ms(l.event_ms) AS last_click, l.entry_page,
+       epoch_ms(l.start_ms) AS visit_start, coalesce(l.clicks, 0) AS clicks
+FROM (SELECT *, epoch_us(ts) AS us FROM purchases WHERE key IS NOT NULL AND value IS NOT NULL) p
+ASOF LEFT JOIN (SELECT *, event_ms * 1000 AS us FROM l WHERE nth = 1) l ON p.key = l.key AND p.us >= l.us"""
+
 _HEARTBEATS = _timed_sql("heartbeat_feed") + f"""
 , w AS (SELECT *, {_window_sql(60000)} AS ws FROM timed)
 , counted AS (SELECT * FROM w WHERE stream_ms IS NULL OR stream_ms < ws + 60000)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators import retail as R
+from rivulet.operators.baskets import item_demand
 from rivulet.operators.windows import outages
 from rivulet.plans import feeds, ledger, retail
 from rivulet.session import new_run_dir, use_utc
@@ -174,6 +175,29 @@ def ledger_balance_job(spark: SparkSession, root: str) -> DataFrame:
     return ledger.ledger_balances(spark, root)
 
 
+def page_traffic_job(spark: SparkSession, root: str) -> DataFrame:
+    """Views, entries, exits and bounces of every page; lines that aren't clicks
+    go to the rejects output."""
+    feeds.feed_rejects(spark, root, only="click_feed").write.parquet(f"{new_run_dir(spark, 'page_traffic_job')}/rejects")
+    return feeds.page_traffic(spark, root)
+
+
+def purchase_attribution_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each purchase with the site visit before it; lines that aren't clicks go to
+    the rejects output."""
+    feeds.feed_rejects(spark, root, only="click_feed").write.parquet(f"{new_run_dir(spark, 'purchase_attribution_job')}/rejects")
+    return feeds.purchase_attribution(spark, root)
+
+
+def item_demand_job(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast and actual units per item for each day of the latest week. The
+    forecasts for the week to come go to the output ``coming_week``."""
+    use_utc(spark)
+    proof, coming = item_demand(read_log(spark, root, "pos_invoices"))
+    coming.write.parquet(f"{new_run_dir(spark, 'item_demand_job')}/coming_week")
+    return proof
+
+
 # -- side outputs -------------------------------------------------------------
 
 def ingest_keyed_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -169,3 +169,10 @@ def test_transactions_commit_or_vanish(spark, tmp_path):
 
     out = {r.producer_id: tuple(r)[1:] for r in ledger.transaction_outcomes(spark, root).collect()}
     assert out == {5: (1, 1, 0, 4, 4), 6: (0, 0, 1, 0, 1)}
+
+
+def test_amounts_are_decimal_numbers(spark, tmp_path):
+    values = ["sku=a;amount=19.5", "amount=NaN", "amount=1d", "amount=Infinity;qty=1", "amount=", "qty=2", "amount=-2e1;x", "amount=.5"]
+    ts = arrivals(len(values))
+    root = write_tables(spark, tmp_path, {"purchases": [(i, ts[i], "kim", v) for i, v in enumerate(values)]})
+    assert [tuple(r) for r in profiles.aggregate_by_key(spark, root).collect()] == [("kim", 8, 0.0, "amount=.5")]
