@@ -93,7 +93,8 @@ def test_licenses_in_any_spelling(spark):
     rows = [(1, "Copyright (c) 2020 Somebody\n\n" + mit.upper().replace("LICENSE", "LICENCE").replace(" ", "\n", 9)), (2, "released under the mit licence"),
             (3, "Prose.\n  * Licensed under CC BY-4.0!\nMore."), (4, "Not released under the MIT License."), (5, None), (6, ""), (7, "Copyright 2020"), (2, "released under the mit licence")]
     found = licensed_texts(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert sorted(tuple(r) for r in found.collect()) == [(1, "MIT", "text"), (2, "MIT", "line"), (2, "MIT", "text"), (3, "CC-BY-4.0", "line")]
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (1, "MIT", "block"), (1, "MIT", "text"), (2, "MIT", "block"), (2, "MIT", "line"), (2, "MIT", "text"), (3, "CC-BY-4.0", "line")]
 
 
 def test_ordinary_license_files(spark):
@@ -106,3 +107,25 @@ def test_ordinary_license_files(spark):
     docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(files)], "doc_id long, text string")
     found = {(r["id"], r["license"]) for r in licensed_texts(docs).where("scope = 'text'").collect()}
     assert found == {(i, name) for i, (name, _) in enumerate(files)}
+
+
+def test_notices_inside_larger_files(spark):
+    """Made-up source files: notices wrapped at any width, commented out, in one or several paragraphs."""
+    mpl, gpl = (next(text for name, text in KNOWN_TEXTS if name == license and start in text)
+                for license, start in (("MPL-2.0", "This Source Code Form"), ("AGPL-3.0", "This program is free")))
+    first, second = gpl.split(" This program is distributed")
+    paragraphs = [first, "This program is distributed" + second]
+    texts = []
+    for width in (40, 60, 90):
+        body = "\n#\n".join(textwrap.indent(textwrap.fill(p, width), "# ") for p in paragraphs)
+        texts += [f"#!/bin/sh\n# Copyright (C) 2020 Somebody\n{body}\n\necho done\n" + "echo more\n" * 2000,
+                  f"/*\n{textwrap.indent(textwrap.fill(mpl, width), ' * ')}\n */\n\nint main;"]
+    texts += [f"# {first} But not on Sundays.\n\n# {paragraphs[1]}", "x\n\n" + paragraphs[0], "", "\n\n \n"]
+    found = licensed_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert sorted(tuple(r) for r in found.collect()) == [(i, ("AGPL-3.0", "MPL-2.0")[i % 2], "block") for i in range(6)]
+
+
+def test_no_documents_and_no_known_licenses(spark):
+    empty = spark.createDataFrame([], "doc_id long, text string")
+    assert licensed_texts(empty).collect() == []
+    assert licensed_texts(spark.createDataFrame([(1, "Licensed under CC BY 4.0.")], "doc_id long, text string"), known=[("none", "...")]).collect() == []
