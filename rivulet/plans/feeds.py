@@ -175,19 +175,19 @@ def click_path_transitions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _page_clicks(spark: SparkSession, root: str) -> DataFrame:
+def page_clicks(clicks: DataFrame) -> DataFrame:
     """Every timed click, late ones too, with the ``page`` it led to."""
-    return timed(spark, root, "click_feed").select("key", "seq", "event_time", F.col("NextLink").alias("page"))
+    return clicks.select("key", "seq", "event_time", F.col("NextLink").alias("page"))
 
 
 def page_traffic(spark: SparkSession, root: str) -> DataFrame:
     """``page, views, entries, exits, bounces``."""
-    return V.page_traffic(_page_clicks(spark, root))
+    return V.page_traffic(page_clicks(timed(spark, root, "click_feed")))
 
 
 def purchase_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Each purchase with the site visit that its user had begun before it."""
-    return V.purchase_visits(read_log(spark, root, "purchases"), _page_clicks(spark, root))
+    return V.purchase_visits(read_log(spark, root, "purchases"), page_clicks(timed(spark, root, "click_feed")))
 
 
 def approx_distinct_users_per_page_hour(spark: SparkSession, root: str, lg_config_k: int = 14) -> DataFrame:

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from rivulet.operators import retail as R
 from rivulet.operators.baskets import item_demand
+from rivulet.operators.visits import page_traffic, purchase_visits
 from rivulet.operators.windows import outages
 from rivulet.plans import feeds, ledger, retail
 from rivulet.session import new_run_dir, use_utc
 from rivulet.sources.changelog import version_history
+from rivulet.sources.feeds import timed_and_rejected
 from rivulet.sources.tables import read_log
 from rivulet.streaming import changelogs, windows
 from rivulet.streaming import jobs as J
@@ -175,18 +177,22 @@ def ledger_balance_job(spark: SparkSession, root: str) -> DataFrame:
     return ledger.ledger_balances(spark, root)
 
 
+def _clicks_without_rejects(spark: SparkSession, root: str, job: str) -> DataFrame:
+    """Timed clicks by page; lines that aren't clicks go to the job's rejects output."""
+    use_utc(spark)
+    clicks, rejects = timed_and_rejected(read_log(spark, root, "click_feed"), feeds.CLICK)
+    rejects.write.parquet(f"{new_run_dir(spark, job)}/rejects")
+    return feeds.page_clicks(clicks)
+
+
 def page_traffic_job(spark: SparkSession, root: str) -> DataFrame:
-    """Views, entries, exits and bounces of every page; lines that aren't clicks
-    go to the rejects output."""
-    feeds.feed_rejects(spark, root, only="click_feed").write.parquet(f"{new_run_dir(spark, 'page_traffic_job')}/rejects")
-    return feeds.page_traffic(spark, root)
+    """Views, entries, exits and bounces of every page."""
+    return page_traffic(_clicks_without_rejects(spark, root, "page_traffic_job"))
 
 
 def purchase_attribution_job(spark: SparkSession, root: str) -> DataFrame:
-    """Each purchase with the site visit before it; lines that aren't clicks go to
-    the rejects output."""
-    feeds.feed_rejects(spark, root, only="click_feed").write.parquet(f"{new_run_dir(spark, 'purchase_attribution_job')}/rejects")
-    return feeds.purchase_attribution(spark, root)
+    """Each purchase with the site visit before it."""
+    return purchase_visits(read_log(spark, root, "purchases"), _clicks_without_rejects(spark, root, "purchase_attribution_job"))
 
 
 def item_demand_job(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.jsonfmt import decode_strict
 from rivulet.functions.timefmt import parse_instant_ms, ts_to_millis
 from rivulet.operators.scan import Running, range_bucket_splits, running
+from rivulet.session import work_root
 
 # Fields of each feed's record; "text" fields keep JSON strings or bare
 # numbers as text, "double" fields take a number or text holding one.
@@ -110,14 +111,22 @@ def with_event_time(
 def feed_rejects(lines: DataFrame, fields: dict[str, str], splits: list[float] | None = None) -> DataFrame:
     """Every non-blank line that cannot become a timed record, with the first
     reason: ``no_separator``, ``bad_payload`` or ``bad_time``."""
-    keyed = decode_feed(split_keyed_lines(lines), fields)
-    undecoded = keyed.where(~F.col("decoded")).select(
+    return _rejected(decode_feed(split_keyed_lines(lines), fields), timed_feed(lines, fields, splits=splits))
+
+
+def _rejected(decoded: DataFrame, timed: DataFrame) -> DataFrame:
+    undecoded = decoded.where(~F.col("decoded")).select(
         "seq", "partition", "line",
         F.when(~F.col("has_separator"), F.lit("no_separator")).otherwise(F.lit("bad_payload")).alias("reason"),
     )
-    untimed = (
-        timed_feed(lines, fields, splits=splits)
-        .where(~F.col("timed"))
-        .select("seq", "partition", "line", F.lit("bad_time").alias("reason"))
-    )
+    untimed = timed.where(~F.col("timed")).select("seq", "partition", "line", F.lit("bad_time").alias("reason"))
     return undecoded.unionByName(untimed)
+
+
+def timed_and_rejected(lines: DataFrame, fields: dict[str, str]) -> tuple[DataFrame, DataFrame]:
+    """The lines with an event time, and those that :func:`feed_rejects` lists,
+    from one decoding, kept in the checkpoint folder."""
+    work_root(lines.sparkSession)
+    decoded = decode_feed(split_keyed_lines(lines), fields).drop("payload").checkpoint()
+    timed = with_event_time(decoded, splits=range_bucket_splits(lines, "seq"))
+    return timed.where(F.col("timed")), _rejected(decoded, timed)
