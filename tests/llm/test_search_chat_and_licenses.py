@@ -78,6 +78,22 @@ def test_chat_round_trip(spark):
     assert conversation_digests(format_messages(messages.limit(0))).collect() == []
 
 
+def test_every_checksum_of_conversations(spark):
+    """Made-up chats with a null turn, equal turn numbers and a repeated row, against plain Python."""
+    rows = [(1, 2, "assistant", "Hi <|im_end|>"), (1, 1, "user", "Hello\nthere"), (1, None, "system", "be kind"),
+            (2, 0, "user", "b"), (2, 0, "user", "a"), (2, 0, "user", "a"), (3, 0, "assistant", None)]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").withColumn("parts", text_parts(F.col("text")))
+    formatted = format_messages(messages)
+    lengths = {r["conv_id"]: r["n"] for r in formatted.groupBy("conv_id").agg(F.sum(F.length("formatted")).alias("n")).collect()}
+    expected = set()
+    for conv in (1, 2, 3):
+        turns = sorted((-1 if turn is None else turn, role, text or "") for c, turn, role, text in rows if c == conv)
+        every = "".join(f"{role}\n{text}\n" for _, role, text in turns)
+        learned = "".join(text for _, role, text in turns if role == "assistant")
+        expected.add((conv, len(turns), hashlib.sha256(every.encode()).hexdigest(), len(learned), hashlib.sha256(learned.encode()).hexdigest(), lengths[conv]))
+    assert {tuple(r) for r in conversation_digests(formatted).collect()} == expected
+
+
 def test_attachments_become_placeholders(spark):
     parts = "array<struct<kind: string, text: string, ref: string, width: int, height: int, seconds: double, pages: int>>"
     content = [("text", "look ", None, None, None, None, None), ("image", None, "cat.png", 56, 29, None, None), ("text", "<", None, None, None, None, None),
