@@ -10,12 +10,8 @@ written again.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from rivulet.functions.timefmt import instant_text, parse_instant_ms, ts_to_millis
 from rivulet.operators import bank as B
@@ -252,23 +248,32 @@ def word_count_stream(spark: SparkSession, root: str, work: str, trigger: str =
 
 # -- bank ---------------------------------------------------------------------
 
-SEND = "seq BIGINT, key STRING, counted BOOLEAN, amount BIGINT, ms BIGINT"
-CONTRIBUTION = "key STRING, sign INT, amount BIGINT, ms BIGINT"
+CONTRIBUTION = "producer_id BIGINT, partition INT, producer_seq BIGINT, key STRING, sign INT, amount BIGINT, ms BIGINT"
 
 
-def _changed_contribution(identity: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+def _deciding_copies(deposits: DataFrame) -> DataFrame:
     """Keyed state per send: its copy with the lowest ``seq`` so far, which
-    decides. Gives what that adds to an account, and takes back what the copy
-    before it had added."""
-    first = min(row for frame in frames for row in zip(*(frame[c].tolist() for c in ("seq", "key", "counted", "amount", "ms"))))
-    known = tuple(state.get) if state.exists else None
-    if known and known[0] <= first[0]:
-        return
-    state.update(first)
-    changes = [(key, sign, amount, ms) for sign, (_, key, counted, amount, ms) in [(1, first), *([(-1, known)] if known else [])] if counted]
-    if len(changes) == 2 and changes[0][0::2] == changes[1][0::2] and changes[0][3] == changes[1][3]:
-        return  # an equal copy
-    yield pd.DataFrame(changes, columns=["key", "sign", "amount", "ms"])
+    decides. Gives ``deposit``, what that adds to an account (null if it was
+    rejected), for each send of a micro-batch: ``changed`` if that copy came just
+    now, and ``replaced`` if other copies had come before it."""
+    now = F.current_timestamp()  # the same for all rows of a micro-batch, also when it is run again
+    deposit = F.when(F.col("counted"), F.struct("key", F.col("amount").cast("long").alias("amount"), ts_to_millis(F.col("event_time")).alias("ms")))
+    copies = deposits.select(*B.SEND_IDENTITY, F.struct("seq", now.alias("came"), deposit.alias("deposit")).alias("copy"))
+    sends = copies.groupBy(*B.SEND_IDENTITY).agg(
+        F.min("copy").alias("first"), F.min("copy.came").alias("since"), F.max("copy.came").alias("until"))
+    changed = F.col("first.came") == now
+    # Packed as ``send``, because Spark can't cache a micro-batch that is sorted by its own columns.
+    return sends.select(F.struct(*B.SEND_IDENTITY).alias("send"), "first.deposit", changed.alias("changed"),
+                        (changed & ((F.col("since") != now) | (F.col("until") != now))).alias("replaced"))
+
+
+def _without_replaced(added: DataFrame, written: DataFrame, replaced: DataFrame) -> DataFrame:
+    """``added`` and, taken back, what the ``replaced`` sends had added before.
+    A copy that equals the one it replaces changes nothing."""
+    deposit = [*B.SEND_IDENTITY, "key", "amount", "ms"]
+    counting = written.join(replaced, B.SEND_IDENTITY, "left_semi").groupBy(*deposit).agg(F.sum("sign").alias("n")).where("n > 0")
+    both = added.unionByName(counting.select(*deposit, F.lit(-1).alias("sign")))
+    return both.groupBy(*deposit).agg(F.sum("sign").cast("int").alias("sign")).where("sign != 0")
 
 
 def _latest_left(every: DataFrame, keys: DataFrame) -> DataFrame:
@@ -284,22 +289,23 @@ def bank_balance_stream(spark: SparkSession, root: str, work: str, trigger: str
     Sends are identified by (producer, partition, producer sequence), and the
     copy with the lowest ``seq`` counts, in whatever order copies and sends
     arrive: a small keyed state per send holds that copy's contribution, and if
-    an earlier copy comes later, the old contribution is taken back. Rejected
+    an earlier copy comes later, the old contribution is looked up among those
+    written and taken back. Rejected
     rows go to ``work/rejects``. ``batch_writer`` may wrap the per-batch step.
     """
     src = source(spark, root, "bank_transactions", max_files)
     rejects = B.with_deposit_verdict(src).where(~F.col("counted")).drop("counted")
     run(rejects.writeStream.format("parquet").option("path", f"{work}/rejects"), f"{work}/ck_rejects", trigger)
 
-    sends = B.with_deposit_verdict(src).select(
-        *B.SEND_IDENTITY, "seq", F.coalesce("key", F.lit("")).alias("key"), "counted",
-        F.coalesce(F.col("amount").cast("long"), F.lit(0)).alias("amount"), F.coalesce(ts_to_millis(F.col("event_time")), F.lit(0)).alias("ms"))
-    changes = sends.groupBy(*B.SEND_IDENTITY).applyInPandasWithState(
-        _changed_contribution, CONTRIBUTION, SEND, "append", GroupStateTimeout.NoTimeout)
+    sends = _deciding_copies(B.with_deposit_verdict(src))
     out = CarriedState(f"{work}/out", ["contributions"], keyed={"balances": (["key"], "key STRING, count BIGINT, balance BIGINT, ms BIGINT")})
 
     def step(batch: DataFrame, before: Before) -> dict[str, DataFrame]:
-        change = batch.groupBy("key").agg(
+        changes = batch.where("changed and deposit is not null").select("send.*", "deposit.*", F.lit(1).alias("sign"))
+        replaced = batch.where("replaced").select("send.*")
+        if not replaced.isEmpty():
+            changes = before.hold(_without_replaced(changes, out.read(batch.sparkSession, "contributions", CONTRIBUTION), replaced))
+        change = changes.groupBy("key").agg(
             F.sum("sign").alias("c"), F.sum(F.col("sign") * F.col("amount")).alias("b"),
             F.max(F.when(F.col("sign") > 0, F.col("ms"))).alias("t"), F.max(F.when(F.col("sign") < 0, F.col("ms"))).alias("gone"))
         merged = before.hold(change.join(before("balances"), "key", "left").select(
@@ -307,12 +313,12 @@ def bank_balance_stream(spark: SparkSession, root: str, work: str, trigger: str
             F.greatest("ms", "t").alias("ms"), "gone"))
         doubtful = merged.where("gone >= ms").select("key")
         if not doubtful.isEmpty():  # the latest time may have been taken back
-            left = _latest_left(out.read(batch.sparkSession, "contributions", CONTRIBUTION).unionByName(batch), doubtful)
+            left = _latest_left(out.read(batch.sparkSession, "contributions", CONTRIBUTION).unionByName(changes), doubtful)
             merged = merged.join(left, "key", "left").withColumn("ms", F.when(F.col("gone") >= F.col("ms"), F.col("left_ms")).otherwise(F.col("ms")))
-        return {"balances": merged.select("key", "count", "balance", "ms"), "contributions": batch}
+        return {"balances": merged.select("key", "count", "balance", "ms"), "contributions": changes}
 
     writer = out.writer(step)
-    run(changes.writeStream.outputMode("append").foreachBatch(batch_writer(writer) if batch_writer else writer), f"{work}/ck", trigger)
+    run(sends.writeStream.outputMode("update").foreachBatch(batch_writer(writer) if batch_writer else writer), f"{work}/ck", trigger)
     return out.state(spark, "balances").where(F.col("count") > 0).select(
         "key", "count", "balance", instant_text(F.timestamp_millis("ms")).alias("time"))
 

@@ -199,6 +199,32 @@ def test_an_earlier_copy_replaces_a_send_s_contribution(spark, tmp_path):
     assert tuple(J.bank_balance_stream(spark, root, work).first()) == ("acc", 2, 10, "2031-03-09T11:00:00Z")
 
 
+def test_replaced_copies_that_are_equal_or_rejected(spark, tmp_path):
+    """Made-up deposits: of send 1 an equal copy, a rejected one and one with another amount come, each earlier in the log than the last."""
+    def deposit(seq, send, amount):
+        return (seq, at("10:00:00"), 0, 1, send, "acc", f'{{"name": "a", "amount": {amount}, "time": "2031-03-09T12:00:00Z"}}')
+
+    root, work = write_tables(spark, tmp_path, {"bank_transactions": [deposit(9, 1, 50), deposit(10, 2, 7)]}), new_run_dir(spark, "bank")
+    found = [tuple(J.bank_balance_stream(spark, root, work).first())[1:3]]
+    for row in (deposit(8, 1, 50), deposit(7, 1, "null"), deposit(6, 1, 3), deposit(11, 1, 90)):
+        spark.createDataFrame([row], read_log(spark, root, "bank_transactions").schema).write.mode("append").parquet(f"{root}/bank_transactions.parquet")
+        found.append(tuple(J.bank_balance_stream(spark, root, work).first())[1:3])
+    assert found == [(2, 57), (2, 57), (1, 7), (2, 10), (2, 10)]
+
+
+def test_sends_are_not_handed_to_python_one_by_one(spark, sf, capsys):
+    """A Python call per send makes balances slow."""
+    def with_plan(write):
+        def step(batch, batch_id):
+            spark.streams.active[0].explain()
+            write(batch, batch_id)
+        return step
+
+    J.bank_balance_stream(spark, sf, new_run_dir(spark, "bank"), batch_writer=with_plan)
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan
+
+
 def test_redeliveries_within_and_beyond_the_horizon(spark, tmp_path):
     """Made-up deposits of one producer; send 1 comes again after ten minutes and after four days."""
     from datetime import timedelta
