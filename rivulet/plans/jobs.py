@@ -22,7 +22,7 @@ from rivulet.sources.tables import read_log
 from rivulet.streaming import changelogs, windows
 from rivulet.streaming import jobs as J
 from rivulet.streaming.enrichment import enrich_purchases_stream
-from rivulet.streaming.runs import arrived_in_parts, log_chunks
+from rivulet.streaming.runs import append_part, log_chunks, over_arrivals
 from rivulet.streaming.sinks import log_lines
 
 # Logs of the per-trigger jobs arrive in so many parts.
@@ -150,8 +150,8 @@ def click_session_job(spark: SparkSession, root: str) -> DataFrame:
     writes each session once it is closed; those that are still open when the
     input ends follow."""
     work = new_run_dir(spark, "click_session_job")
-    arrivals = arrived_in_parts(spark, root, "click_feed", f"{work}/arrivals", ARRIVALS)
-    out = windows.click_sessions_stream(spark, arrivals, work, max_files=1)
+    out = over_arrivals(spark, root, "click_feed", f"{work}/arrivals", ARRIVALS,
+                        lambda arrivals: windows.click_sessions_stream(spark, arrivals, work))
     return out.read(spark, "closed", windows.SESSIONS).unionByName(out.state(spark, "open"))
 
 
@@ -269,17 +269,17 @@ def export_json(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_window_updates(spark: SparkSession, root: str) -> DataFrame:
     work = new_run_dir(spark, "stream_window_updates")
-    return J.window_updates_stream(spark, arrived_in_parts(spark, root, "invoice_feed", f"{work}/arrivals", ARRIVALS), work, max_files=1)
+    return over_arrivals(spark, root, "invoice_feed", f"{work}/arrivals", ARRIVALS, lambda arrivals: J.window_updates_stream(spark, arrivals, work))
 
 
 def stream_watermark_windows(spark: SparkSession, root: str) -> DataFrame:
     work = new_run_dir(spark, "stream_watermark_windows")
-    return J.watermark_windows_stream(spark, arrived_in_parts(spark, root, "invoice_feed", f"{work}/arrivals", ARRIVALS), work, max_files=1)
+    return over_arrivals(spark, root, "invoice_feed", f"{work}/arrivals", ARRIVALS, lambda arrivals: J.watermark_windows_stream(spark, arrivals, work))
 
 
 def stream_closed_sessions(spark: SparkSession, root: str) -> DataFrame:
     work = new_run_dir(spark, "stream_closed_sessions")
-    return J.closed_sessions_stream(spark, arrived_in_parts(spark, root, "click_feed", f"{work}/arrivals", ARRIVALS), work, max_files=1)
+    return over_arrivals(spark, root, "click_feed", f"{work}/arrivals", ARRIVALS, lambda arrivals: J.closed_sessions_stream(spark, arrivals, work))
 
 
 def stream_colour_count_updates(spark: SparkSession, root: str) -> DataFrame:
@@ -291,14 +291,14 @@ def stream_colour_count_updates(spark: SparkSession, root: str) -> DataFrame:
     arrivals = f"{work}/arrivals"
     counts = None
     for chunk in log_chunks(read_log(spark, root, "colour_votes"), ARRIVALS):
-        chunk.write.mode("append").parquet(f"{arrivals}/colour_votes.parquet")
+        append_part(chunk, f"{arrivals}/colour_votes.parquet")
         counts = changelogs.favourite_colour_stream(spark, arrivals, work)
     return counts.updates(spark).select("batch_id", "colour", "n")
 
 
 def stream_heartbeat_alerts(spark: SparkSession, root: str) -> DataFrame:
     work = new_run_dir(spark, "stream_heartbeat_alerts")
-    return J.heartbeat_alerts_stream(spark, arrived_in_parts(spark, root, "heartbeat_feed", f"{work}/arrivals", ARRIVALS), work, max_files=1)
+    return over_arrivals(spark, root, "heartbeat_feed", f"{work}/arrivals", ARRIVALS, lambda arrivals: J.heartbeat_alerts_stream(spark, arrivals, work))
 
 
 # -- per-record changelogs and folds on a stream ------------------------------

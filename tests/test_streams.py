@@ -11,7 +11,7 @@ from rivulet.operators.scan import BUCKET_ROWS_CONF
 from rivulet.streaming import changelogs, windows
 from rivulet.streaming import jobs as J
 from rivulet.streaming.enrichment import enrich_purchases_stream
-from rivulet.streaming.runs import log_chunks
+from rivulet.streaming.runs import log_chunks, over_arrivals
 from tests.compare import assert_same_rows
 from tests.tables import at, replay_as_files, write_tables
 
@@ -141,6 +141,14 @@ def test_click_sessions_closed_once_or_open_at_the_end(spark, sf, small_ranges):
     _same(closed.unionByName(still_open), feeds.click_sessions(spark, sf), "sessions")
 
 
+def test_a_part_of_a_log_is_one_micro_batch_in_several_files(spark, sf):
+    work = new_run_dir(spark, "sessions")
+    out = over_arrivals(spark, sf, "click_feed", f"{work}/arrivals", 2, lambda arrivals: windows.click_sessions_stream(spark, arrivals, work))
+    assert len(read_log(spark, f"{work}/arrivals", "click_feed").inputFiles()) == 2 * spark.sparkContext.defaultParallelism
+    assert sorted(out.batches.commits(spark)) == [0, 1]
+    _same(out.read(spark, "closed", windows.SESSIONS).unionByName(out.state(spark, "open")), feeds.click_sessions(spark, sf), "sessions")
+
+
 #: Made-up feed lines: four batches of one store; the second and the last update a window of the first.
 STORE_LINES = [("10:01:00", "08:00:10"), ("10:01:01", "08:01:00"), ("10:02:00", "08:04:59"), ("10:02:01", "08:30:00"), ("10:03:00", "08:31:00"),
                ("10:04:00", "08:02:00"), ("10:04:01", "09:30:00")]
