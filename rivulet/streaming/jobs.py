@@ -24,7 +24,7 @@ from rivulet.operators.transactions import DECISIONS, TXN
 from rivulet.session import use_utc
 from rivulet.sources import feeds as FD
 from rivulet.sources.changelog import latest_per_key
-from rivulet.sources.tables import FEED, SCHEMAS, table_location
+from rivulet.sources.tables import FEED, SCHEMAS, stream_log, table_location
 from rivulet.streaming.carried import Before, CarriedState
 from rivulet.streaming.runs import run, source
 from rivulet.streaming.sinks import BatchTables, UpsertTable, log_lines, run_without_output
@@ -251,14 +251,25 @@ def word_count_stream(spark: SparkSession, root: str, work: str, trigger: str =
 CONTRIBUTION = "producer_id BIGINT, partition INT, producer_seq BIGINT, key STRING, sign INT, amount BIGINT, ms BIGINT"
 
 
+def _decoded_deposits(spark: SparkSession, root: str, work: str, trigger: str, max_files: int | None) -> DataFrame:
+    """A stream of all deposits, decoded once into the log ``work/deposits``, which
+    the rejects, the balances and a batch that is run again read: ``deposit`` is
+    what a row adds to an account, ``rejected`` the whole row if it adds nothing."""
+    rows = B.with_deposit_verdict(source(spark, root, "bank_transactions", max_files))
+    deposit = F.struct("key", F.col("amount").cast("long").alias("amount"), ts_to_millis(F.col("event_time")).alias("ms"))
+    decoded = rows.select("seq", *B.SEND_IDENTITY, F.when(F.col("counted"), deposit).alias("deposit"),
+                          F.when(~F.col("counted"), F.struct(*[c for c in rows.columns if c != "counted"])).alias("rejected"))
+    run(decoded.writeStream.format("parquet").option("path", f"{work}/deposits"), f"{work}/ck_deposits", trigger)
+    return stream_log(spark, work, "deposits", decoded.schema, max_files, location=f"{work}/deposits")
+
+
 def _deciding_copies(deposits: DataFrame) -> DataFrame:
     """Keyed state per send: its copy with the lowest ``seq`` so far, which
     decides. Gives ``deposit``, what that adds to an account (null if it was
     rejected), for each send of a micro-batch: ``changed`` if that copy came just
     now, and ``replaced`` if other copies had come before it."""
     now = F.current_timestamp()  # the same for all rows of a micro-batch, also when it is run again
-    deposit = F.when(F.col("counted"), F.struct("key", F.col("amount").cast("long").alias("amount"), ts_to_millis(F.col("event_time")).alias("ms")))
-    copies = deposits.select(*B.SEND_IDENTITY, F.struct("seq", now.alias("came"), deposit.alias("deposit")).alias("copy"))
+    copies = deposits.select(*B.SEND_IDENTITY, F.struct("seq", now.alias("came"), "deposit").alias("copy"))
     sends = copies.groupBy(*B.SEND_IDENTITY).agg(
         F.min("copy").alias("first"), F.min("copy.came").alias("since"), F.max("copy.came").alias("until"))
     changed = F.col("first.came") == now
@@ -293,11 +304,11 @@ def bank_balance_stream(spark: SparkSession, root: str, work: str, trigger: str
     written and taken back. Rejected
     rows go to ``work/rejects``. ``batch_writer`` may wrap the per-batch step.
     """
-    src = source(spark, root, "bank_transactions", max_files)
-    rejects = B.with_deposit_verdict(src).where(~F.col("counted")).drop("counted")
+    deposits = _decoded_deposits(spark, root, work, trigger, max_files)
+    rejects = deposits.where(F.col("rejected").isNotNull()).select("rejected.*")
     run(rejects.writeStream.format("parquet").option("path", f"{work}/rejects"), f"{work}/ck_rejects", trigger)
 
-    sends = _deciding_copies(B.with_deposit_verdict(src))
+    sends = _deciding_copies(deposits)
     out = CarriedState(f"{work}/out", ["contributions"], keyed={"balances": (["key"], "key STRING, count BIGINT, balance BIGINT, ms BIGINT")})
 
     def step(batch: DataFrame, before: Before) -> dict[str, DataFrame]:

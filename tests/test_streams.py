@@ -233,6 +233,24 @@ def test_sends_are_not_handed_to_python_one_by_one(spark, sf, capsys):
     assert "StateStoreSave" in plan and "Pandas" not in plan
 
 
+def test_deposits_are_decoded_once(spark, tmp_path, capsys):
+    """Made-up deposits: balances and rejects read what was decoded, also when a batch is run again."""
+    def with_plan(write):
+        def step(batch, batch_id):
+            spark.streams.active[0].explain()
+            write(batch, batch_id)
+        return step
+
+    rows = [(i, at("10:00:00"), 0, 1, i, "acc", value) for i, value in enumerate(['{"amount": 5, "time": "2031-03-09T12:00:00Z"}', "no JSON"])]
+    root, work = write_tables(spark, tmp_path, {"bank_transactions": rows}), new_run_dir(spark, "bank")
+    assert tuple(J.bank_balance_stream(spark, root, work, batch_writer=with_plan).first())[:3] == ("acc", 1, 5)
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "parse_json" not in plan.lower() and "parsejson" not in plan.lower()
+    rejects = spark.read.parquet(f"{work}/rejects")
+    assert rejects.columns == [*read_log(spark, root, "bank_transactions").columns, "malformed", "name", "amount", "time", "event_time"]
+    assert [(r["seq"], r["value"], r["malformed"]) for r in rejects.collect()] == [(1, "no JSON", True)]
+
+
 def test_redeliveries_within_and_beyond_the_horizon(spark, tmp_path):
     """Made-up deposits of one producer; send 1 comes again after ten minutes and after four days."""
     from datetime import timedelta
