@@ -25,6 +25,9 @@ _LIST = "_json_list"
 _DOC = "_json_doc"
 _KEYS = "_json_keys"
 _TYPES = "_json_types"
+_MALFORMED = "_json_malformed"
+# How a JSON object begins; no other valid JSON does.
+_OBJECT_START = r"^[ \t\r\n]*\{"
 
 
 def _field_type(v: Column, name: str) -> Column:
@@ -112,10 +115,9 @@ def read_dynamic(df: DataFrame, value: Column, text_fields: list[str], int_field
     ``malformed`` is true when ``value`` is null or not a JSON object, and
     then every field is null. Unknown fields are ignored.
     """
-    staged = _with_document(df, value, int_fields, keys=False)
-    v = F.col(_DOC)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    malformed = value.isNull() | ~is_object
+    v, malformed = F.col(_DOC), F.col(_MALFORMED)
+    is_object = v.isNotNull() & value.rlike(_OBJECT_START)
+    staged = _with_document(df, value, int_fields, keys=False).withColumn(_MALFORMED, ~F.coalesce(is_object, F.lit(False)))
     members = [F.when(~malformed, F.try_variant_get(v, f"$.{n}", "string")).alias(n) for n in text_fields]
     members += [F.when(~malformed, _lenient_int(v, F.col(f"{_TYPES}.{n}"), n)).alias(n) for n in int_fields]
     record = F.struct(malformed.alias("malformed"), *members)

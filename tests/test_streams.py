@@ -251,6 +251,18 @@ def test_deposits_are_decoded_once(spark, tmp_path, capsys):
     assert [(r["seq"], r["value"], r["malformed"]) for r in rejects.collect()] == [(1, "no JSON", True)]
 
 
+def test_parts_of_a_log_read_only_their_range(spark, tmp_path, capsys):
+    """Positions this large are no longer exact as doubles; still each row is in one part."""
+    first = 223849277516220544
+    spark.range(first, first + 3000).withColumnRenamed("id", "seq").write.parquet(f"{tmp_path}/log")
+    parts = log_chunks(spark.read.parquet(f"{tmp_path}/log"), 3)
+    ranges = [(r["a"], r["b"] + 1) for r in (p.selectExpr("min(seq) a", "max(seq) b").first() for p in parts)]
+    assert ranges[0][0] == first and ranges[-1][1] == first + 3000 and all(a[1] == b[0] for a, b in zip(ranges, ranges[1:]))
+    assert sum(p.count() for p in parts) == 3000
+    parts[1].explain()
+    assert "GreaterThanOrEqual(seq," in capsys.readouterr().out
+
+
 def test_redeliveries_within_and_beyond_the_horizon(spark, tmp_path):
     """Made-up deposits of one producer; send 1 comes again after ten minutes and after four days."""
     from datetime import timedelta
